@@ -373,12 +373,84 @@ def campaign_summary(spark, source_dir):
                                      F.max("datetime").alias("p_last"))
     lc = lay.groupBy("campaign").agg(F.count(F.lit(1)).alias("n_layers"))
     keys = s.select("campaign").unionByName(p.select("campaign")).distinct()
-    j = keys.join(s, keys.campaign.eqNullSafe(s.campaign), "left").drop(s.campaign)
-    j = j.join(p, j.campaign.eqNullSafe(p.campaign), "left").drop(p.campaign)
-    j = j.join(lc, j.campaign.eqNullSafe(lc.campaign), "left").drop(lc.campaign)
+    j = keys
+    for part in (s, p, lc):
+        part = part.withColumnRenamed("campaign", "_c")
+        j = j.join(part, j.campaign.eqNullSafe(part._c), "left").drop("_c")
     return j.select(
         "campaign", F.coalesce("n_sites", F.lit(0)).cast("long").alias("n_sites"),
         F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
         F.coalesce("n_layers", F.lit(0)).cast("long").alias("n_layers"),
         F.to_date(F.least("s_first", "p_first")).alias("first_date"),
         F.to_date(F.greatest("s_last", "p_last")).alias("last_date"))
+
+
+# ---------------------------------------------------------------- stations
+def load_station_series(spark, source_dir):
+    from ..operators.stations import load_station_series as series
+
+    return series(context(spark, source_dir).tables)
+
+
+def station_daily_means(spark, source_dir):
+    from ..operators.stations import station_daily_means as daily
+
+    return daily(load_station_series(spark, source_dir))
+
+
+# ------------------------------------------------------------------ radar
+def _radar(spark, source_dir):
+    from ..operators.rasters import Radar
+
+    return context(spark, source_dir).job("radar", lambda c: Radar(c.tables))
+
+
+def read_annotations(spark, source_dir):
+    return _radar(spark, source_dir).annotations
+
+
+def read_radar_grids(spark, source_dir):
+    return _radar(spark, source_dir).pixels.select("file_id", "component", "band", "row_no", "col_no", "value",
+                                                   "lon", "lat")
+
+
+def raster_stats(spark, source_dir):
+    return _radar(spark, source_dir).raster_stats()
+
+
+def raster_bounds(spark, source_dir):
+    return _radar(spark, source_dir).raster_bounds()
+
+
+def radar_catalog(spark, source_dir):
+    return _radar(spark, source_dir).radar_catalog()
+
+
+def tile_rasters(spark, source_dir):
+    return _radar(spark, source_dir).tiles
+
+
+def pixels_as_points(spark, source_dir):
+    from ..operators.rasters import pixels_as_points as explode_tiles
+
+    return explode_tiles(_radar(spark, source_dir).tiles)
+
+
+def mosaic_tiles(spark, source_dir):
+    from ..operators.rasters import mosaic_tiles as mosaic
+
+    return mosaic(_radar(spark, source_dir).tiles)
+
+
+def reproject_rasters(spark, source_dir):
+    from ..operators.rasters import reproject_rasters as warp
+
+    return warp(_radar(spark, source_dir), context(spark, source_dir).tables.files)
+
+
+def radar_values_at_pits(spark, source_dir):
+    from ..operators.rasters import values_at_sites
+
+    sites = warehouse(context(spark, source_dir)).load_sites().filter(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return values_at_sites(_radar(spark, source_dir), sites)

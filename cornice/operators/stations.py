@@ -24,8 +24,11 @@ def normalize_station_rows(log: DataFrame, stations: DataFrame) -> DataFrame:
     known = stations.select("station", "latitude", "longitude", "elevation", "campaign")
     rows = rows.join(known.select("station"), "station", "left_semi")
     readings = _reading_columns()
+    # The greatest record wins; rows tied on it prefer more readings, then larger ones.
+    filled = sum(F.col(c).isNotNull().cast("int") for c in readings)
+    rank = F.struct(F.col("record"), filled.alias("_filled"), *[F.col(c) for c in readings])
     best = rows.groupBy("station", "logged_at").agg(
-        F.max_by(F.struct("record", *readings), "record").alias("r"))
+        F.max_by(F.struct("record", *readings), rank).alias("r"))
     return best.select("station", "logged_at", "r.*")
 
 

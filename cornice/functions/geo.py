@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # GRS80 ellipsoid and the UTM grid constants.
@@ -108,26 +108,87 @@ def py_from_utm(easting: float, northing: float, zone: int) -> tuple[float, floa
     return math.degrees(phi), math.degrees(lam) + zone * 6 - 183
 
 
-def position(lat: Column, lon: Column, easting: Column, northing: Column, zone: Column):
-    """Resolve one position from whichever coordinates are present.
+_SEQ = [0]
+
+
+def _tmp(name: str) -> str:
+    _SEQ[0] += 1
+    return f"_geo{_SEQ[0]}_{name}"
+
+
+def add_utm(df: DataFrame, lat: str, lon: str, zone: str, out_e: str, out_n: str) -> DataFrame:
+    """Add (easting, northing) of columns ``lat``/``lon`` in UTM ``zone``.
+
+    Every intermediate term is its own column, so each is computed once per
+    row and the generated code stays small.
+    """
+    phi, lam, s, t, xi, eta = (_tmp(n) for n in ("phi", "lam", "s", "t", "xi", "eta"))
+    df = df.withColumn(phi, F.radians(F.col(lat))) \
+        .withColumn(lam, F.radians(F.col(lon) - central_meridian(F.col(zone)))) \
+        .withColumn(s, F.sin(F.col(phi)))
+    df = df.withColumn(t, F.sinh(F.atanh(F.col(s)) - F.lit(_E) * F.atanh(F.lit(_E) * F.col(s))))
+    df = df.withColumn(xi, F.atan2(F.col(t), F.cos(F.col(lam)))) \
+        .withColumn(eta, F.atanh(F.sin(F.col(lam)) / F.sqrt(1 + F.col(t) * F.col(t))))
+    x, e = F.col(xi), F.col(eta)
+    xs, es = x, e
+    for j, a in enumerate(_ALPHA, start=1):
+        xs = xs + F.lit(a) * F.sin(2 * j * x) * F.cosh(2 * j * e)
+        es = es + F.lit(a) * F.cos(2 * j * x) * F.sinh(2 * j * e)
+    df = df.withColumn(out_e, F.lit(FALSE_EASTING) + F.lit(K0 * _A) * es) \
+        .withColumn(out_n, F.lit(K0 * _A) * xs)
+    return df.drop(phi, lam, s, t, xi, eta)
+
+
+def add_latlon(df: DataFrame, easting: str, northing: str, zone: str, out_lat: str, out_lon: str) -> DataFrame:
+    """Add (latitude, longitude) of northern-hemisphere UTM columns."""
+    xi, eta, xp, ep, chi = (_tmp(n) for n in ("xi", "eta", "xp", "ep", "chi"))
+    df = df.withColumn(xi, F.col(northing) / F.lit(K0 * _A)) \
+        .withColumn(eta, (F.col(easting) - F.lit(FALSE_EASTING)) / F.lit(K0 * _A))
+    x, e = F.col(xi), F.col(eta)
+    xps, eps = x, e
+    for j, b in enumerate(_BETA, start=1):
+        xps = xps - F.lit(b) * F.sin(2 * j * x) * F.cosh(2 * j * e)
+        eps = eps - F.lit(b) * F.cos(2 * j * x) * F.sinh(2 * j * e)
+    df = df.withColumn(xp, xps).withColumn(ep, eps)
+    df = df.withColumn(chi, F.asin(F.sin(F.col(xp)) / F.cosh(F.col(ep))))
+    c = F.col(chi)
+    phis = c
+    for j, d in enumerate(_DELTA, start=1):
+        phis = phis + F.lit(d) * F.sin(2 * j * c)
+    df = df.withColumn(out_lat, F.degrees(phis)) \
+        .withColumn(out_lon, F.degrees(F.atan2(F.sinh(F.col(ep)), F.cos(F.col(xp)))) + central_meridian(F.col(zone)))
+    return df.drop(xi, eta, xp, ep, chi)
+
+
+POSITION_FIELDS = ["latitude", "longitude", "easting", "northing", "utm_zone"]
+
+
+def add_position(df: DataFrame, lat: str, lon: str, easting: str, northing: str, zone: str,
+                 prefix: str = "") -> DataFrame:
+    """Resolve one position per row from whichever coordinate columns are present.
 
     A full latitude/longitude pair wins; easting and northing are then
     recomputed in ``zone`` when given, else in the longitude's standard zone.
-    Otherwise easting, northing and zone give latitude and longitude.
-    Returns a dict of Columns: latitude, longitude, easting, northing, utm_zone.
+    Otherwise easting, northing and zone give latitude and longitude.  Adds
+    ``prefix`` + latitude, longitude, easting, northing, utm_zone.
     """
-    has_ll = lat.isNotNull() & lon.isNotNull()
-    has_en = easting.isNotNull() & northing.isNotNull() & zone.isNotNull()
-    z = F.when(has_ll, F.coalesce(zone, standard_zone(lon))).when(has_en, zone)
-    e_fwd, n_fwd = to_utm(lat, lon, z)
-    lat_inv, lon_inv = from_utm(easting, northing, zone)
-    return {
-        "latitude": F.when(has_ll, lat).when(has_en, lat_inv),
-        "longitude": F.when(has_ll, lon).when(has_en, lon_inv),
-        "easting": F.when(has_ll, e_fwd).when(has_en, easting),
-        "northing": F.when(has_ll, n_fwd).when(has_en, northing),
-        "utm_zone": z.cast("int"),
-    }
+    has_ll = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    has_en = F.col(easting).isNotNull() & F.col(northing).isNotNull() & F.col(zone).isNotNull()
+    z, fe, fn, ilat, ilon, hl, he = (_tmp(n) for n in ("z", "fe", "fn", "ilat", "ilon", "hl", "he"))
+    df = df.withColumn(hl, has_ll).withColumn(he, has_en)
+    df = df.withColumn(z, F.when(F.col(hl), F.coalesce(F.col(zone), standard_zone(F.col(lon))))
+                       .when(F.col(he), F.col(zone)).cast("int"))
+    df = add_utm(df, lat, lon, z, fe, fn)
+    df = add_latlon(df, easting, northing, zone, ilat, ilon)
+    hlc, hec = F.col(hl), F.col(he)
+    df = (
+        df.withColumn(prefix + "latitude", F.when(hlc, F.col(lat)).when(hec, F.col(ilat)))
+        .withColumn(prefix + "longitude", F.when(hlc, F.col(lon)).when(hec, F.col(ilon)))
+        .withColumn(prefix + "easting", F.when(hlc, F.col(fe)).when(hec, F.col(easting)))
+        .withColumn(prefix + "northing", F.when(hlc, F.col(fn)).when(hec, F.col(northing)))
+        .withColumn(prefix + "utm_zone", F.col(z))
+    )
+    return df.drop(z, fe, fn, ilat, ilon, hl, he)
 
 
 def epsg_of_zone(zone: Column) -> Column:

@@ -6,7 +6,7 @@ UTC) and then shifted to UTC from the zone they were recorded in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import missing_to_null
@@ -19,14 +19,14 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_datetime(text) -> Column:
-    """First combined date-time pattern that parses, else null."""
-    t = missing_to_null(text)
+    """First combined date-time pattern that parses, else null (``text`` should be a column reference)."""
+    t = F.trim(text)
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in DATETIME_PATTERNS])
 
 
 def parse_date(text) -> Column:
     """Date from 'yyyyMMdd', six-digit 'MMddyy' (20yy), 'dd-Mon-yy' or 'yyyy-MM-dd'."""
-    t = missing_to_null(text)
+    t = F.trim(text)
     return (
         F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd"))
         .when(t.rlike(r"^\d{6}$"), F.try_to_date(t, "MMddyy"))
@@ -40,26 +40,41 @@ def _hms_micros(hh: Column, mm: Column, ss: Column) -> Column:
     return F.when(ok, (hh * 3600 + mm * 60 + ss) * F.lit(1_000_000)).cast("long")
 
 
-def parse_time_micros(text) -> Column:
-    """Microseconds since midnight from 'H:mm[:ss]' or 'HHmmss[.fff]' (leading zeros optional)."""
-    t = missing_to_null(text)
-    colon = F.regexp_extract(t, r"^(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?$", 0) != ""
-    c_h = F.regexp_extract(t, r"^(\d{1,2}):(\d{2})", 1).try_cast("int")
-    c_m = F.regexp_extract(t, r"^(\d{1,2}):(\d{2})", 2).try_cast("int")
-    c_s = F.coalesce(F.regexp_extract(t, r"^\d{1,2}:\d{2}:(\d{2}(?:\.\d+)?)$", 1).try_cast("double"), F.lit(0.0))
-    return F.when(colon, _hms_micros(c_h, c_m, c_s)).otherwise(hhmmss_micros(t))
+_SEQ = [0]
 
 
-def hhmmss_micros(text) -> Column:
-    """Microseconds since midnight from 'HHmmss[.fff]', left-padding the integer part to six digits."""
-    t = F.trim(text)
-    ok = t.rlike(r"^\d{1,6}(\.\d*)?$")
-    whole = F.lpad(F.regexp_extract(t, r"^(\d+)", 1), 6, "0")
-    frac = F.regexp_extract(t, r"(\.\d*)$", 1)
-    hh = F.substring(whole, 1, 2).try_cast("int")
-    mm = F.substring(whole, 3, 2).try_cast("int")
-    ss = F.concat(F.substring(whole, 5, 2), F.when(frac == ".", "").otherwise(frac)).try_cast("double")
-    return F.when(ok, _hms_micros(hh, mm, ss))
+def _tmp(name: str) -> str:
+    _SEQ[0] += 1
+    return f"_clk{_SEQ[0]}_{name}"
+
+
+def add_clock_micros(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add microseconds since midnight parsed from text column ``src``.
+
+    Accepts 'H:mm', 'H:mm:ss[.fff]' and 'HHmmss[.fff]' (the integer part
+    left-padded to six digits).  Each part is its own column so the parse
+    is computed once per row.
+    """
+    t, h, m, sec, ok = (_tmp(n) for n in ("t", "h", "m", "s", "ok"))
+    df = df.withColumn(t, missing_to_null(F.col(src)))
+    tc = F.col(t)
+    colon = r"^(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d*)?))?$"
+    compact = r"^(\d{1,6})(\.\d*)?$"
+    is_colon = tc.rlike(colon)
+    whole = F.lpad(F.regexp_extract(tc, compact, 1), 6, "0")
+    frac = F.regexp_extract(tc, compact, 2)
+    df = df.withColumn(ok, is_colon | tc.rlike(compact))
+    df = df.withColumn(h, F.when(is_colon, F.regexp_extract(tc, colon, 1)).otherwise(F.substring(whole, 1, 2))
+                       .try_cast("int"))
+    df = df.withColumn(m, F.when(is_colon, F.regexp_extract(tc, colon, 2)).otherwise(F.substring(whole, 3, 2))
+                       .try_cast("int"))
+    sec_text = F.when(is_colon, F.regexp_extract(tc, colon, 3)).otherwise(
+        F.concat(F.substring(whole, 5, 2), F.when(frac == ".", "").otherwise(frac)))
+    df = df.withColumn(sec, F.coalesce(F.when(sec_text != "", sec_text.try_cast("double")), F.lit(0.0)))
+    hc, mc, sc = F.col(h), F.col(m), F.col(sec)
+    valid = F.col(ok) & (hc >= 0) & (hc < 24) & (mc >= 0) & (mc < 60) & (sc >= 0) & (sc < 61)
+    df = df.withColumn(out, F.when(valid, F.round((hc * 3600 + mc * 60 + sc) * F.lit(1_000_000)).cast("long")))
+    return df.drop(t, h, m, sec, ok)
 
 
 def at_time(date: Column, micros: Column) -> Column:
@@ -67,12 +82,16 @@ def at_time(date: Column, micros: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(date.cast("timestamp")) + micros)
 
 
-def day_of_year_micros(year, doy, tod) -> Column:
-    """UTC instant from year, day of year and 'HHmmss.fff' time of day."""
-    y = missing_to_null(year).try_cast("double").cast("int")
-    d = missing_to_null(doy).try_cast("double").cast("int")
-    day = F.date_add(F.make_date(y, F.lit(1), F.lit(1)), d - 1)
-    return at_time(day, hhmmss_micros(missing_to_null(tod)))
+def add_day_of_year_instant(df: DataFrame, year: str, doy: str, tod: str, out: str) -> DataFrame:
+    """Add the UTC instant of year, day-of-year and 'HHmmss.fff' time-of-day text columns."""
+    y, d, c = (_tmp(n) for n in ("y", "d", "c"))
+    df = df.withColumn(y, missing_to_null(F.col(year)).try_cast("double").cast("int")) \
+        .withColumn(d, missing_to_null(F.col(doy)).try_cast("double").cast("int"))
+    df = add_clock_micros(df, tod, c)
+    yc = F.col(y)
+    day = F.when((yc >= 1) & (yc <= 9999), F.date_add(F.make_date(yc, F.lit(1), F.lit(1)), F.col(d) - 1))
+    df = df.withColumn(out, F.when(F.col(c).isNotNull(), at_time(day, F.col(c))))
+    return df.drop(y, d, c)
 
 
 def local_to_utc(ts: Column, zone: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import geo
 from ..functions.text import leading_int, missing_to_null, to_number
 from ..functions.times import (
-    at_time, day_of_year_micros, local_to_utc, parse_date, parse_datetime, parse_time_micros,
+    add_clock_micros, add_day_of_year_instant, at_time, parse_date, parse_datetime,
 )
 from .corpus import Corpus
 from .spatial import zone_column, zone_cells
@@ -49,22 +49,27 @@ def lit_map(d: dict) -> Column:
     return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
 
 
-def header_position_columns(header: Column) -> dict[str, Column]:
-    """Position of a file from its header map (see :func:`geo.position`)."""
-    return geo.position(
-        to_number(get(header, "latitude")), to_number(get(header, "longitude")),
-        to_number(get(header, "easting")), to_number(get(header, "northing")),
-        leading_int(get(header, "utm_zone")),
-    )
+def add_map_position(df: DataFrame, map_col: str, prefix: str) -> DataFrame:
+    """Add ``prefix`` + latitude, longitude, easting, northing, utm_zone from a text map's coordinates."""
+    raw = [("_plat", to_number(get(map_col, "latitude"))), ("_plon", to_number(get(map_col, "longitude"))),
+           ("_pe", to_number(get(map_col, "easting"))), ("_pn", to_number(get(map_col, "northing"))),
+           ("_pz", leading_int(get(map_col, "utm_zone")))]
+    for name, expr in raw:
+        df = df.withColumn(name, expr)
+    df = geo.add_position(df, "_plat", "_plon", "_pe", "_pn", "_pz", prefix=prefix)
+    return df.drop(*[n for n, _ in raw])
 
 
-def header_time_columns(header: Column) -> tuple[Column, Column]:
-    """(naive local timestamp, has_time) from a header's date-time, or date plus time."""
-    dt = parse_datetime(get(header, "datetime"))
-    tmic = parse_time_micros(get(header, "time"))
-    d = parse_date(get(header, "date"))
-    ts = F.coalesce(dt, at_time(d, F.coalesce(tmic, F.lit(0))))
-    return ts, dt.isNotNull() | tmic.isNotNull()
+def add_map_time(df: DataFrame, map_col: str, out_ts: str, out_has: str) -> DataFrame:
+    """Add a naive local timestamp (and whether it has a time) from a map's date-time, or date plus time."""
+    for k in ("datetime", "date", "time"):
+        df = df.withColumn("_m_" + k, missing_to_null(get(map_col, k)))
+    df = add_clock_micros(df, "_m_time", "_m_clock")
+    df = df.withColumn("_m_dt", parse_datetime(F.col("_m_datetime")))
+    df = df.withColumn(out_ts, F.coalesce(F.col("_m_dt"), at_time(parse_date(F.col("_m_date")),
+                                                                 F.coalesce(F.col("_m_clock"), F.lit(0)))))
+    df = df.withColumn(out_has, F.col("_m_dt").isNotNull() | F.col("_m_clock").isNotNull())
+    return df.drop("_m_datetime", "_m_date", "_m_time", "_m_clock", "_m_dt")
 
 
 class Points:
@@ -105,12 +110,10 @@ class Points:
         faults = cols.groupBy("file_id").agg(
             F.array_join(F.array_sort(F.collect_set(F.when(F.col("code").isNull(), F.col("name")))), ", ")
             .alias("unknown_names"))
-        hdr = self.c.header_wide
-        hpos = header_position_columns(F.col("header"))
-        h_ts, h_has = header_time_columns(F.col("header"))
+        hdr = add_map_position(self.c.header_wide, "header", "h_")
+        hdr = add_map_time(hdr, "header", "h_ts", "h_has_time")
         hdr = hdr.select(
-            "file_id", *[v.alias("h_" + k) for k, v in hpos.items()],
-            h_ts.alias("h_ts"), h_has.alias("h_has_time"),
+            "file_id", *["h_" + k for k in geo.POSITION_FIELDS], "h_ts", "h_has_time",
             missing_to_null(get("header", "campaign")).alias("h_campaign"),
         )
         files = self.c.csv_files.select("file_id", "path", "dataset").join(
@@ -141,36 +144,36 @@ class Points:
         rows = rows.withColumn("values", F.map_from_entries(entries)).drop("cells")
 
         # Place: the row's own coordinates, else the header's.
-        lat, lon = to_number(get("values", "latitude")), to_number(get("values", "longitude"))
-        e, n = to_number(get("values", "easting")), to_number(get("values", "northing"))
-        z = leading_int(get("values", "utm_zone"))
-        row_has = (lat.isNotNull() & lon.isNotNull()) | (e.isNotNull() & n.isNotNull() & z.isNotNull())
-        rpos = geo.position(lat, lon, e, n, z)
+        rows = add_map_position(rows, "values", "r_")
+        row_has = F.col("r_latitude").isNotNull()
         rows = rows.withColumn("row_has", row_has)
-        for k, v in rpos.items():
-            rows = rows.withColumn("r_" + k, v)
         use_row = F.col("row_has")
         use_hdr = ~use_row & F.col("h_latitude").isNotNull()
-        for k in rpos:
+        for k in geo.POSITION_FIELDS:
             rows = rows.withColumn(k, F.when(use_row, F.col("r_" + k)).when(use_hdr, F.col("h_" + k)))
         rows = rows.withColumn("source", F.when(use_row, "row").when(use_hdr, "header"))
         rows = rows.withColumn("epsg", geo.epsg_of_zone(F.col("utm_zone")))
 
         # Time zone: the dataset's, or for pit summaries the zone polygon holding the row.
-        rows = zone_column(rows, "latitude", "longitude", zone_cells(self.t.zones), "row_zone")
+        summary = F.col("dataset") == SUMMARY_DATASET
+        rows = rows.withColumn("_zlat", F.when(summary, F.col("latitude"))) \
+            .withColumn("_zlon", F.when(summary, F.col("longitude")))
+        rows = zone_column(rows, "_zlat", "_zlon", zone_cells(self.t.zones), "row_zone").drop("_zlat", "_zlon")
         zone = F.when(F.col("dataset") == SUMMARY_DATASET, F.col("row_zone")).otherwise(F.col("input_zone"))
 
-        dt = parse_datetime(get("values", "datetime"))
-        d = parse_date(get("values", "date"))
-        tmic = parse_time_micros(get("values", "time"))
-        utc = day_of_year_micros(get("values", "utcyear"), get("values", "utcdoy"), get("values", "utctod"))
-        rows = rows.withColumn("_dt", dt).withColumn("_dd", at_time(d, F.coalesce(tmic, F.lit(0)))) \
-            .withColumn("_dd_time", tmic.isNotNull()).withColumn("_utc", utc).withColumn("_zone", zone)
+        for k in ("datetime", "date", "time", "utcyear", "utcdoy", "utctod"):
+            rows = rows.withColumn("_s_" + k, missing_to_null(get("values", k)))
+        rows = add_clock_micros(rows, "_s_time", "_clock")
+        rows = add_day_of_year_instant(rows, "_s_utcyear", "_s_utcdoy", "_s_utctod", "_utc")
+        rows = rows.withColumn("_dt", parse_datetime(F.col("_s_datetime"))) \
+            .withColumn("_dd", at_time(parse_date(F.col("_s_date")), F.coalesce(F.col("_clock"), F.lit(0)))) \
+            .withColumn("_dd_time", F.col("_clock").isNotNull()).withColumn("_zone", zone)
+        rows = rows.withColumn("_zone", F.when(F.upper("_zone") == "MST", F.lit("-07:00")).otherwise(F.col("_zone")))
+        local = F.coalesce(F.col("_dt"), F.col("_dd"))
         ts = F.coalesce(
-            local_to_utc(F.col("_dt"), F.col("_zone")),
-            local_to_utc(F.col("_dd"), F.col("_zone")),
+            F.to_utc_timestamp(local, F.col("_zone")),
             F.col("_utc"),
-            local_to_utc(F.col("h_ts"), F.col("_zone")),
+            F.to_utc_timestamp(F.col("h_ts"), F.col("_zone")),
         )
         has_time = (
             F.when(F.col("_dt").isNotNull(), True)

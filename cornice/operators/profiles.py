@@ -18,7 +18,7 @@ from ..functions.angles import angle_value, aspect_value
 from ..functions.text import missing_to_null, to_number
 from ..functions.times import local_to_utc
 from .corpus import Corpus, filename_attributes
-from .points import get, header_position_columns, header_time_columns
+from .points import add_map_position, add_map_time, get
 
 SMP_DATASET = "smp"
 TS_DATASET = "ts_pits"
@@ -95,25 +95,26 @@ class Profiles:
         h = h.join(F.broadcast(self.t.options.select(
             "dataset", "input_zone", F.col("doi").alias("o_doi"), F.col("campaign").alias("o_campaign"))),
             "dataset", "left")
+        h = add_map_position(h, "header", "p_")
+        h = add_map_time(h, "header", "local_ts", "has_time")
         hdr = F.col("header")
         site_name = F.when(F.col("dataset") == SMP_DATASET, F.col("smp_id")).otherwise(
             missing_to_null(get(hdr, "site_name")))
-        ts, has_time = header_time_columns(hdr)
+        ts = F.col("local_ts")
         zone = F.when(F.col("dataset") == TS_DATASET, site_zone(site_name)).otherwise(F.col("input_zone"))
-        pos = header_position_columns(hdr)
         aspect, aspect_err = aspect_value(get(hdr, "aspect"))
         observers = F.filter(F.transform(F.split(get(hdr, "observers"), ","), lambda s: F.trim(s)),
                              lambda s: s != "")
         out = h.select(
             "file_id",
             site_name.alias("site_name"),
-            ts.alias("local_ts"),
+            "local_ts",
             local_to_utc(ts, zone).alias("datetime"),
             zone.alias("zone"),
             missing_to_null(get(hdr, "flags")).alias("flags"),
             F.coalesce(get(hdr, "campaign"), F.col("o_campaign")).alias("campaign"),
             F.coalesce(get(hdr, "doi"), F.col("o_doi")).alias("doi"),
-            pos["latitude"].alias("latitude"), pos["longitude"].alias("longitude"),
+            F.col("p_latitude").alias("latitude"), F.col("p_longitude").alias("longitude"),
             angle_value(get(hdr, "slope_angle")).alias("slope_angle"),
             aspect.alias("aspect"), aspect_err.alias("aspect_error"),
             angle_value(get(hdr, "air_temp")).alias("air_temp"),
@@ -323,8 +324,7 @@ def pit_bulk_properties(layers: DataFrame) -> DataFrame:
 
 def reproject_points(corpus: Corpus) -> DataFrame:
     """Header positions of every file in both lat/lon and UTM."""
-    pos = header_position_columns(F.col("header"))
-    out = corpus.header_wide.select("file_id", *[v.alias(k) for k, v in pos.items()])
+    out = add_map_position(corpus.header_wide, "header", "").select("file_id", *geo.POSITION_FIELDS)
     out = out.filter(F.col("latitude").isNotNull())
     return out.withColumn("epsg", geo.epsg_of_zone(F.col("utm_zone"))).select(
         "file_id", "latitude", "longitude", "easting", "northing", "utm_zone", "epsg")

@@ -303,31 +303,30 @@ def reproject_rasters(radar: Radar, files: DataFrame) -> DataFrame:
     g = radar.grids.filter(F.col("invalid_reason").isNull()).join(
         files.select("file_id", target_epsg(F.col("name")).alias("epsg")), "file_id").filter(
         F.col("epsg").isNotNull())
-    zone = F.col("epsg") - 26900
-    lat_c = F.col("lat0") + F.col("lines") * F.col("dlat") / 2
+    g = g.withColumn("zone", (F.col("epsg") - 26900).cast("int"))
     # Corner positions in UTM give the target extent.
-    corners = []
-    for r, c in ((0, 0), (0, 1), (1, 0), (1, 1)):
-        e, n = geo.to_utm(F.col("lat0") + r * F.col("lines") * F.col("dlat"),
-                          F.col("lon0") + c * F.col("samples") * F.col("dlon"), zone)
-        corners.append((e, n))
+    for i, (r, c) in enumerate(((0, 0), (0, 1), (1, 0), (1, 1))):
+        g = g.withColumn(f"_clat{i}", F.col("lat0") + r * F.col("lines") * F.col("dlat")) \
+             .withColumn(f"_clon{i}", F.col("lon0") + c * F.col("samples") * F.col("dlon"))
+        g = geo.add_utm(g, f"_clat{i}", f"_clon{i}", "zone", f"_ce{i}", f"_cn{i}")
     res = F.abs(F.col("dlat")) * F.lit(111320.0)
     g = g.select(
-        "file_id", "epsg", "lines", "samples", "lat0", "lon0", "dlat", "dlon", res.alias("res"),
-        F.least(*[c[0] for c in corners]).alias("xmin"), F.greatest(*[c[0] for c in corners]).alias("xmax"),
-        F.least(*[c[1] for c in corners]).alias("ymin"), F.greatest(*[c[1] for c in corners]).alias("ymax"),
-        lat_c.alias("lat_c"))
+        "file_id", "epsg", "zone", "lines", "samples", "lat0", "lon0", "dlat", "dlon", res.alias("res"),
+        F.least(*[F.col(f"_ce{i}") for i in range(4)]).alias("xmin"),
+        F.greatest(*[F.col(f"_ce{i}") for i in range(4)]).alias("xmax"),
+        F.least(*[F.col(f"_cn{i}") for i in range(4)]).alias("ymin"),
+        F.greatest(*[F.col(f"_cn{i}") for i in range(4)]).alias("ymax"))
     g = g.withColumn("t_cols", F.ceil((F.col("xmax") - F.col("xmin")) / F.col("res")).cast("int")) \
          .withColumn("t_rows", F.ceil((F.col("ymax") - F.col("ymin")) / F.col("res")).cast("int"))
     bands = radar.band_strips.select("file_id", "band").distinct()
     tgt = g.join(bands, "file_id").select("*", F.explode(F.sequence(F.lit(0), F.col("t_rows") - 1)).alias("t_row"))
     tgt = tgt.select("*", F.explode(F.sequence(F.lit(0), F.col("t_cols") - 1)).alias("t_col"))
-    x = F.col("xmin") + (F.col("t_col") + 0.5) * F.col("res")
-    y = F.col("ymax") - (F.col("t_row") + 0.5) * F.col("res")
-    lat, lon = geo.from_utm(x, y, F.col("epsg") - 26900)
-    fr = (lat - F.col("lat0")) / F.col("dlat")
-    fc = (lon - F.col("lon0")) / F.col("dlon")
-    tgt = tgt.select("file_id", "band", "epsg", "t_row", "t_col", x.alias("x"), y.alias("y"), "lines", "samples",
+    tgt = tgt.withColumn("x", F.col("xmin") + (F.col("t_col") + 0.5) * F.col("res")) \
+        .withColumn("y", F.col("ymax") - (F.col("t_row") + 0.5) * F.col("res"))
+    tgt = geo.add_latlon(tgt, "x", "y", "zone", "_lat", "_lon")
+    fr = (F.col("_lat") - F.col("lat0")) / F.col("dlat")
+    fc = (F.col("_lon") - F.col("lon0")) / F.col("dlon")
+    tgt = tgt.select("file_id", "band", "epsg", "t_row", "t_col", "x", "y", "lines", "samples",
                      fr.alias("fr"), fc.alias("fc"))
     tgt = tgt.withColumn("r0", F.floor("fr").cast("int")).withColumn("c0", F.floor("fc").cast("int"))
     inside = (F.col("r0") >= 0) & (F.col("r0") < F.col("lines") - 1) & (F.col("c0") >= 0) & (

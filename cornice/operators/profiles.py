@@ -38,6 +38,8 @@ SITE_TEXT_FIELDS = ["precip", "sky_cover", "wind", "ground_condition", "ground_r
 SITE_FIXED_FIELDS = ["doi", "campaign", "observers"]
 SITE_COLUMNS = ["site_name", "campaign", "datetime", "latitude", "longitude", "slope_angle", "aspect", "air_temp",
                 "total_depth", "observers", "doi", "comments"] + SITE_TEXT_FIELDS
+# Kept with each site for maintenance jobs (deletes by UTM zone), not part of the published view.
+SITE_EXTRA_COLUMNS = ["utm_zone"]
 
 
 def compose_comment(cell: Column, flags: Column) -> Column:
@@ -115,6 +117,7 @@ class Profiles:
             F.coalesce(get(hdr, "campaign"), F.col("o_campaign")).alias("campaign"),
             F.coalesce(get(hdr, "doi"), F.col("o_doi")).alias("doi"),
             F.col("p_latitude").alias("latitude"), F.col("p_longitude").alias("longitude"),
+            F.col("p_utm_zone").alias("utm_zone"),
             angle_value(get(hdr, "slope_angle")).alias("slope_angle"),
             aspect.alias("aspect"), aspect_err.alias("aspect_error"),
             angle_value(get(hdr, "air_temp")).alias("air_temp"),
@@ -263,7 +266,7 @@ class Profiles:
     def merge_site_details(self) -> DataFrame:
         """One site per site name: the first file creates it, later header-only files fill in details."""
         rec = self.site_records
-        fields = [c for c in SITE_COLUMNS if c != "site_name"]
+        fields = [c for c in SITE_COLUMNS + SITE_EXTRA_COLUMNS if c != "site_name"]
         creator = F.min_by(F.struct(*fields), "order")
         aggs = [creator.alias("first")]
         for f in fields:

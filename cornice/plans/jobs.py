@@ -245,7 +245,9 @@ def load_profile_files(spark, source_dir):
 
 
 def merge_site_details(spark, source_dir):
-    return warehouse(context(spark, source_dir)).load_sites()
+    from ..operators.profiles import SITE_COLUMNS
+
+    return warehouse(context(spark, source_dir)).load_sites().select(*SITE_COLUMNS)
 
 
 def link_site_observers_job(spark, source_dir):
@@ -454,3 +456,87 @@ def radar_values_at_pits(spark, source_dir):
     sites = warehouse(context(spark, source_dir)).load_sites().filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return values_at_sites(_radar(spark, source_dir), sites)
+
+
+# --------------------------------------------------------------- summaries
+def _summaries(spark, source_dir):
+    from ..operators.summaries import Summaries
+
+    return context(spark, source_dir).job("summaries", lambda c: Summaries(_points(spark, source_dir)))
+
+
+def read_pit_summary(spark, source_dir):
+    return _summaries(spark, source_dir).read_pit_summary
+
+
+def load_pit_summaries(spark, source_dir):
+    return warehouse(context(spark, source_dir)).load_summaries().select(
+        "file_id", "line_no", "type", "value", "units", "datetime", "latitude", "longitude", "instrument",
+        "campaign", "pit_id", "derived")
+
+
+# -------------------------------------------------------------- reporting
+def build_measurement_types(spark, source_dir):
+    """Distinct measurement types with units and derived flag, flagging types given two units in a file."""
+    wh = warehouse(context(spark, source_dir))
+    parts = [
+        wh.load_points().select(F.col("file_id").cast("string").alias("src"), "type", "units", F.lit(False).alias("derived")),
+        wh.load_summaries().select(F.col("file_id").cast("string").alias("src"), "type", "units", F.lit(True).alias("derived")),
+        wh.load_stations().select(F.concat(F.lit("station:"), "station").alias("src"), "type", "units",
+                                  F.lit(False).alias("derived")),
+        wh.load_profiles().select(F.col("file_id").cast("string").alias("src"), "type", "units", F.lit(False).alias("derived")),
+    ]
+    allf = parts[0]
+    for p in parts[1:]:
+        allf = allf.unionByName(p)
+    per_src = allf.groupBy("src", "type").agg(F.countDistinct(F.struct("units")).alias("n_units"))
+    conflict = per_src.groupBy("type").agg(F.max((F.col("n_units") > 1).cast("int")).alias("c"))
+    types = allf.select("type", "units", "derived").distinct()
+    return types.join(conflict, "type", "left").select(
+        F.col("type").alias("name"), "units", "derived", F.coalesce(F.col("c") == 1, F.lit(False)).alias("conflict"))
+
+
+def approx_distinct_audit(spark, source_dir):
+    """Approximate distinct positions and values per point type (HyperLogLog++ sketches)."""
+    pts = warehouse(context(spark, source_dir)).all_points()
+    pos = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+                 F.struct("latitude", "longitude"))
+    return pts.groupBy("type").agg(
+        F.approx_count_distinct(pos, 0.005).alias("positions"),
+        F.approx_count_distinct("value", 0.005).alias("values"))
+
+
+def audit_counts(spark, source_dir):
+    """Facts per type, distinct pit positions per type, layers per type, distinct layer values, sites."""
+    wh = warehouse(context(spark, source_dir))
+    pts = wh.all_points()
+    lay = wh.load_profiles()
+    pos = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+                 F.struct("latitude", "longitude"))
+    a = pts.groupBy(F.col("type").alias("group_name")).agg(
+        F.count(F.lit(1)).alias("points"), F.countDistinct(pos).alias("point_positions"))
+    b = lay.groupBy(F.col("type").alias("group_name")).agg(
+        F.count(F.lit(1)).alias("layers"), F.countDistinct("value").alias("distinct_values"))
+    sites = wh.load_sites().agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("sites").alias("metric"), F.lit(None).cast("string").alias("group_name"), "n")
+    long_a = a.select("group_name", F.explode(F.array(
+        F.struct(F.lit("points").alias("metric"), F.col("points").alias("n")),
+        F.struct(F.lit("point_positions").alias("metric"), F.col("point_positions").alias("n")))).alias("x"))
+    long_b = b.select("group_name", F.explode(F.array(
+        F.struct(F.lit("layers").alias("metric"), F.col("layers").alias("n")),
+        F.struct(F.lit("distinct_values").alias("metric"), F.col("distinct_values").alias("n")))).alias("x"))
+    out = long_a.unionByName(long_b).select(F.col("x.metric").alias("metric"), "group_name",
+                                            F.col("x.n").cast("long").alias("n"))
+    return out.unionByName(sites.select("metric", "group_name", F.col("n").cast("long").alias("n")))
+
+
+def load_report(spark, source_dir):
+    """Files attempted, loaded and failed, with errors, per dataset and in total."""
+    st = warehouse(context(spark, source_dir)).status()
+    err = F.when(F.col("status") == "failed", F.concat(F.col("path"), F.lit(": "), F.col("reason")))
+    g = st.rollup("dataset").agg(
+        F.countDistinct("file_id").alias("attempted"),
+        F.countDistinct(F.when(F.col("status") == "loaded", F.col("file_id"))).alias("loaded"),
+        F.countDistinct(F.when(F.col("status") == "failed", F.col("file_id"))).alias("failed"),
+        F.array_sort(F.collect_set(err)).alias("errors"))
+    return g.select("dataset", "attempted", "loaded", "failed", "errors")

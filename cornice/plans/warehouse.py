@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 
 from ..operators.points import POINT_FACT_COLUMNS, Points, build_observations, file_outcomes, finalize_points
 from ..operators.profiles import Profiles, link_site_observers
+from ..operators.stations import load_station_series
+from ..operators.summaries import Summaries
 from ..session import new_output_dir
 from .context import Context
 
+STATION_DATASET = "station_series"
 LAYER_FACT_COLUMNS = ["file_id", "line_no", "type", "sample", "depth", "bottom_depth", "value", "value_num",
                       "units", "site_name", "comments"]
 
@@ -156,11 +159,63 @@ class Warehouse:
         self._loaded["sites"] = sites
         return sites
 
+    # ------------------------------------------------------------ summaries
+    def load_summaries(self) -> DataFrame:
+        """Load pit summary and bulk files as derived points with per-pit observations."""
+        if "summaries" in self._loaded:
+            return self._loaded["summaries"]
+        sm = self.ctx.job("summaries", lambda c: Summaries(self.points))
+        inputs = sm.load_inputs
+        rows = sm.rows.join(inputs.select("file_id"), "file_id", "left_semi")
+        facts = self._write(rows.join(inputs.select("file_id", "path"), "file_id"), "summary_points",
+                            ["dataset", "type"])
+        counts = facts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_facts"))
+        status = inputs.join(counts, "file_id", "left").select(
+            "file_id", "path", "dataset", F.lit("points").alias("sink"), F.lit("loaded").alias("status"),
+            F.lit(None).cast("string").alias("reason"), F.coalesce("n_facts", F.lit(0)).cast("long").alias("n_facts"))
+        self._write(status, "status/summaries")
+        obs = facts.groupBy("pit_id", "instrument", F.to_date("datetime").alias("date")).agg(
+            F.count(F.lit(1)).alias("n_points"), F.min("campaign").alias("campaign"))
+        self._write(obs.withColumn("id", hashed_id("pit_id", "instrument", "date")), "observations/summaries")
+        types = facts.select(F.col("type").alias("name"), "units", F.lit(True).alias("derived")).distinct()
+        self._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/summaries")
+        self._loaded["summaries"] = facts
+        return facts
+
+    def load_stations(self) -> DataFrame:
+        """Load weather-station series as points with one observation per station."""
+        if "stations" in self._loaded:
+            return self._loaded["stations"]
+        series = self._write(load_station_series(self.ctx.tables), "station_points", ["type"])
+        self._write(series.select("station", "campaign").distinct()
+                    .withColumn("id", hashed_id("station")), "observations/stations")
+        types = series.select(F.col("type").alias("name"), "units", F.lit(False).alias("derived")).distinct()
+        self._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/stations")
+        self._write(types.select(F.col("name").alias("name")).withColumn("model", F.lit(None).cast("string"))
+                    .withColumn("id", hashed_id("name", "model")), "instruments/stations")
+        self._loaded["stations"] = series
+        return series
+
     def status(self) -> DataFrame:
+        """One status table for every selected text file (points, summaries and layers)."""
         self.load_points()
+        self.load_summaries()
         self.load_profiles()
-        return self.spark.read.parquet(self.path("status/points")).unionByName(
-            self.spark.read.parquet(self.path("status/layers")))
+        return (self.spark.read.parquet(self.path("status/points"))
+                .unionByName(self.spark.read.parquet(self.path("status/summaries")))
+                .unionByName(self.spark.read.parquet(self.path("status/layers"))))
+
+    def all_points(self) -> DataFrame:
+        """Every point fact: survey files, summaries and station series, missing columns null."""
+        pts = self.load_points().select(*POINT_FACT_COLUMNS, "dataset", "utm_zone", F.lit(False).alias("derived"))
+        summ = self.load_summaries().select("file_id", "line_no", "type", "value", "units", "datetime", "latitude",
+                                            "longitude", "instrument", "campaign", "dataset",
+                                            F.col("pit_id").alias("observation"), "derived")
+        st = self.load_stations().select(
+            "type", "value", "units", "datetime", "latitude", "longitude", "elevation", "campaign",
+            F.col("station").alias("observation"), F.lit(STATION_DATASET).alias("dataset"),
+            F.lit(False).alias("derived"))
+        return pts.unionByName(summ, allowMissingColumns=True).unionByName(st, allowMissingColumns=True)
 
 
 def warehouse(ctx: Context) -> Warehouse:

@@ -540,3 +540,43 @@ def load_report(spark, source_dir):
         F.countDistinct(F.when(F.col("status") == "failed", F.col("file_id"))).alias("failed"),
         F.array_sort(F.collect_set(err)).alias("errors"))
     return g.select("dataset", "attempted", "loaded", "failed", "errors")
+
+
+# ------------------------------------------------------------ maintenance
+# The delete instance of the published job: density facts in UTM zone 6.
+DELETE_TYPES = ["density"]
+DELETE_ZONE = 6
+
+
+def delete_where(spark, source_dir):
+    """Dry run, then delete, density facts in UTM zone 6 from a private copy of the warehouse."""
+    from . import maintenance
+    from .warehouse import Warehouse
+
+    wh = Warehouse(context(spark, source_dir))
+    maintenance.delete_where(wh, dry_run=True, types=DELETE_TYPES, utm_zone=DELETE_ZONE)
+    return maintenance.delete_where(wh, types=DELETE_TYPES, utm_zone=DELETE_ZONE)
+
+
+def resume_load(spark, source_dir):
+    """Resumable point and profile load: a second run skips every file that has a status."""
+    from . import maintenance
+    from .warehouse import Warehouse
+
+    wh = Warehouse(context(spark, source_dir))
+    maintenance.resume_load(wh)
+    return maintenance.resume_load(wh)
+
+
+def load_all_datasets(spark, source_dir):
+    from . import maintenance
+
+    return maintenance.load_all_datasets(warehouse(context(spark, source_dir)))
+
+
+def export_decimated_profiles(spark, source_dir):
+    from ..session import new_output_dir
+    from . import maintenance
+
+    ctx = context(spark, source_dir)
+    return maintenance.export_decimated_profiles(warehouse(ctx), new_output_dir(spark, "smp-export"))

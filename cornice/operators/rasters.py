@@ -374,3 +374,17 @@ def values_at_sites(radar: Radar, sites: DataFrame) -> DataFrame:
     out = j.join(strips, ["file_id", "row_no"])
     return out.select("site_name", "file_id", F.col("band").cast("int").alias("band"), "row_no", "col_no",
                       F.element_at("pixels", F.col("col_no") + 1).alias("value"))
+
+
+def tile_grid(pixels: DataFrame, srid_col: str = "epsg") -> DataFrame:
+    """Cut warped pixels (file, band, row_no, col_no, x, y, value) into 256 x 256 tiles, row-major."""
+    p = pixels.withColumn("tile_row", (F.col("row_no") / TILE).cast("int")) \
+        .withColumn("tile_col", (F.col("col_no") / TILE).cast("int"))
+    g = p.groupBy("file_id", "band", "tile_row", "tile_col").agg(
+        F.array_sort(F.collect_list(F.struct("row_no", "col_no", "value"))).alias("cells"),
+        F.min("x").alias("x0"), F.max("y").alias("y0"), F.first(srid_col).alias("srid"),
+        F.countDistinct("col_no").alias("width"), F.countDistinct("row_no").alias("height"))
+    return g.select("file_id", "band", "tile_row", "tile_col", F.col("width").cast("int").alias("width"),
+                    F.col("height").cast("int").alias("height"), "x0", "y0", F.col("srid").cast("int").alias("srid"),
+                    F.lit(float("nan")).cast("float").alias("nodata"),
+                    F.transform("cells", lambda c: c["value"]).alias("pixels"))

@@ -580,3 +580,34 @@ def export_decimated_profiles(spark, source_dir):
 
     ctx = context(spark, source_dir)
     return maintenance.export_decimated_profiles(warehouse(ctx), new_output_dir(spark, "smp-export"))
+
+
+# -------------------------------------------------------------- streaming
+def stream_station_hourly(spark, source_dir):
+    from ..streaming.jobs import stream_station_hourly as run
+
+    return run(spark, source_dir)
+
+
+def stream_point_load(spark, source_dir):
+    from ..streaming.jobs import stream_point_load as run
+
+    return run(spark, source_dir)
+
+
+def load_radar_scenes(spark, source_dir):
+    """Decode radar grids, warp them to the scene's UTM zone, tile at 256 x 256, and write tiles
+    with one observation per band."""
+    from ..operators.rasters import reproject_rasters as warp, tile_grid
+
+    ctx = context(spark, source_dir)
+    wh = warehouse(ctx)
+    radar = _radar(spark, source_dir)
+    warped = wh._write(warp(radar, ctx.tables.files), "_stage/warped")
+    tiles = wh._write(tile_grid(warped), "images", ["file_id"])
+    catalog = radar.radar_catalog().join(ctx.tables.files.select("file_id", "name"), "file_id")
+    obs = catalog.select(
+        F.concat_ws("_", F.substring_index("name", ".", 1), F.lit("UAVSAR"), F.col("type")).alias("name"),
+        "date", "file_id", "band", "type", "units", "description")
+    wh._write(obs.withColumn("id", hashed_id("name", "date")), "observations/images")
+    return tiles

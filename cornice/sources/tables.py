@@ -52,9 +52,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 class Tables:
     """The raw tables of one corpus folder, each read once per plan."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, lines: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self._lines = lines
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -86,7 +87,8 @@ class Tables:
         return self.raw("met_stations")
 
     def lines(self) -> DataFrame:
-        return self.raw("file_lines")
+        """Raw file lines (or the lines given at construction, e.g. those arrived so far on a stream)."""
+        return self._lines if self._lines is not None else self.raw("file_lines")
 
     def strips(self) -> DataFrame:
         return self.raw("grid_strips")

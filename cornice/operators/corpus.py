@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_line, csv_fields, header_units, standardize, unquote
 from ..sources.tables import Tables
+from .sizing import broadcast_if_small
 
 # Lines per block of the prefix scan; bounds the rows one window task sorts.
 BLOCK = 4096
@@ -63,7 +64,7 @@ def file_manifest(t: Tables, ext: str = "csv", pattern: str = "") -> DataFrame:
 
 def select_inputs(t: Tables) -> DataFrame:
     """Files each dataset loads: its listed files minus excluded products, once each."""
-    opts = F.broadcast(t.options.select("dataset", "sink", "exclude"))
+    opts = broadcast_if_small(t.options.select("dataset", "sink", "exclude"))
     f = t.files.join(opts, "dataset", "inner")
     excluded = F.exists(F.coalesce("exclude", F.array().cast("array<string>")),
                         lambda part: F.instr(F.col("name"), part) > 0)
@@ -153,7 +154,7 @@ class Corpus:
     @cached_property
     def csv_files(self) -> DataFrame:
         """Listed '.csv' files (any case) with their dataset and sink."""
-        opts = F.broadcast(self.t.options.select("dataset", "sink"))
+        opts = broadcast_if_small(self.t.options.select("dataset", "sink"))
         return (
             self.t.files.filter(_lower_name_ends(F.col("name"), ".csv"))
             .join(opts, "dataset", "left")
@@ -211,7 +212,7 @@ class Corpus:
         last_text = hashes.join(files.select("file_id", "last_hash"), "file_id").filter(
             F.col("line_no") == F.col("last_hash")
         ).select("file_id", F.col("text").alias("last_hash_text"))
-        depth_aliases = F.broadcast(
+        depth_aliases = broadcast_if_small(
             self.t.aliases.filter((F.col("scope") == "profile") & (F.col("code") == "depth"))
             .select(F.col("alias").alias("first_name"), F.lit(True).alias("first_is_depth"))
         )
@@ -262,9 +263,9 @@ class Corpus:
         cols = hdr.select("file_id", "dataset", "scope", F.posexplode("fields").alias("position", "raw"))
         cols = cols.withColumn("name", standardize("raw")).withColumn("units", header_units("raw"))
         al = self.t.aliases.select("scope", F.col("alias"), "code", F.col("ignore"))
-        direct = F.broadcast(al.select("scope", F.col("alias").alias("name"),
+        direct = broadcast_if_small(al.select("scope", F.col("alias").alias("name"),
                                        F.col("code").alias("code_d"), F.col("ignore").alias("ignore_d")))
-        suffixed = F.broadcast(al.select("scope", F.col("alias").alias("stem"),
+        suffixed = broadcast_if_small(al.select("scope", F.col("alias").alias("stem"),
                                          F.col("code").alias("code_s"), F.col("ignore").alias("ignore_s")))
         sample = F.regexp_extract("name", r"^(.+)_([abc])$", 2)
         cols = cols.withColumn("stem", F.when(sample != "", F.regexp_extract("name", r"^(.+)_([abc])$", 1)))
@@ -320,7 +321,7 @@ class Corpus:
         kv = kv.filter(F.col("key") != "")
         trimmed = unquote(F.trim("value"))
         kv = kv.withColumn("value", F.when(trimmed != "", trimmed))
-        codes = F.broadcast(self.t.aliases.filter(F.col("scope") == "header").select(
+        codes = broadcast_if_small(self.t.aliases.filter(F.col("scope") == "header").select(
             F.col("alias").alias("key"), "code"))
         kv = kv.join(codes, "key", "left").withColumn("name", F.coalesce("code", "key"))
         best = kv.groupBy("file_id", "name").agg(

@@ -22,6 +22,7 @@ from ..functions.times import (
 )
 from .corpus import Corpus
 from .spatial import zone_column, zone_cells
+from .sizing import broadcast_if_small
 
 # Datasets of one-row-per-pit summaries: bulk files have their own reader.
 BULK_DATASET = "pit_bulk"
@@ -94,7 +95,7 @@ class Points:
             F.min("position").alias("pos"),
             F.countDistinct(F.when(F.col("sample").isNull(), F.col("units"))).alias("n_units"),
         )
-        measured = F.broadcast(
+        measured = broadcast_if_small(
             self.t.aliases.filter((F.col("scope") == "point") & F.col("units").isNotNull())
             .select(F.col("code").alias("key"), F.col("units").alias("default_units")).distinct()
         )
@@ -117,7 +118,7 @@ class Points:
             missing_to_null(get("header", "campaign")).alias("h_campaign"),
         )
         files = self.c.csv_files.select("file_id", "path", "dataset").join(
-            F.broadcast(self.t.options.select(
+            broadcast_if_small(self.t.options.select(
                 "dataset", "input_zone", "single_date", F.col("instrument").alias("o_instrument"),
                 F.col("doi").alias("o_doi"), F.col("observer").alias("o_observer"),
                 F.col("campaign").alias("o_campaign"))), "dataset", "left")

@@ -19,6 +19,7 @@ from ..functions.text import missing_to_null, to_number
 from ..functions.times import local_to_utc
 from .corpus import Corpus, filename_attributes
 from .points import add_map_position, add_map_time, get
+from .sizing import broadcast_if_small
 
 SMP_DATASET = "smp"
 TS_DATASET = "ts_pits"
@@ -94,7 +95,7 @@ class Profiles:
         fa = filename_attributes(self.t).select("file_id", "smp_id")
         files = self.c.csv_files.filter(F.col("sink") == "layers").select("file_id", "dataset")
         h = files.join(hw, "file_id", "left").join(fa, "file_id", "left")
-        h = h.join(F.broadcast(self.t.options.select(
+        h = h.join(broadcast_if_small(self.t.options.select(
             "dataset", "input_zone", F.col("doi").alias("o_doi"), F.col("campaign").alias("o_campaign"))),
             "dataset", "left")
         h = add_map_position(h, "header", "p_")

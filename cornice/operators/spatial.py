@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from .sizing import broadcast_if_small
 
 POLYGON_CELL_DEG = 1.0
 
@@ -50,15 +51,15 @@ def polygon_cells(zones: DataFrame) -> DataFrame:
 def zone_of(points: DataFrame, keys: list[str], lat: str, lon: str, zones: DataFrame) -> DataFrame:
     """(keys..., zone) for each point inside a zone polygon; points in none are absent.
 
-    The zone table is a fixed lookup of a few polygons, so its cells are
-    broadcast; the points side is never shuffled.
+    The zone table is a lookup of a few polygons, so its cells are broadcast
+    (after a size check) and the points side is not shuffled.
     """
     pts = points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         *keys, F.col(lat).alias("_y"), F.col(lon).alias("_x"),
         F.floor(F.col(lon) / POLYGON_CELL_DEG).cast("int").alias("cx"),
         F.floor(F.col(lat) / POLYGON_CELL_DEG).cast("int").alias("cy"),
     )
-    joined = pts.join(F.broadcast(polygon_cells(zones)), ["cx", "cy"])
+    joined = pts.join(broadcast_if_small(polygon_cells(zones)), ["cx", "cy"])
     inside = joined.filter(_inside_ring(F.col("_x"), F.col("_y"), F.col("ring_lon"), F.col("ring_lat")))
     return inside.groupBy(*keys).agg(F.min("zone_name").alias("zone"))
 
@@ -102,11 +103,11 @@ def zone_column(df: DataFrame, lat: str, lon: str, cells: DataFrame, out: str) -
     """Add the name of the zone polygon containing (lat, lon) as column ``out`` (null when none).
 
     Each row meets at most one cell row, so no row is duplicated or dropped,
-    and the cell table is broadcast: the rows are not shuffled.
+    and the cell table is broadcast after a size check, so the rows are not shuffled.
     """
     with_cell = df.withColumn("_zcx", F.floor(F.col(lon) / POLYGON_CELL_DEG).cast("int")) \
         .withColumn("_zcy", F.floor(F.col(lat) / POLYGON_CELL_DEG).cast("int"))
     c = cells.withColumnRenamed("cx", "_zcx").withColumnRenamed("cy", "_zcy")
-    joined = with_cell.join(F.broadcast(c), ["_zcx", "_zcy"], "left")
+    joined = with_cell.join(broadcast_if_small(c), ["_zcx", "_zcy"], "left")
     hit = F.filter("_polys", lambda p: _inside_ring(F.col(lon), F.col(lat), p["ring_lon"], p["ring_lat"]))
     return joined.withColumn(out, F.element_at(hit, 1)["zone_name"]).drop("_zcx", "_zcy", "_polys")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import SCHEMAS, Tables
+from .sizing import broadcast_if_small
 
 # Logger instants are local standard time at a fixed UTC-7.
 LOGGER_OFFSET = "-07:00"
@@ -38,7 +39,7 @@ def melt_station_rows(rows: DataFrame, aliases: DataFrame, stations: DataFrame)
     entries = F.map_from_arrays(F.array(*[F.lit(c) for c in readings]),
                                 F.array(*[F.col(c).cast("double") for c in readings]))
     long = rows.select("station", "logged_at", F.explode(entries).alias("column", "value"))
-    vocab = F.broadcast(aliases.filter(F.col("scope") == STATION_SCOPE).filter(~F.col("ignore")).select(
+    vocab = broadcast_if_small(aliases.filter(F.col("scope") == STATION_SCOPE).filter(~F.col("ignore")).select(
         F.col("alias").alias("column"), F.col("code").alias("type"), "units"))
     long = long.join(vocab, "column")
     value = F.when(F.isnan("value") | (F.col("value") == -9999.0), F.lit(None).cast("double")).otherwise(

@@ -11,6 +11,7 @@ from ..functions.text import missing_to_null, to_number
 from ..functions.times import parse_datetime
 from .points import BULK_DATASET, SUMMARY_DATASET, SUMMARY_TYPE_INSTRUMENT, Points, get, lit_map
 from .spatial import zone_cells, zone_column
+from .sizing import broadcast_if_small
 
 # Columns kept from bulk pit property files, matched by their exact raw names.
 BULK_COLUMNS = [
@@ -31,7 +32,7 @@ class Summaries:
     @cached_property
     def bulk_spec(self) -> DataFrame:
         cols = self.c.columns.filter((F.col("dataset") == BULK_DATASET) & F.col("raw").isin(BULK_COLUMNS))
-        measured = F.broadcast(
+        measured = broadcast_if_small(
             self.t.aliases.filter((F.col("scope") == "point") & F.col("units").isNotNull())
             .select("code", F.col("units").alias("default_units")).distinct())
         cols = cols.join(measured, "code", "left")

@@ -79,16 +79,16 @@ def filename_attributes(t: Tables) -> DataFrame:
     tokens = F.split(name, "_")
     n = F.size(tokens)
     site = F.regexp_extract(name, r"^FS_TS_SP_\d{8}_\d{4}_(.+?)_data_", 1)
-    kind = F.lower(F.element_at(tokens, -2))
+    kind = F.lower(F.try_element_at(tokens, F.lit(-2)))
     kind_map = F.create_map(*[x for k, v in PIT_KIND_INSTRUMENT.items() for x in (F.lit(k), F.lit(v))])
     instrument = F.when(
         F.col("dataset").isin(PIT_DATASETS),
         F.coalesce(F.try_element_at(kind_map, kind), F.lit("")),
     )
-    third = F.element_at(tokens, -3)
+    third = F.try_element_at(tokens, F.lit(-3))
     smp_id = F.when(
         (F.col("dataset") == "smp") & (n >= 3),
-        F.concat(F.element_at(tokens, -2), F.lit("-"), F.substring(third, -5, 5)),
+        F.concat(F.try_element_at(tokens, F.lit(-2)), F.lit("-"), F.substring(third, -5, 5)),
     )
     campaign = F.lit(None).cast("string")
     epsg = F.lit(None).cast("int")

@@ -373,7 +373,7 @@ def values_at_sites(radar: Radar, sites: DataFrame) -> DataFrame:
     strips = radar.band_strips.select("file_id", "band", "row_no", "pixels")
     out = j.join(strips, ["file_id", "row_no"])
     return out.select("site_name", "file_id", F.col("band").cast("int").alias("band"), "row_no", "col_no",
-                      F.element_at("pixels", F.col("col_no") + 1).alias("value"))
+                      F.try_element_at("pixels", F.col("col_no") + 1).alias("value"))
 
 
 def tile_grid(pixels: DataFrame, srid_col: str = "epsg") -> DataFrame:

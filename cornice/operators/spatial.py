@@ -110,4 +110,4 @@ def zone_column(df: DataFrame, lat: str, lon: str, cells: DataFrame, out: str) -
     c = cells.withColumnRenamed("cx", "_zcx").withColumnRenamed("cy", "_zcy")
     joined = with_cell.join(broadcast_if_small(c), ["_zcx", "_zcy"], "left")
     hit = F.filter("_polys", lambda p: _inside_ring(F.col(lon), F.col(lat), p["ring_lon"], p["ring_lat"]))
-    return joined.withColumn(out, F.element_at(hit, 1)["zone_name"]).drop("_zcx", "_zcy", "_polys")
+    return joined.withColumn(out, F.try_element_at(hit, F.lit(1))["zone_name"]).drop("_zcx", "_zcy", "_polys")

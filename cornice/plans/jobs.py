@@ -574,6 +574,13 @@ def load_all_datasets(spark, source_dir):
     return maintenance.load_all_datasets(warehouse(context(spark, source_dir)))
 
 
+def decimate_profiles(spark, source_dir):
+    """Penetrometer samples kept by decimation: the deepest sample of each block of 100 per profile."""
+    from . import maintenance
+
+    return maintenance.decimate_profiles(warehouse(context(spark, source_dir)))
+
+
 def export_decimated_profiles(spark, source_dir):
     from ..session import new_output_dir
     from . import maintenance

@@ -81,7 +81,7 @@ def delete_where(wh: Warehouse, dry_run: bool = False, **params) -> DataFrame:
         "points": (wh.load_points(), delete_predicate(observer_col="observer", **params)),
         "layers": (
             wh.load_profiles().join(sites, "site_name", "left")
-            .withColumn("observer", F.element_at("observers", 1))
+            .withColumn("observer", F.try_element_at("observers", F.lit(1)))
             .withColumn("doi", F.col("site_doi")).withColumn("datetime", F.col("site_datetime"))
             .withColumn("instrument", F.lit(None).cast("string")),
             delete_predicate(zone_col="site_zone", **params),
@@ -215,7 +215,7 @@ def decimate_profiles(wh: Warehouse) -> DataFrame:
     """
     c = wh.ctx.corpus
     data = c.data_lines.filter(F.col("dataset") == SMP_DATASET).select(
-        "file_id", "line_no", F.element_at("cells", 1).alias("d"), F.element_at("cells", 2).alias("f"))
+        "file_id", "line_no", F.try_element_at("cells", F.lit(1)).alias("d"), F.try_element_at("cells", F.lit(2)).alias("f"))
     data = data.withColumn("block", F.floor((F.col("line_no") - 1) / BLOCK).cast("int"))
     w = Window.partitionBy("file_id", "block").orderBy("line_no")
     data = data.withColumn("rn", F.row_number().over(w))

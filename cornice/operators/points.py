@@ -134,7 +134,7 @@ class Points:
     def rows(self) -> DataFrame:
         """Every point data row with its values map, position and instant (one pass)."""
         data = self.c.data_lines.filter((F.col("sink") == "points") & (F.col("dataset") != BULK_DATASET))
-        rows = data.drop("dataset", "sink").join(self.file_info, "file_id")
+        rows = data.drop("dataset", "sink").join(broadcast_if_small(self.file_info), "file_id")
 
         def cell(s):
             v = F.try_element_at(F.col("cells"), s["pos"] + 1)

@@ -136,7 +136,7 @@ class Profiles:
         data = self.c.data_lines.filter(F.col("sink") == "layers").drop("dataset", "sink")
         info = self.file_info.filter(F.col("has_columns")).select(
             "file_id", "path", "dataset", "spec", "keys", "types", "replicated", "site_name", "flags")
-        rows = data.join(info, "file_id")
+        rows = data.join(broadcast_if_small(info), "file_id")
 
         def cell(s):
             v = F.try_element_at(F.col("cells"), s["pos"] + 1)

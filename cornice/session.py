@@ -58,7 +58,6 @@ def shared_dir(spark: SparkSession) -> str:
         import tempfile
 
         current = tempfile.mkdtemp(prefix="cornice-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

@@ -13,8 +13,8 @@ from cornice.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session("cornice-tests", cores=4, shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cornice-test-ckpt-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cornice-test-ckpt-"))
     yield s
 
 

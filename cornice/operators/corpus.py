@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_line, csv_fields, header_units, standardize, unquote
+from ..session import uncoalesced_shuffles
 from ..sources.tables import Tables
 from .sizing import broadcast_if_small
 
@@ -385,7 +386,10 @@ class StagedCorpus(Corpus):
 def stage_corpus(tables: Tables, stage_dir: str) -> StagedCorpus:
     """Label the corpus and write its silver tables under ``stage_dir``."""
     base = Corpus(tables)
-    base.labelled.write.mode("overwrite").parquet(f"{stage_dir}/labelled")
+    # The labelled lines feed the CPU-heavy cell parsing of every loader, so
+    # they keep one file per shuffle partition instead of a few merged ones.
+    with uncoalesced_shuffles(base.spark):
+        base.labelled.write.mode("overwrite").parquet(f"{stage_dir}/labelled")
     staged = StagedCorpus(tables, stage_dir)
     # Columns and headers are computed from the written lines, not from a second labelling.
     Corpus.columns.func(staged).write.mode("overwrite").parquet(f"{stage_dir}/columns")

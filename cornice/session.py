@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +67,21 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's tables."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def uncoalesced_shuffles(spark: SparkSession):
+    """Keep every shuffle partition of the writes inside the block as its own task.
+
+    Adaptive execution merges small shuffle partitions by bytes.  Tables whose
+    rows are cheap to store but expensive to parse later (raw text lines)
+    would then land in a few files and their readers in a few tasks; keeping
+    ``spark.sql.shuffle.partitions`` outputs keeps that parallelism.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cornice.session import new_output_dir
 
+SIEVE_WORDS = 1 << 17
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -35,6 +37,25 @@ def row_key() -> list[Column]:
     ]
 
 
+def sieve(keys: DataFrame, column: str) -> DataFrame:
+    """A bitmap of at most ``SIEVE_WORDS`` rows that marks a hash of every key: one megabyte for any table."""
+    place = F.pmod(F.xxhash64(column), F.lit(64 * SIEVE_WORDS))
+    marked = keys.select(F.floor(place / 64).alias("sieve_word"), F.pmod(place, F.lit(64)).cast("int").alias("bit"))
+    return marked.groupBy("sieve_word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("sieve_bits"))
+
+
+def sifted(df: DataFrame, column: str, marks: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows whose key may be in the sieve, or those whose key surely isn't.
+
+    Sifting before a join spares most rows the shuffle.  It never drops a
+    match; with very many keys it lets more rows pass and only saves less.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(64 * SIEVE_WORDS))
+    joined = df.withColumn("sieve_word", F.floor(place / 64)).join(F.broadcast(marks), "sieve_word", "left")
+    marked = F.getbit(F.coalesce("sieve_bits", F.lit(0).cast("long")), F.pmod(place, F.lit(64)).cast("int")) == 1
+    return joined.where(marked if keep else ~marked).select(df.columns)
+
+
 def numbered(df: DataFrame, key: str, order: list[str], out: str, blocks: int) -> DataFrame:
     """Number the rows of each key from 0 without gaps, in ``blocks`` tasks per key.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cornice.llm.common import columns_of, complete_runs, read_table, row_key, staged
+from cornice.llm.common import columns_of, complete_runs, read_table, row_key, sieve, sifted, staged
 from cornice.llm.rolling import RangeHashes, merged, mixed
 
 MATCH_BYTES = 400
@@ -85,11 +85,11 @@ class SuffixArrayFamily:
             (size, new), (_, old) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, self._sorted(old.unionByName(new))))
         batch = self._sorted(suffixes)
-        repeated = batch.groupBy("prefix").count().where("count > 1").select("prefix")
-        prefixes = batch.select("prefix").distinct()
-        known = [prefixes.join(level.select("prefix"), "prefix", "left_semi") for _, level in self.levels]
-        for found in [repeated, *known]:
-            self.shared.append(found)
+        scanned = batch.select("prefix", F.lit(True).alias("new"))
+        for _, level in self.levels:
+            scanned = scanned.unionByName(level.select("prefix", F.lit(False).alias("new")))
+        met = scanned.groupBy("prefix").agg(F.count("*").alias("n"), F.max("new").alias("new")).where("n > 1 and new")
+        self.shared.append(staged(met.select("prefix"), "suffix-matches"))
         self.levels.append((1, batch))
 
     @staticmethod
@@ -103,7 +103,7 @@ class SuffixArrayFamily:
             shared = shared.union(more)
         for _, level in self.levels[1:]:
             everything = everything.unionByName(level)
-        return everything.join(shared.distinct(), "prefix", "left_semi")
+        return sifted(everything, "prefix", sieve(shared, "prefix")).join(shared.distinct(), "prefix", "left_semi")
 
 
 def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, prefix: int = PREFIX_BYTES, batches: int = BATCHES) -> DataFrame:
@@ -129,7 +129,9 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, prefix: int = PREF
         .select("at.row_id", "at.row_hash", F.struct("prefix", "n", "at.first", "at.last", "strings").alias("one"))
         .groupBy("row_id", "row_hash").agg(F.collect_list("one").alias("open"))
     )
-    compared = compare_strings(keyed.join(open_spans, ["row_id", "row_hash"]), match)
+    open_spans = staged(open_spans, "open-spans")
+    texts = sifted(keyed, "row_hash", sieve(open_spans, "row_hash")).join(open_spans, ["row_id", "row_hash"])
+    compared = compare_strings(texts, match)
     spans = settled.select("row_id", "row_hash", "first", "last").unionByName(compared)
     return spans.groupBy("row_id", "row_hash").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
@@ -186,7 +188,7 @@ def drop_repeated_strings(docs: DataFrame, match: int = MATCH_BYTES, prefix: int
     not; strings are judged on the input.  Null texts count as empty, and a row
     repeated whole is an occurrence of its own.
     """
-    spans = repeated_spans(docs, match, prefix, batches)
+    spans = staged(repeated_spans(docs, match, prefix, batches), "repeated-spans")
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +206,10 @@ def drop_repeated_strings(docs: DataFrame, match: int = MATCH_BYTES, prefix: int
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *row_key())
-    joined = texts.join(spans, ["row_id", "row_hash"], "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(cut, schema)
+    marks = sieve(spans, "row_hash")
+    whole = sifted(texts, "row_hash", marks, keep=False).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    touched = sifted(texts, "row_hash", marks).join(spans, ["row_id", "row_hash"], "left")
+    return whole.unionByName(touched).select("doc_id", "text", "spans").mapInArrow(cut, schema)
 
 
 def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:

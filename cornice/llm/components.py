@@ -9,8 +9,8 @@ from cornice.llm.common import staged
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour, itself included."""
-    return links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    """Each node's smallest neighbour, itself included; written, so that the join with a hub's links can be split."""
+    return staged(links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ class SuffixArrayFamily:
             shared = shared.union(more)
         for _, level in self.levels[1:]:
             everything = everything.unionByName(level)
-        return sifted(everything, "prefix", sieve(shared, "prefix")).join(shared.distinct(), "prefix", "left_semi")
+        shared = staged(shared.distinct(), "shared-prefixes")
+        return sifted(everything, "prefix", sieve(shared, "prefix")).join(shared, "prefix", "left_semi")
 
 
 def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, prefix: int = PREFIX_BYTES, batches: int = BATCHES) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -44,20 +45,23 @@ def line_templates(line: bytes, leading: int = LEADING_TOKENS) -> list[int]:
 def template_table(docs: DataFrame) -> DataFrame:
     """One row per line and template of it.
 
-    ``family`` is the smallest template hash of the document: copies and most
-    near copies of a document share it, so that they count as one.
+    ``family`` is a hash of the longest other line of the document: copies and
+    most near copies of a document share it, so that they count as one.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for row_id, row_hash, text in zip(*(batch.column(c).to_pylist() for c in ("row_id", "row_hash", "text"))):
-                found = [(n, t) for n, line in enumerate((text or b"").split(b"\n")) for t in line_templates(line)]
+                lines = (text or b"").split(b"\n")
+                first, second = (sorted(range(len(lines)), key=lambda n: len(lines[n]), reverse=True) + [-1])[:2]
+                family = [np.int64(row_hash if n < 0 else crc32(lines[n])) for n in (first, second)]
+                found = [(n, t) for n, line in enumerate(lines) for t in line_templates(line)]
                 if found:
-                    lines, hashes = np.array(found, dtype=np.uint64).T
+                    number, hashes = np.array(found, dtype=np.uint64).T
                     same = np.ones(len(found), dtype=np.int64)
-                    hashes = np.ascontiguousarray(hashes).view(np.int64)
-                    parts.append((same * row_id, same * row_hash, lines, hashes, same * hashes.min()))
+                    others = np.where(number == first, family[1], family[0])
+                    parts.append((same * row_id, same * row_hash, number, np.ascontiguousarray(hashes).view(np.int64), others))
             yield columns_of(parts, LINE)
 
     return docs.select(*row_key(), F.col("text").cast("binary").alias("text")).mapInArrow(scan, LINE)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # A CSV field after a separator: a double-quoted field (with "" escapes) or
 # anything up to the next comma.  Matching is done on "," + line so every
 # field, including empty ones, is preceded by exactly one separator.
-_CSV_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the match flat, however long a quoted field is.
+_CSV_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # Spellings that mean "no value" in the raw files, compared in lower case.
 MISSING_SPELLINGS = ["", "nan", "none", "-9999", "-9999.0"]

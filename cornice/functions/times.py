@@ -85,11 +85,11 @@ def at_time(date: Column, micros: Column) -> Column:
 def add_day_of_year_instant(df: DataFrame, year: str, doy: str, tod: str, out: str) -> DataFrame:
     """Add the UTC instant of year, day-of-year and 'HHmmss.fff' time-of-day text columns."""
     y, d, c = (_tmp(n) for n in ("y", "d", "c"))
-    df = df.withColumn(y, missing_to_null(F.col(year)).try_cast("double").cast("int")) \
-        .withColumn(d, missing_to_null(F.col(doy)).try_cast("double").cast("int"))
+    df = df.withColumn(y, missing_to_null(F.col(year)).try_cast("double").try_cast("int")) \
+        .withColumn(d, missing_to_null(F.col(doy)).try_cast("double").try_cast("int"))
     df = add_clock_micros(df, tod, c)
     yc = F.col(y)
-    day = F.when((yc >= 1) & (yc <= 9999), F.date_add(F.make_date(yc, F.lit(1), F.lit(1)), F.col(d) - 1))
+    day = F.when(yc.between(1, 9999) & F.col(d).between(1, 366), F.date_add(F.make_date(yc, F.lit(1), F.lit(1)), F.col(d) - 1))
     df = df.withColumn(out, F.when(F.col(c).isNotNull(), at_time(day, F.col(c))))
     return df.drop(y, d, c)
 

@@ -9,6 +9,7 @@ line order is done with a blocked prefix scan (per file and block of
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -151,6 +152,10 @@ class Corpus:
         self.t = tables
         self.spark = tables.spark
 
+    def per_file(self, name: str, table: DataFrame) -> DataFrame:
+        """A per-file table that several jobs join; a staged corpus writes it once."""
+        return table
+
     # ----------------------------------------------------------------- files
     @cached_property
     def csv_files(self) -> DataFrame:
@@ -244,7 +249,7 @@ class Corpus:
         kind = (
             F.when(ln == F.col("header_line"), "header")
             .when(F.col("is_hash"), "meta")
-            .when((F.col("dataset") == "pit_bulk") & (ln == BULK_UNITS_LINE), "meta")
+            .when((F.col("dataset") == "pit_bulk") & (ln <= BULK_UNITS_LINE), "meta")
             .when(F.col("first_plain").isNull() | (ln < F.col("first_plain")), "meta")
             .otherwise("data")
         )
@@ -366,6 +371,15 @@ class StagedCorpus(Corpus):
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.stage_dir}/{name}")
 
+    def per_file(self, name: str, table: DataFrame) -> DataFrame:
+        path = f"{self.stage_dir}/{name}-{uuid.uuid4().hex[:8]}"
+        table.write.parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+    @cached_property
+    def layout(self) -> DataFrame:
+        return self._read("layout")
+
     @cached_property
     def labelled(self) -> DataFrame:
         return self._read("labelled")
@@ -386,6 +400,12 @@ class StagedCorpus(Corpus):
 def stage_corpus(tables: Tables, stage_dir: str) -> StagedCorpus:
     """Label the corpus and write its silver tables under ``stage_dir``."""
     base = Corpus(tables)
+    # Cleaned lines first, then the layout found in them: labelling joins the two as plain scans.
+    with uncoalesced_shuffles(base.spark):
+        base._lines.write.mode("overwrite").parquet(f"{stage_dir}/lines")
+    base._lines = base.spark.read.parquet(f"{stage_dir}/lines")
+    base.layout.write.mode("overwrite").parquet(f"{stage_dir}/layout")
+    base.layout = base.spark.read.parquet(f"{stage_dir}/layout")
     # The labelled lines feed the CPU-heavy cell parsing of every loader, so
     # they keep one file per shuffle partition instead of a few merged ones.
     with uncoalesced_shuffles(base.spark):

@@ -61,6 +61,11 @@ def add_map_position(df: DataFrame, map_col: str, prefix: str) -> DataFrame:
     return df.drop(*[n for n, _ in raw])
 
 
+def clock_or_midnight(text: str, clock: str) -> Column:
+    """The time of day; midnight where none is given, null where the given text is no time."""
+    return F.when(F.col(text).isNull(), F.lit(0)).otherwise(F.col(clock))
+
+
 def add_map_time(df: DataFrame, map_col: str, out_ts: str, out_has: str) -> DataFrame:
     """Add a naive local timestamp (and whether it has a time) from a map's date-time, or date plus time."""
     for k in ("datetime", "date", "time"):
@@ -68,7 +73,7 @@ def add_map_time(df: DataFrame, map_col: str, out_ts: str, out_has: str) -> Data
     df = add_clock_micros(df, "_m_time", "_m_clock")
     df = df.withColumn("_m_dt", parse_datetime(F.col("_m_datetime")))
     df = df.withColumn(out_ts, F.coalesce(F.col("_m_dt"), at_time(parse_date(F.col("_m_date")),
-                                                                 F.coalesce(F.col("_m_clock"), F.lit(0)))))
+                                                                 clock_or_midnight("_m_time", "_m_clock"))))
     df = df.withColumn(out_has, F.col("_m_dt").isNotNull() | F.col("_m_clock").isNotNull())
     return df.drop("_m_datetime", "_m_date", "_m_time", "_m_clock", "_m_dt")
 
@@ -122,19 +127,19 @@ class Points:
                 "dataset", "input_zone", "single_date", F.col("instrument").alias("o_instrument"),
                 F.col("doi").alias("o_doi"), F.col("observer").alias("o_observer"),
                 F.col("campaign").alias("o_campaign"))), "dataset", "left")
-        return (
+        return self.c.per_file("point_files", (
             per_file.join(faults, "file_id", "left").join(hdr, "file_id", "left").join(files, "file_id", "left")
             .withColumn("has_unknown", F.coalesce(F.col("unknown_names") != "", F.lit(False)))
             .withColumn("has_unit_conflict", F.coalesce(F.col("unit_conflict") == 1, F.lit(False)))
             .drop("unit_conflict")
-        )
+        ))
 
     # ----------------------------------------------------------------- rows
     @cached_property
     def rows(self) -> DataFrame:
         """Every point data row with its values map, position and instant (one pass)."""
         data = self.c.data_lines.filter((F.col("sink") == "points") & (F.col("dataset") != BULK_DATASET))
-        rows = data.drop("dataset", "sink").join(broadcast_if_small(self.file_info), "file_id")
+        rows = data.drop("dataset", "sink").join(self.file_info, "file_id")
 
         def cell(s):
             v = F.try_element_at(F.col("cells"), s["pos"] + 1)
@@ -167,7 +172,7 @@ class Points:
         rows = add_clock_micros(rows, "_s_time", "_clock")
         rows = add_day_of_year_instant(rows, "_s_utcyear", "_s_utcdoy", "_s_utctod", "_utc")
         rows = rows.withColumn("_dt", parse_datetime(F.col("_s_datetime"))) \
-            .withColumn("_dd", at_time(parse_date(F.col("_s_date")), F.coalesce(F.col("_clock"), F.lit(0)))) \
+            .withColumn("_dd", at_time(parse_date(F.col("_s_date")), clock_or_midnight("_s_time", "_clock"))) \
             .withColumn("_dd_time", F.col("_clock").isNotNull()).withColumn("_zone", zone)
         rows = rows.withColumn("_zone", F.when(F.upper("_zone") == "MST", F.lit("-07:00")).otherwise(F.col("_zone")))
         local = F.coalesce(F.col("_dt"), F.col("_dd"))
@@ -234,7 +239,7 @@ class Points:
         instr = F.coalesce(F.try_element_at(lit_map(TOOL_CODES), F.lower(raw_instr)), raw_instr)
         instr = F.when(instr.isNull() & F.col("dataset").isin(SUMMARY_DATASETS),
                        F.try_element_at(lit_map(SUMMARY_TYPE_INSTRUMENT), F.col("type"))).otherwise(instr)
-        freq = get("values", "frequency").try_cast("double").cast("int")
+        freq = get("values", "frequency").try_cast("double").try_cast("int")
         is_freq = F.col("dataset") == FREQ_DATASET
         model = F.when(is_freq, F.format_string(FREQ_MODEL, freq)).otherwise(
             field("instrument_model", F.lit(None).cast("string")))

@@ -84,19 +84,20 @@ class Profiles:
                 F.struct(F.col("key"), F.col("code").alias("type"), "sample", "units")))).alias("types"),
             F.collect_set(F.when(F.col("sample").isNotNull(), F.col("code"))).alias("replicated"),
         )
-        return self.c.layout.filter(F.col("sink") == "layers").select(
+        return self.c.per_file("profile_files", self.c.layout.filter(F.col("sink") == "layers").select(
             "file_id", "path", "name", "dataset", F.col("header_line").isNotNull().alias("has_columns")
-        ).join(per_file, "file_id", "left").join(self.headers, "file_id", "left")
+        ).join(per_file, "file_id", "left").join(self.headers, "file_id", "left"))
 
     @cached_property
     def headers(self) -> DataFrame:
         """Per layers file: site name, local time, place, flags and the site fields of its header."""
         hw = self.c.header_wide
-        fa = filename_attributes(self.t).select("file_id", "smp_id")
+        fa = filename_attributes(self.t).select("file_id", "smp_id", F.col("instrument").alias("f_instrument"))
         files = self.c.csv_files.filter(F.col("sink") == "layers").select("file_id", "dataset")
         h = files.join(hw, "file_id", "left").join(fa, "file_id", "left")
         h = h.join(broadcast_if_small(self.t.options.select(
-            "dataset", "input_zone", F.col("doi").alias("o_doi"), F.col("campaign").alias("o_campaign"))),
+            "dataset", "input_zone", F.col("doi").alias("o_doi"), F.col("campaign").alias("o_campaign"),
+            F.col("instrument").alias("o_instrument"))),
             "dataset", "left")
         h = add_map_position(h, "header", "p_")
         h = add_map_time(h, "header", "local_ts", "has_time")
@@ -125,9 +126,11 @@ class Profiles:
             to_number(get(hdr, "total_depth")).alias("total_depth"),
             F.when(get(hdr, "observers").isNotNull(), observers).alias("observers"),
             compose_comment(get(hdr, "comments"), missing_to_null(get(hdr, "flags"))).alias("comments"),
+            F.nullif(F.coalesce("o_instrument", "f_instrument"), F.lit("")).alias("instrument"),
+            missing_to_null(get(hdr, "instrument_model")).alias("instrument_model"),
             *[get(hdr, f).alias(f) for f in SITE_TEXT_FIELDS],
         )
-        return out
+        return self.c.per_file("profile_headers", out)
 
     # ----------------------------------------------------------------- rows
     @cached_property
@@ -135,8 +138,9 @@ class Profiles:
         """Data rows of profile files as text maps (read_profiles), one pass."""
         data = self.c.data_lines.filter(F.col("sink") == "layers").drop("dataset", "sink")
         info = self.file_info.filter(F.col("has_columns")).select(
-            "file_id", "path", "dataset", "spec", "keys", "types", "replicated", "site_name", "flags")
-        rows = data.join(broadcast_if_small(info), "file_id")
+            "file_id", "path", "dataset", "spec", "keys", "types", "replicated", "site_name", "flags",
+            "instrument", "instrument_model")
+        rows = data.join(info, "file_id")
 
         def cell(s):
             v = F.try_element_at(F.col("cells"), s["pos"] + 1)
@@ -168,6 +172,7 @@ class Profiles:
             F.col("ty.type").alias("type"), F.col("ty.sample").alias("sample"), F.col("ty.units").alias("units"),
             depth.alias("depth"), bottom.alias("bottom_depth"), value.alias("value"),
             compose_comment(get("values", "comments"), F.col("flags")).alias("comments"),
+            "instrument", "instrument_model",
         )
         return out.filter(F.col("value").isNotNull())
 
@@ -226,7 +231,7 @@ class Profiles:
             F.when(smp, -F.col("bottom_depth") / 10).otherwise(F.col("bottom_depth")).alias("bottom_depth"),
             "value",
             F.when(~F.isnan(F.col("value").try_cast("double")), F.col("value").try_cast("double")).alias("value_num"),
-            F.lower("units").alias("units"), "site_name", "comments",
+            F.lower("units").alias("units"), "site_name", "comments", "instrument", "instrument_model",
         )
 
     @cached_property
@@ -321,7 +326,7 @@ def pit_bulk_properties(layers: DataFrame) -> DataFrame:
     return d.groupBy("site_name").agg(
         F.count(F.lit(1)).alias("n_layers"),
         F.sum("h").alias("thickness"),
-        (F.sum(F.col("rho") * F.col("h")) / F.sum("h")).alias("bulk_density"),
+        F.try_divide(F.sum(F.col("rho") * F.col("h")), F.sum("h")).alias("bulk_density"),
         (F.sum(F.col("rho") * F.col("h")) / 100).alias("swe_mm"),
     )
 

@@ -244,6 +244,13 @@ def load_profile_files(spark, source_dir):
     return warehouse(context(spark, source_dir)).layer_facts()
 
 
+def profile_instruments(spark, source_dir):
+    """What each instrument measured in the pits: layers and sites per instrument, model and type."""
+    layers = warehouse(context(spark, source_dir)).load_profiles()
+    return layers.groupBy("instrument", "instrument_model", "type").agg(
+        F.count(F.lit(1)).alias("n_layers"), F.countDistinct("site_name").alias("n_sites"))
+
+
 def merge_site_details(spark, source_dir):
     from ..operators.profiles import SITE_COLUMNS
 

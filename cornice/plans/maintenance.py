@@ -45,13 +45,14 @@ def delete_predicate(types=None, observer=None, date=None, doi=None, utm_zone=No
     """Conjunction of the given filters; a null field never matches a non-null parameter.
 
     ``instrument=None`` given explicitly matches facts without an instrument;
-    leaving it out applies no instrument filter.
+    leaving it out applies no instrument filter.  A layer matches each observer of its site.
     """
     conds = []
     if types is not None:
         conds.append(F.col("type").isin(list(types)))
     if observer is not None:
-        conds.append(F.col(observer_col) == observer)
+        named = F.col(observer_col)
+        conds.append(F.array_contains(named, observer) if observer_col == "observers" else named == observer)
     if date is not None:
         conds.append(F.to_date("datetime") == F.lit(date).cast("date"))
     if doi is not None:
@@ -81,10 +82,8 @@ def delete_where(wh: Warehouse, dry_run: bool = False, **params) -> DataFrame:
         "points": (wh.load_points(), delete_predicate(observer_col="observer", **params)),
         "layers": (
             wh.load_profiles().join(sites, "site_name", "left")
-            .withColumn("observer", F.try_element_at("observers", F.lit(1)))
-            .withColumn("doi", F.col("site_doi")).withColumn("datetime", F.col("site_datetime"))
-            .withColumn("instrument", F.lit(None).cast("string")),
-            delete_predicate(zone_col="site_zone", **params),
+            .withColumn("doi", F.col("site_doi")).withColumn("datetime", F.col("site_datetime")),
+            delete_predicate(observer_col="observers", zone_col="site_zone", **params),
         ),
     }
     rows = []
@@ -99,8 +98,9 @@ def delete_where(wh: Warehouse, dry_run: bool = False, **params) -> DataFrame:
         kept = flagged.join(affected, ["dataset", "type"], "left_semi").filter(~F.col("_match")).drop("_match")
         base = [c for c in wh.spark.read.parquet(wh.path(name)).columns]
         stage = wh.path(f"_stage/delete-{name}-{uuid.uuid4().hex[:8]}")
-        kept.select(*base).write.partitionBy("dataset", "type").parquet(stage)
-        staged = spark.read.parquet(stage)
+        kept = kept.select(*base)
+        kept.write.partitionBy("dataset", "type").parquet(stage)
+        staged = spark.read.schema(kept.schema).parquet(stage)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("dataset", "type").parquet(wh.path(name))
         left = {(r["dataset"], r["type"]) for r in staged.select("dataset", "type").distinct().collect()}
@@ -145,7 +145,9 @@ def _replace_facts(wh: Warehouse, name: str, new_facts: DataFrame, files: DataFr
     path = wh.path(f"resume/{name}")
     if _exists(spark, path):
         old = spark.read.parquet(path)
-        touched = old.join(files.select("file_id"), "file_id", "left_semi").select("dataset", "type").distinct()
+        # Partitions that lose old facts, and those that gain new ones, are written over whole.
+        touched = old.join(files.select("file_id"), "file_id", "left_semi").select("dataset", "type").union(
+            new_facts.select("dataset", "type")).distinct()
         keep = old.join(touched, ["dataset", "type"], "left_semi").join(files.select("file_id"), "file_id",
                                                                          "left_anti")
         stage = wh.path(f"_stage/resume-{name}-{uuid.uuid4().hex[:8]}")

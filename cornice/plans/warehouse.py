@@ -37,8 +37,12 @@ LAYER_FACT_COLUMNS = ["file_id", "line_no", "type", "sample", "depth", "bottom_d
 
 
 def hashed_id(*cols) -> F.Column:
-    """64-bit id of a natural key; nulls are distinct from every text (keys hashed as JSON)."""
-    return F.xxhash64(F.to_json(F.struct(*cols)))
+    """64-bit id of a natural key; nulls are distinct from every text (keys hashed as JSON).
+
+    Parts are named by place, so that a fact's columns and a dimension's give the same id.
+    """
+    parts = [(F.col(c) if isinstance(c, str) else c).alias(f"part{i}") for i, c in enumerate(cols)]
+    return F.xxhash64(F.to_json(F.struct(*parts)))
 
 
 class Warehouse:
@@ -138,6 +142,10 @@ class Warehouse:
         self._write(status.filter(F.col("status") == "failed"), "quarantine/layers")
         types = facts.select(F.col("type").alias("name"), "units", F.lit(False).alias("derived")).distinct()
         self._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/layers")
+        instruments = facts.filter(F.col("instrument").isNotNull()).groupBy(
+            F.col("instrument").alias("name"), F.col("instrument_model").alias("model")).agg(
+            F.min("path").alias("first_file"))
+        self._write(instruments.withColumn("id", hashed_id("name", "model")), "instruments/layers")
         self._loaded["layers"] = facts
         return facts
 

@@ -50,12 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     On a cluster this is set by the operator and must be a shared file
-    system.  Only when it is unset (local tests) a private folder is made.
+    system.  When it is unset, a local session gets a private folder, and any
+    other session an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="cornice-ckpt-")

@@ -5,7 +5,7 @@ write each micro-batch with ``foreachBatch``:
 
 1. the batch's raw rows are written to a bronze folder named by batch id
    (a replayed batch overwrites its own folder, so replays never duplicate);
-2. the keys the batch touches (files, or station days) are recomputed from
+2. the keys the batch touches (files, or days) are recomputed from
    all bronze rows so far and written over their partitions of the result.
 
 Late rows, repeated rows and restarts therefore all converge on the result
@@ -47,15 +47,19 @@ def station_hourly_stream(spark: SparkSession, source_dir: str, root: str, sourc
     stations, aliases = tables.stations, tables.aliases
     bronze, result = f"{root}/bronze", f"{root}/hourly"
     stream = source if source is not None else _stream(spark, source_dir, "station_log")
+    stored = f"{SCHEMAS['station_log']}, batch long, logged_day date"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{bronze}/batch={batch_id}")
-        day = F.to_date(F.to_utc_timestamp(F.try_to_timestamp("logged_at", F.lit("yyyy-MM-dd HH:mm:ss")),
-                                           LOGGER_OFFSET))
-        key = F.concat_ws("|", F.upper(F.trim("station")), day.cast("string"))
-        keys = batch.select(key.alias("_key")).distinct()
-        every = spark.read.parquet(bronze).drop("batch").withColumn("_key", key)
-        rows = every.join(keys, "_key", "left_semi").drop("_key")
+        logged = F.to_utc_timestamp(F.try_to_timestamp("logged_at", F.lit("yyyy-MM-dd HH:mm:ss")), LOGGER_OFFSET)
+        dated = batch.withColumn("logged_day", F.to_date(logged)).filter("logged_day is not null")
+        dated.write.mode("overwrite").partitionBy("logged_day").parquet(f"{bronze}/batch={batch_id}")
+        # Whole days are written over below, so all stations of a touched day are recomputed;
+        # stored rows of other days are pruned by their folder.
+        days = dated.select("logged_day").distinct()
+        if days.isEmpty():
+            return
+        every = spark.read.schema(stored).parquet(bronze)
+        rows = every.join(days, "logged_day", "left_semi").drop("logged_day", "batch")
         series = melt_station_rows(normalize_station_rows(rows, stations), aliases, stations)
         hourly = series.groupBy("station", F.date_trunc("hour", "datetime").alias("hour"), "type").agg(
             F.count("value").alias("n"), F.avg("value").alias("mean"))

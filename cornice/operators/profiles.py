@@ -331,6 +331,15 @@ def pit_bulk_properties(layers: DataFrame) -> DataFrame:
     )
 
 
+def header_angles(corpus: Corpus) -> DataFrame:
+    """Slope, aspect and air temperature of each file whose header gives one of them, as numbers."""
+    given = F.map_filter("header", lambda k, v: k.isin("slope_angle", "aspect", "air_temp"))
+    aspect, unreadable = aspect_value(get("header", "aspect"))
+    return corpus.header_wide.filter(F.size(given) > 0).select(
+        "file_id", angle_value(get("header", "slope_angle")).alias("slope_angle"), aspect.alias("aspect"),
+        angle_value(get("header", "air_temp")).alias("air_temp"), unreadable.alias("aspect_error"))
+
+
 def reproject_points(corpus: Corpus) -> DataFrame:
     """Header positions of every file in both lat/lon and UTM."""
     out = add_map_position(corpus.header_wide, "header", "").select("file_id", *geo.POSITION_FIELDS)

@@ -16,10 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, FloatType
 
 from ..functions import geo
 from ..sources.tables import Tables
-from .corpus import RADAR_PREFIXES, pair_rasters
+from .corpus import RADAR_PREFIXES, filename_attributes, pair_rasters
 
 TILE = 256
 # Annotation keys (lower case, before the units) that describe a grid.
@@ -37,9 +38,10 @@ TIME_KEYS = [
 PRODUCT_UNITS_KEY = {"amp1": "amplitude units", "amp2": "amplitude units", "cor": "correlation units",
                      "int": "interferogram units"}
 COMPLEX_PRODUCT = "int"
+IMAGE_NAME = "UAVSAR Data"
 
 
-@pandas_udf("array<float>")
+@pandas_udf(ArrayType(FloatType()))
 def decode_float32(data: pd.Series) -> pd.Series:
     """Little-endian 32-bit floats of each byte string (a trailing partial value is dropped)."""
     return data.map(lambda b: np.frombuffer(bytes(b)[: len(b) - len(b) % 4], dtype="<f4").astype(np.float32))
@@ -109,11 +111,12 @@ class Radar:
         pairs = pair_rasters(self.t)
         g = pairs.join(self.scene, "annotation_id", "left")
         bpp = F.when(F.col("product") == COMPLEX_PRODUCT, 8).otherwise(4)
-        strips = self.t.strips().groupBy("file_id", "row_no").agg(F.first("data").alias("data"))
+        # Only the lengths of the lines are needed here, so no pixel is shuffled.
+        strips = self.t.strips().select("file_id", "row_no", F.length("data").alias("n_bytes"))
         ok = strips.join(g.select("file_id", "lines", "samples", bpp.alias("bpp")), "file_id").filter(
             (F.col("row_no") >= 0) & (F.col("row_no") < F.col("lines"))
-            & (F.length("data") == F.col("samples") * F.col("bpp")))
-        counts = ok.groupBy("file_id").agg(F.count(F.lit(1)).alias("good_rows"))
+            & (F.col("n_bytes") == F.col("samples") * F.col("bpp")))
+        counts = ok.groupBy("file_id").agg(F.countDistinct("row_no").alias("good_rows"))
         g = g.join(counts, "file_id", "left").withColumn("bpp", bpp)
         reason = (
             F.when(F.col("annotation_id").isNull(), "no annotation")
@@ -376,6 +379,25 @@ def values_at_sites(radar: Radar, sites: DataFrame) -> DataFrame:
                       F.try_element_at("pixels", F.col("col_no") + 1).alias("value"))
 
 
+def image_bands(radar: Radar, t: Tables) -> DataFrame:
+    """The bands that are loaded as images, each with its observation name and attributes."""
+    options = t.options.select("dataset", "instrument", "doi", "observer")
+    places = filename_attributes(t).select("file_id", "epsg", F.col("radar_campaign").alias("campaign"))
+    bands = radar.radar_catalog().join(t.files.select("file_id", "path", "dataset"), "file_id").join(
+        options, "dataset", "left").join(places.filter("epsg is not null"), "file_id")
+    return bands.withColumn("name", F.concat_ws("_", F.lit(IMAGE_NAME), "instrument", "type")).select(
+        "file_id", "band", "path", "name", "date", "instrument", "doi", "type", "units", "campaign", "observer",
+        "description")
+
+
+def image_observations(bands: DataFrame) -> DataFrame:
+    """Observations of loaded bands; where bands of one differ, the first file in path order counts."""
+    first = F.min_by(F.struct("type", "units", "campaign", "observer", "description"), F.struct("path", "band"))
+    return bands.groupBy("name", "date", "instrument", "doi").agg(
+        first.alias("first"), F.count(F.lit(1)).alias("n_bands")).select(
+        "name", "date", "instrument", "doi", "first.*", "n_bands")
+
+
 def tile_grid(pixels: DataFrame, srid_col: str = "epsg") -> DataFrame:
     """Cut warped pixels (file, band, row_no, col_no, x, y, value) into 256 x 256 tiles, row-major."""
     p = pixels.withColumn("tile_row", (F.col("row_no") / TILE).cast("int")) \

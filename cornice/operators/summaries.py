@@ -19,6 +19,8 @@ BULK_COLUMNS = [
     "Latitude (deg)", "Longitude (deg)", "Density Mean (kg/m^3)", "SWE (mm)", "HS (cm)", "Snow Void (cm)",
     "Flag",
 ]
+# Bulk files carry column names and units in the two lines that end here.
+BULK_HEAD_LINES = 34
 
 
 class Summaries:
@@ -43,7 +45,7 @@ class Summaries:
 
     @cached_property
     def bulk_rows(self) -> DataFrame:
-        data = self.c.data_lines.filter(F.col("dataset") == BULK_DATASET).drop("dataset", "sink")
+        data = self.c.data_lines.filter((F.col("dataset") == BULK_DATASET) & (F.col("line_no") > BULK_HEAD_LINES)).drop("dataset", "sink")
         rows = data.join(self.bulk_spec, "file_id")
 
         def entry(key):
@@ -73,14 +75,26 @@ class Summaries:
         r = zone_column(r, "latitude", "longitude", zone_cells(self.t.zones), "zone")
         r = r.withColumn("_dts", missing_to_null(get("values", "datetime")))
         ts = F.to_utc_timestamp(parse_datetime(F.col("_dts")), F.col("zone"))
+        r = r.join(self.t.options.select("dataset", "doi", "observer"), "dataset", "left")
         r = r.select("*", F.explode("measures").alias("m"))
+
+        def own_or(code, default):
+            """The row's cell where its file has the column, else the dataset's value."""
+            return F.when(F.map_contains_key("values", F.lit(code)), missing_to_null(get("values", code))).otherwise(
+                F.col(default))
+
+        instrument = F.try_element_at(lit_map(SUMMARY_TYPE_INSTRUMENT), F.col("m.type"))
         return r.select(
             "file_id", "line_no", "dataset", F.col("m.type").alias("type"),
             to_number(F.try_element_at("values", F.col("m.type"))).alias("value"),
             F.col("m.units").alias("units"),
             F.when(F.col("zone").isNotNull(), ts).alias("datetime"),
             "latitude", "longitude",
-            F.try_element_at(lit_map(SUMMARY_TYPE_INSTRUMENT), F.col("m.type")).alias("instrument"),
+            instrument.alias("instrument"),
+            own_or("doi", "doi").alias("doi"), own_or("observers", "observer").alias("observer"),
+            missing_to_null(get("values", "comments")).alias("comments"),
+            missing_to_null(get("values", "flags")).alias("flags"),
+            F.concat_ws(" ", missing_to_null(get("values", "pit_id")), instrument).alias("observation"),
             missing_to_null(get("values", "campaign")).alias("campaign"),
             missing_to_null(get("values", "pit_id")).alias("pit_id"),
             F.lit(True).alias("derived"),

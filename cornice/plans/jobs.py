@@ -14,15 +14,20 @@ from ..functions import geo
 from ..operators import corpus as corpus_ops
 from ..operators.points import Points, build_observations
 from ..operators.profiles import (
-    Profiles, link_site_observers, pit_bulk_properties as bulk_props, reproject_points as header_positions,
+    SMP_DATASET, Profiles, link_site_observers, header_angles, pit_bulk_properties as bulk_props, reproject_points as header_positions,
     site_visit_series as visits, timezone_by_site as site_zones,
 )
 from ..operators.spatial import pairs_within, zone_of
+from . import comparisons
 from .context import context
 from .warehouse import hashed_id, warehouse
 
 # Planar search radius of the site proximity jobs, in degrees.
 NEAR_DEGREES = 0.0005
+# Distinct counts are sketched in 2 to the power of this many registers (about 0.5 % of error);
+# those below the second number are counted again exactly.
+SKETCH_BITS = 15
+EXACT_BELOW = 200
 
 
 def _points(spark, source_dir) -> Points:
@@ -188,8 +193,11 @@ def points_flat_view(spark, source_dir):
 
 def check_single_valued(spark, source_dir):
     """Observation groups of one file whose DOI, campaign, observer, comments or flags vary."""
-    f = warehouse(context(spark, source_dir)).load_points().withColumn("date", F.to_date("datetime"))
     fields = ["doi", "campaign", "observer", "comments", "flags"]
+    wh = warehouse(context(spark, source_dir))
+    columns = ["file_id", "observation", "datetime", *fields]
+    f = wh.load_points().select(*columns).unionByName(wh.load_summaries().select(*columns)).withColumn(
+        "date", F.to_date("datetime"))
     g = f.groupBy("file_id", F.col("observation").alias("name"), "date").agg(
         *[F.countDistinct(F.struct(F.col(c))).alias(c) for c in fields])
     long = g.select("file_id", "name", "date", F.explode(F.array(*[
@@ -263,11 +271,7 @@ def link_site_observers_job(spark, source_dir):
 
 def clean_site_angles(spark, source_dir):
     """Slope, aspect and air temperature of every header that gives one of them."""
-    h = _profiles(spark, source_dir).headers
-    hm = context(spark, source_dir).corpus.header_metadata
-    has = hm.filter(F.col("name").isin("slope_angle", "aspect", "air_temp")).select("file_id").distinct()
-    return h.join(has, "file_id", "left_semi").select("file_id", "slope_angle", "aspect", "air_temp",
-                                                     "aspect_error")
+    return header_angles(context(spark, source_dir).corpus)
 
 
 def timezone_by_site(spark, source_dir):
@@ -394,11 +398,43 @@ def campaign_summary(spark, source_dir):
         F.to_date(F.greatest("s_last", "p_last")).alias("last_date"))
 
 
+# ------------------------------------------------------------- comparisons
+def depth_maps(spark, source_dir):
+    return comparisons.depth_maps(warehouse(context(spark, source_dir)).load_points())
+
+
+def validate_radar_depths(spark, source_dir):
+    wh = warehouse(context(spark, source_dir))
+    return comparisons.validate_radar_depths(wh.load_points(), wh._stage)
+
+
+def reconcile_pit_summaries(spark, source_dir):
+    wh = warehouse(context(spark, source_dir))
+    return comparisons.reconcile_pit_summaries(wh.load_summaries(), bulk_props(wh.load_profiles()))
+
+
+def weather_at_pits(spark, source_dir):
+    ctx = context(spark, source_dir)
+    wh = warehouse(ctx)
+    return comparisons.weather_at_pits(wh.load_sites(), ctx.tables.stations, wh.load_stations())
+
+
+def force_by_hardness(spark, source_dir):
+    """Mean penetrometer force per hand-hardness layer, with the sample depths as the files give them."""
+    ctx = context(spark, source_dir)
+    layers = warehouse(ctx).load_profiles()
+    loaded = layers.filter(F.col("dataset") == SMP_DATASET).select("file_id").distinct()
+    profiles = ctx.corpus.csv_files.join(loaded, "file_id", "left_semi")
+    samples = _profiles(spark, source_dir).melted.filter(
+        (F.col("dataset") == SMP_DATASET) & (F.col("type") == "force"))
+    return comparisons.force_by_hardness(layers, profiles, samples)
+
+
 # ---------------------------------------------------------------- stations
 def load_station_series(spark, source_dir):
-    from ..operators.stations import load_station_series as series
-
-    return series(context(spark, source_dir).tables)
+    """Station readings as points, written with their stations, types and instruments."""
+    return warehouse(context(spark, source_dir)).load_stations().select(
+        "station", "datetime", "type", "value", "units", "latitude", "longitude", "elevation", "campaign")
 
 
 def station_daily_means(spark, source_dir):
@@ -504,13 +540,27 @@ def build_measurement_types(spark, source_dir):
 
 
 def approx_distinct_audit(spark, source_dir):
-    """Approximate distinct positions and values per point type (HyperLogLog++ sketches)."""
-    pts = warehouse(context(spark, source_dir)).all_points()
+    """Distinct positions and values per point type: sketched, but exact where there are few."""
+    wh = warehouse(context(spark, source_dir))
     pos = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
                  F.struct("latitude", "longitude"))
-    return pts.groupBy("type").agg(
-        F.approx_count_distinct(pos, 0.005).alias("positions"),
-        F.approx_count_distinct("value", 0.005).alias("values"))
+    facts = wh.all_points().select("type", pos.alias("positions"), "value")
+
+    def sketch(column):
+        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)), F.lit(0)).cast("long")
+
+    sketched = wh._stage(facts.groupBy("type").agg(
+        sketch("positions").alias("positions"), sketch("value").alias("values")), "sketched-counts")
+
+    def exact(column, name):
+        few = sketched.filter(F.col(name) < EXACT_BELOW).select("type")
+        return facts.join(few, "type", "left_semi").groupBy("type").agg(F.countDistinct(column).alias("exact_" + name))
+
+    return sketched.join(exact("positions", "positions"), "type", "left").join(
+        exact("value", "values"), "type", "left").select(
+        "type", F.coalesce("exact_positions", "positions").alias("positions"),
+        F.coalesce("exact_values", "values").alias("values"))
 
 
 def audit_counts(spark, source_dir):
@@ -538,15 +588,9 @@ def audit_counts(spark, source_dir):
 
 
 def load_report(spark, source_dir):
-    """Files attempted, loaded and failed, with errors, per dataset and in total."""
-    st = warehouse(context(spark, source_dir)).status()
-    err = F.when(F.col("status") == "failed", F.concat(F.col("path"), F.lit(": "), F.col("reason")))
-    g = st.rollup("dataset").agg(
-        F.countDistinct("file_id").alias("attempted"),
-        F.countDistinct(F.when(F.col("status") == "loaded", F.col("file_id"))).alias("loaded"),
-        F.countDistinct(F.when(F.col("status") == "failed", F.col("file_id"))).alias("failed"),
-        F.array_sort(F.collect_set(err)).alias("errors"))
-    return g.select("dataset", "attempted", "loaded", "failed", "errors")
+    from . import maintenance
+
+    return maintenance.load_report(warehouse(context(spark, source_dir)).status())
 
 
 # ------------------------------------------------------------ maintenance
@@ -589,11 +633,32 @@ def decimate_profiles(spark, source_dir):
 
 
 def export_decimated_profiles(spark, source_dir):
-    from ..session import new_output_dir
     from . import maintenance
 
-    ctx = context(spark, source_dir)
-    return maintenance.export_decimated_profiles(warehouse(ctx), new_output_dir(spark, "smp-export"))
+    wh = warehouse(context(spark, source_dir))
+    return maintenance.export_decimated_profiles(wh, wh.path("exports/decimated"))
+
+
+def profile_resample_check(spark, source_dir):
+    from . import maintenance
+
+    return maintenance.profile_resample_check(warehouse(context(spark, source_dir)))
+
+
+# Standing requests for data, each a set of filters on points and layers.
+DATA_REQUESTS = {
+    "cutter_density": {"types": ["density"], "instrument": "Density Cutter"},
+    "one_day": {"date": "2021-02-10"},
+    "radar_snow": {"types": ["depth", "swe"], "observer": "D. Halvane", "doi": "10.99999/FS-GPR-01"},
+    "probes": {"types": ["depth"], "instrument": ["magnaprobe", "mesa"]},
+    "no_instrument": {"types": ["specific_surface_area"], "instrument": None},
+}
+
+
+def answer_data_requests(spark, source_dir):
+    from . import maintenance
+
+    return maintenance.answer_requests(warehouse(context(spark, source_dir)), DATA_REQUESTS)
 
 
 # -------------------------------------------------------------- streaming
@@ -610,18 +675,21 @@ def stream_point_load(spark, source_dir):
 
 
 def load_radar_scenes(spark, source_dir):
-    """Decode radar grids, warp them to the scene's UTM zone, tile at 256 x 256, and write tiles
-    with one observation per band."""
-    from ..operators.rasters import reproject_rasters as warp, tile_grid
+    from . import maintenance
 
-    ctx = context(spark, source_dir)
-    wh = warehouse(ctx)
-    radar = _radar(spark, source_dir)
-    warped = wh._write(warp(radar, ctx.tables.files), "_stage/warped")
-    tiles = wh._write(tile_grid(warped), "images", ["file_id"])
-    catalog = radar.radar_catalog().join(ctx.tables.files.select("file_id", "name"), "file_id")
-    obs = catalog.select(
-        F.concat_ws("_", F.substring_index("name", ".", 1), F.lit("UAVSAR"), F.col("type")).alias("name"),
-        "date", "file_id", "band", "type", "units", "description")
-    wh._write(obs.withColumn("id", hashed_id("name", "date")), "observations/images")
-    return tiles
+    return maintenance.load_radar_scenes(warehouse(context(spark, source_dir)))
+
+
+def image_observations(spark, source_dir):
+    """Observations of the loaded radar images, as written with their tiles."""
+    from . import maintenance
+
+    wh = warehouse(context(spark, source_dir))
+    maintenance.load_radar_scenes(wh)
+    return spark.read.parquet(wh.path("observations/images")).drop("id")
+
+
+def tile_counts(spark, source_dir):
+    from . import maintenance
+
+    return maintenance.tile_counts(warehouse(context(spark, source_dir)))

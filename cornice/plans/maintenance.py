@@ -9,13 +9,16 @@ can be run again and ends as one uninterrupted run would.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import to_number
 from ..operators.corpus import BLOCK
 from ..operators.profiles import SMP_DATASET
-from .warehouse import LAYER_FACT_COLUMNS, POINT_FACT_COLUMNS, Warehouse
+from ..operators.rasters import Radar, image_bands, image_observations, reproject_rasters, tile_grid
+from .warehouse import LAYER_FACT_COLUMNS, POINT_FACT_COLUMNS, Warehouse, hashed_id
 
 # Penetrometer decimation: one sample kept per block of this many rows.
 DECIMATE_EVERY = 100
@@ -39,13 +42,14 @@ def _child_names(spark, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-# ------------------------------------------------------------------ deletes
-def delete_predicate(types=None, observer=None, date=None, doi=None, utm_zone=None,
+# ------------------------------------------------------ selections, deletes
+def fact_filter(types=None, observer=None, date=None, doi=None, utm_zone=None,
                      instrument=..., observer_col="observer", zone_col="utm_zone"):
     """Conjunction of the given filters; a null field never matches a non-null parameter.
 
-    ``instrument=None`` given explicitly matches facts without an instrument;
-    leaving it out applies no instrument filter.  A layer matches each observer of its site.
+    ``instrument`` is one name or a list of them.  ``None`` given explicitly matches facts
+    without an instrument; leaving it out applies no instrument filter.  A layer matches
+    each observer of its site.
     """
     conds = []
     if types is not None:
@@ -60,13 +64,38 @@ def delete_predicate(types=None, observer=None, date=None, doi=None, utm_zone=No
     if utm_zone is not None:
         conds.append(F.col(zone_col) == F.lit(utm_zone))
     if instrument is not ...:
-        conds.append(F.col("instrument").isNull() if instrument is None else F.col("instrument") == instrument)
+        names = [instrument] if isinstance(instrument, str) else instrument
+        conds.append(F.col("instrument").isNull() if names is None else F.col("instrument").isin(list(names)))
     pred = F.lit(True)
     for c in conds:
         pred = pred & c
     return F.coalesce(pred, F.lit(False))
 
 
+def flagged_facts(wh: Warehouse, **filters) -> dict[str, DataFrame]:
+    """Points and layers with a column ``_match``: whether all given filters accept the fact."""
+    sites = wh.load_sites().select("site_name", F.col("utm_zone").alias("site_zone"), "doi", "observers", "datetime")
+    return {
+        "points": wh.load_points().withColumn("_match", fact_filter(observer_col="observer", **filters)),
+        "layers": wh.load_profiles().join(sites, "site_name", "left").withColumn(
+            "_match", fact_filter(observer_col="observers", zone_col="site_zone", **filters)),
+    }
+
+
+def answer_requests(wh: Warehouse, requests: dict[str, dict]) -> DataFrame:
+    """Write the points and layers that each named set of filters selects, and count them by type.
+
+    A request's facts are written under its name; see :func:`fact_filter` for the filters.
+    """
+    answers = []
+    for request, filters in requests.items():
+        for table, flagged in flagged_facts(wh, **filters).items():
+            found = wh._write(flagged.filter("_match").drop("_match"), f"requests/{request}/{table}")
+            answers.append(found.groupBy("type").agg(F.count(F.lit(1)).alias("n_facts")).select(
+                F.lit(request).alias("request"), F.lit(table).alias("table"), "type", "n_facts"))
+    return reduce(DataFrame.unionByName, answers)
+
+
 def delete_where(wh: Warehouse, dry_run: bool = False, **params) -> DataFrame:
     """Count, then delete, point and layer facts matching all given filters.
 
@@ -75,20 +104,8 @@ def delete_where(wh: Warehouse, dry_run: bool = False, **params) -> DataFrame:
     dynamic partition overwrite; a partition left empty is removed.
     """
     spark = wh.spark
-    sites = wh.load_sites().select("site_name", F.col("utm_zone").alias("site_zone"),
-                                   F.col("doi").alias("site_doi"), F.col("observers"),
-                                   F.col("datetime").alias("site_datetime"))
-    tables = {
-        "points": (wh.load_points(), delete_predicate(observer_col="observer", **params)),
-        "layers": (
-            wh.load_profiles().join(sites, "site_name", "left")
-            .withColumn("doi", F.col("site_doi")).withColumn("datetime", F.col("site_datetime")),
-            delete_predicate(observer_col="observers", zone_col="site_zone", **params),
-        ),
-    }
     rows = []
-    for name, (facts, pred) in tables.items():
-        flagged = facts.withColumn("_match", pred)
+    for name, flagged in flagged_facts(wh, **params).items():
         counts = flagged.agg(F.count_if("_match").alias("m"), F.count_if(~F.col("_match")).alias("r")).first()
         rows.append((name, int(counts["m"]), int(counts["r"])))
         if dry_run or counts["m"] == 0:
@@ -192,15 +209,58 @@ def _resume_layers(wh: Warehouse, files: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ all datasets
+def load_radar_scenes(wh: Warehouse) -> DataFrame:
+    """Warp radar bands to their scene's UTM zone and write them as tiles, each linked to its observation.
+
+    Grids that cannot be read are written to the quarantine with the reason.
+    """
+    if "images" in wh._loaded:
+        return wh._loaded["images"]
+    radar = wh.ctx.job("radar", lambda c: Radar(c.tables))
+    wh._write(radar.invalid_grids(), "quarantine/images")
+    bands = wh._write(image_bands(radar, wh.ctx.tables), "image_bands")
+    ids = bands.select("file_id", "band", hashed_id("name", "date", "instrument", "doi").alias("observation_id"),
+                       hashed_id("type", "units", F.lit(False)).alias("measurement_type_id"))
+    warped = wh._write(reproject_rasters(radar, wh.ctx.tables.files), "_stage/warped")
+    tiles = wh._write(tile_grid(warped).join(ids, ["file_id", "band"], "left"), "images", ["file_id"])
+    observations = image_observations(bands)
+    wh._write(observations.withColumn("id", hashed_id("name", "date", "instrument", "doi")), "observations/images")
+    for table, column in (("campaigns", "campaign"), ("observers", "observer"), ("dois", "doi")):
+        names = bands.select(F.col(column).alias("name")).filter("name is not null").distinct()
+        wh._write(names.withColumn("id", hashed_id("name")), f"{table}/images")
+    types = bands.select(F.col("type").alias("name"), "units", F.lit(False).alias("derived")).distinct()
+    wh._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/images")
+    instruments = bands.select(F.col("instrument").alias("name"), F.lit(None).cast("string").alias("model")).filter(
+        "name is not null").distinct()
+    wh._write(instruments.withColumn("id", hashed_id("name", "model")), "instruments/images")
+    wh._loaded["images"] = tiles
+    return tiles
+
+
+def tile_counts(wh: Warehouse) -> DataFrame:
+    """Loaded radar bands and their tiles per measurement type and observer."""
+    tiles = load_radar_scenes(wh).groupBy("file_id", "band").agg(F.count(F.lit(1)).alias("n"))
+    bands = wh.spark.read.parquet(wh.path("image_bands"))
+    return bands.join(tiles, ["file_id", "band"]).groupBy("type", "observer").agg(
+        F.count(F.lit(1)).alias("n_bands"), F.sum("n").alias("n_tiles"))
+
+
+def load_report(status: DataFrame) -> DataFrame:
+    """Files attempted, loaded and failed, with errors, per dataset and in total."""
+    err = F.when(F.col("status") == "failed", F.concat(F.col("path"), F.lit(": "), F.col("reason")))
+    return status.rollup("dataset").agg(
+        F.countDistinct("file_id").alias("attempted"),
+        F.countDistinct(F.when(F.col("status") == "loaded", F.col("file_id"))).alias("loaded"),
+        F.countDistinct(F.when(F.col("status") == "failed", F.col("file_id"))).alias("failed"),
+        F.array_sort(F.collect_set(err)).alias("errors"))
+
+
 def load_all_datasets(wh: Warehouse) -> DataFrame:
     """Load every dataset into the shared fact tables and count what each contributed."""
-    from ..operators.rasters import Radar
-
     points = wh.all_points()
     layers = wh.load_profiles()
-    wh._write(wh.status(), "status/all")
-    radar = wh.ctx.job("radar", lambda c: Radar(c.tables))
-    wh._write(radar.tiles, "images", ["file_id"])
+    load_radar_scenes(wh)
+    wh._write(load_report(wh._write(wh.status(), "status/all")), "load_report")
     p = points.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit("points").alias("sink"), "dataset", "n_rows")
     lay = layers.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -209,9 +269,10 @@ def load_all_datasets(wh: Warehouse) -> DataFrame:
 
 
 # ---------------------------------------------------------------- exports
-def decimate_profiles(wh: Warehouse) -> DataFrame:
-    """Penetrometer samples numbered in file order, one of greatest depth kept per block of 100.
+def sample_blocks(wh: Warehouse) -> DataFrame:
+    """Penetrometer samples numbered in file order, in blocks of 100: each block's size and deepest sample.
 
+    The first sample wins a tie; one without a readable depth is never kept.
     Sample numbers come from a blocked prefix count (per file and block of
     lines), so no single window spans a whole long file.
     """
@@ -226,40 +287,60 @@ def decimate_profiles(wh: Warehouse) -> DataFrame:
     blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(wb), F.lit(0)))
     idx = data.join(blocks.select("file_id", "block", "offset"), ["file_id", "block"]).select(
         "file_id", (F.col("offset") + F.col("rn") - 1).cast("int").alias("original_index"),
-        F.trim("d").try_cast("double").alias("depth"), F.trim("f").try_cast("double").alias("force"))
-    # Greatest depth wins, the first sample on ties.
-    kept = idx.groupBy("file_id", (F.col("original_index") / DECIMATE_EVERY).cast("int").alias("blk")).agg(
-        F.max_by(F.struct("original_index", "depth", "force"),
-                 F.struct(F.coalesce("depth", F.lit(float("-inf"))), -F.col("original_index"))).alias("k"),
-        F.count(F.lit(1)).alias("n"))
-    return kept.select("file_id", F.col("k.original_index").alias("original_index"),
-                       F.bround("k.depth", 1).alias("depth_mm"), F.bround("k.force", 3).alias("force_n"))
+        to_number("d").alias("depth"), to_number("f").alias("force"))
+    rank = F.when(F.col("depth").isNotNull(), F.struct("depth", -F.col("original_index")))
+    return idx.groupBy("file_id", (F.col("original_index") / DECIMATE_EVERY).cast("int").alias("sample_block")).agg(
+        F.count(F.lit(1)).alias("n"), F.max_by(F.struct("original_index", "depth", "force"), rank).alias("kept"))
+
+
+def decimate_profiles(wh: Warehouse) -> DataFrame:
+    """Penetrometer samples kept by decimation: the deepest one of each block of 100."""
+    return sample_blocks(wh).filter("kept is not null").select(
+        "file_id", F.col("kept.original_index").alias("original_index"),
+        F.bround("kept.depth", 1).alias("depth_mm"), F.bround("kept.force", 3).alias("force_n"))
+
+
+def profile_resample_check(wh: Warehouse) -> DataFrame:
+    """Per decimated profile: samples before and after, the depth range kept, and whether every block kept one."""
+    return sample_blocks(wh).groupBy("file_id").agg(
+        F.sum("n").alias("n_original"), F.count("kept").alias("n_kept"),
+        F.min("kept.depth").alias("min_depth_mm"), F.max("kept.depth").alias("max_depth_mm"),
+        F.bool_and(F.col("kept").isNotNull()).alias("complete"))
 
 
 def export_decimated_profiles(wh: Warehouse, out_dir: str) -> DataFrame:
-    """Write each decimated penetrometer profile as CSV text named like its input; skip existing outputs."""
+    """Write each decimated penetrometer profile as a CSV file named like its input.
+
+    Profiles that ``out_dir`` already holds are skipped.  Files are written
+    aside and then moved in, so a stopped export leaves no partial file; of
+    several inputs with one name, all but the first get their id in front.
+    """
     spark = wh.spark
     c = wh.ctx.corpus
-    kept = decimate_profiles(wh)
-    names = c.csv_files.filter(F.col("dataset") == SMP_DATASET).select("file_id", "name")
-    existing = [n.split("=", 1)[1] for n in _child_names(spark, out_dir) if n.startswith("profile=")]
-    todo = names.filter(~F.col("name").isin(existing)) if existing else names
-    totals = c.data_lines.filter(F.col("dataset") == SMP_DATASET).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("total"))
-    meta = c.labelled.filter((F.col("dataset") == SMP_DATASET) & (F.col("kind") == "meta")).select(
-        "file_id", F.col("line_no").cast("long").alias("ord"), "text")
-    head = totals.select("file_id", F.explode(F.array(
-        F.struct(F.lit(1_000_001).cast("long").alias("ord"),
-                 F.concat(F.lit("# Original Total Samples: "), F.col("total").cast("string")).alias("text")),
-        F.struct(F.lit(1_000_002).cast("long").alias("ord"),
-                 F.lit(f"# Data Subsampled To: Every {DECIMATE_EVERY}th").alias("text")),
-        F.struct(F.lit(1_000_003).cast("long").alias("ord"),
-                 F.lit("# Original Index,Depth (mm),Force (N)").alias("text")))).alias("h")).select(
-        "file_id", "h.ord", "h.text")
-    body = kept.select("file_id", (F.col("original_index") + 2_000_000).cast("long").alias("ord"),
-                       F.concat_ws(",", F.col("original_index").cast("string"), F.col("depth_mm").cast("string"),
-                                   F.col("force_n").cast("string")).alias("text"))
-    lines = meta.unionByName(head).unionByName(body).join(todo, "file_id")
-    lines.repartition("name").sortWithinPartitions("name", "ord").select(
-        F.col("name").alias("profile"), "text").write.mode("append").partitionBy("profile").text(out_dir)
-    return kept.join(names, "file_id", "left_semi")
+    kept = wh._stage(decimate_profiles(wh), "decimated")
+    same_name = Window.partitionBy("name").orderBy("path", "file_id")
+    names = c.csv_files.filter(F.col("dataset") == SMP_DATASET).join(
+        kept.select("file_id").distinct(), "file_id", "left_semi").select("file_id", F.when(
+            F.row_number().over(same_name) == 1, F.col("name")).otherwise(F.concat_ws("-", "file_id", "name")).alias("name"))
+    existing = spark.createDataFrame([(n,) for n in _child_names(spark, out_dir)], "name string")
+    todo = wh._stage(names.join(existing, "name", "left_anti"), "export-names")
+    lines = c.labelled.filter(F.col("dataset") == SMP_DATASET).join(todo, "file_id", "left_semi")
+    meta = lines.filter("kind = 'meta'").select("file_id", F.lit(0).alias("section"), F.col("line_no").alias("number"), "text")
+    totals = lines.filter("kind = 'data'").groupBy("file_id").agg(F.count(F.lit(1)).cast("string").alias("total"))
+    head = totals.select("file_id", F.lit(1).alias("section"), F.posexplode(F.array(
+        F.concat(F.lit("# Original Total Samples: "), "total"),
+        F.lit(f"# Data Subsampled To: Every {DECIMATE_EVERY}th"),
+        F.lit("# Original Index,Depth (mm),Force (N)"))).alias("number", "text"))
+    body = kept.join(todo, "file_id", "left_semi").select(
+        "file_id", F.lit(2).alias("section"), F.col("original_index").alias("number"),
+        F.concat_ws(",", "original_index", "depth_mm", F.coalesce(F.col("force_n").cast("string"), F.lit(""))).alias("text"))
+    written = wh.path(f"_stage/export-{uuid.uuid4().hex[:8]}")
+    meta.unionByName(head).unionByName(body).repartition("file_id").sortWithinPartitions(
+        "file_id", "section", "number").select("file_id", "text").write.partitionBy("file_id").text(written)
+    fs, target = _fs(spark, out_dir)
+    fs.mkdirs(target)
+    for row in todo.toLocalIterator():
+        folder = f"{written}/file_id={row.file_id}"
+        part = next(n for n in _child_names(spark, folder) if n.startswith("part-"))
+        fs.rename(_fs(spark, f"{folder}/{part}")[1], _fs(spark, f"{out_dir}/{row.name}")[1])
+    return kept

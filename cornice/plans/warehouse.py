@@ -64,7 +64,7 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return self._write(df, f"_stage/{name}-{uuid.uuid4().hex[:8]}")

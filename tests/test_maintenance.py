@@ -83,3 +83,32 @@ def test_late_row_keeps_the_other_station(spark, small_dir, tmp_path):
     hours = deliver("2", [(stations[0], "2021-01-05 10:00:00")])
     day = datetime.datetime(2021, 1, 5)
     assert hours == {(stations[0], day.replace(hour=15)), (stations[1], day.replace(hour=16)), (stations[0], day.replace(hour=17))}
+
+
+def test_more_filters_never_select_more(spark, small_dir):
+    wh = Warehouse(context(spark, small_dir))
+    some = {"types": ["depth", "density"]}
+    requests = {"wide": some, "narrow": {**some, "instrument": ["magnaprobe", "Density Cutter"]}, "none": {**some, "doi": "-"}}
+    counts = {(r.request, r.table, r.type): r.n_facts for r in maintenance.answer_requests(wh, requests).collect()}
+    assert counts["wide", "points", "depth"] >= counts["narrow", "points", "depth"] > 0
+    assert not any(request == "none" for request, _, _ in counts)
+    written = spark.read.parquet(wh.path("requests/narrow/points"))
+    assert written.count() == counts["narrow", "points", "depth"]
+    assert {r.instrument for r in written.select("instrument").distinct().collect()} == {"magnaprobe"}
+
+
+def test_exports_are_named_like_their_input_and_not_repeated(spark, small_dir, tmp_path):
+    wh = Warehouse(context(spark, small_dir))
+    kept = maintenance.export_decimated_profiles(wh, str(tmp_path / "out"))
+    files = {p.name: p for p in (tmp_path / "out").iterdir() if not p.name.startswith(".")}
+    names = wh.ctx.corpus.csv_files.join(kept.select("file_id").distinct(), "file_id").collect()
+    assert set(files) == {r.name for r in names}
+    one = names[0]
+    lines = files[one.name].read_text().splitlines()
+    head = lines.index("# Original Index,Depth (mm),Force (N)")
+    assert all(line.startswith("#") for line in lines[:head])
+    indexes = [int(line.split(",")[0]) for line in lines[head + 1:]]
+    assert indexes == sorted(r.original_index for r in kept.collect() if r.file_id == one.file_id)
+    files[one.name].write_text("kept")
+    maintenance.export_decimated_profiles(wh, str(tmp_path / "out"))
+    assert files[one.name].read_text() == "kept"

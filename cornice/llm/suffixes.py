@@ -94,7 +94,8 @@ class SuffixArrayFamily:
 
     @staticmethod
     def _sorted(suffixes: DataFrame) -> DataFrame:
-        return staged(suffixes.repartition("prefix").sortWithinPartitions("prefix", "span"), "suffix-array")
+        """Written in sorted parts; a prefix that very many documents share is spread over all of them."""
+        return staged(suffixes.repartition("prefix", "row_id").sortWithinPartitions("prefix", "span"), "suffix-array")
 
     def matches(self) -> DataFrame:
         """All suffixes whose prefix occurs more than once in the family."""

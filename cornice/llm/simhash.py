@@ -18,6 +18,15 @@ HASH_SEED = 42
 PAIRS_OF_BITS = 0x5555555555555555  # the low bit of each two-bit segment
 
 
+def majority_bits(hashes: np.ndarray) -> int:
+    """The unsigned 64-bit number whose bits are set in more than half of the hashes."""
+    ones = np.zeros(64, dtype=np.int64)
+    for start in range(0, len(hashes), 1 << 16):
+        part = hashes[start : start + (1 << 16)].view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(ones * 2 > len(hashes), bitorder="little").tobytes(), "little")
+
+
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
     """The unsigned 64-bit SimHash of a text's word shingles, repeats included; 0 without words.
 
@@ -32,11 +41,7 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
         (xxh64_intdigest(b" ".join(words[i : i + shingle_words]), HASH_SEED) for i in range(count)),
         dtype=np.uint64, count=count,
     )
-    ones = np.zeros(64, dtype=np.int64)
-    for start in range(0, count, 1 << 16):
-        part = hashes[start : start + (1 << 16)].view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(ones * 2 > count, bitorder="little").tobytes(), "little")
+    return majority_bits(hashes)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

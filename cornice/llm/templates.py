@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +12,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cornice.llm.common import columns_of, read_table, row_key, staged
+from cornice.llm.components import connected_components
+from cornice.llm.rolling import RangeHashes
+from cornice.llm.simhash import links, majority_bits
+from cornice.llm.words import word_ranges
 
 VARIABLE_FIELD = re.compile(rb"\S*\d\S*")
 LEADING_TOKENS = 2
 FEWEST_FAMILIES = 10
 
-LINE = "row_id long, row_hash long, line int, template long, family long"
+LINE = "row_id long, row_hash long, line int, template long, bits long"
 
 
 def line_templates(line: bytes, leading: int = LEADING_TOKENS) -> list[int]:
@@ -42,26 +45,29 @@ def line_templates(line: bytes, leading: int = LEADING_TOKENS) -> list[int]:
     return [xxh64_intdigest(b"%s %d %s" % (path, i, b" ".join(half))) for i, half in enumerate(halves)]
 
 
-def template_table(docs: DataFrame) -> DataFrame:
-    """One row per line and template of it.
+def text_bits(text: bytes, shingle_words: int = 3) -> int:
+    """A SimHash of the whole text by word shingles, all hashed at once, as a signed long."""
+    plain = np.frombuffer(b" ".join(text.split()), dtype=np.uint8)
+    starts, ends = word_ranges(plain)
+    count = max(1, len(starts) - shingle_words + 1)
+    hashes = RangeHashes(plain).of(starts[:count], ends[-count:])
+    return int(np.uint64(majority_bits(hashes)).view(np.int64))
 
-    ``family`` is a hash of the longest other line of the document: copies and
-    most near copies of a document share it, so that they count as one.
-    """
+
+def template_table(docs: DataFrame) -> DataFrame:
+    """One row per line and template of it, with the SimHash of its document as ``bits``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for row_id, row_hash, text in zip(*(batch.column(c).to_pylist() for c in ("row_id", "row_hash", "text"))):
                 lines = (text or b"").split(b"\n")
-                first, second = (sorted(range(len(lines)), key=lambda n: len(lines[n]), reverse=True) + [-1])[:2]
-                family = [np.int64(row_hash if n < 0 else crc32(lines[n])) for n in (first, second)]
                 found = [(n, t) for n, line in enumerate(lines) for t in line_templates(line)]
                 if found:
                     number, hashes = np.array(found, dtype=np.uint64).T
                     same = np.ones(len(found), dtype=np.int64)
-                    others = np.where(number == first, family[1], family[0])
-                    parts.append((same * row_id, same * row_hash, number, np.ascontiguousarray(hashes).view(np.int64), others))
+                    hashes = np.ascontiguousarray(hashes).view(np.int64)
+                    parts.append((same * row_id, same * row_hash, number, hashes, same * text_bits(text)))
             yield columns_of(parts, LINE)
 
     return docs.select(*row_key(), F.col("text").cast("binary").alias("text")).mapInArrow(scan, LINE)
@@ -71,19 +77,30 @@ def drop_recurring_lines(docs: DataFrame, fewest_families: int = FEWEST_FAMILIES
     """The documents, all columns as they were, without lines of recurring templates.
 
     A template recurs when documents of at least ``fewest_families`` families
-    have it.  Its first document keeps its lines, so no content is lost from
+    have it.  A family is a document with its near copies, by fingerprints of
+    the whole text, so shared lines don't make one family of different texts.
+    The template's first document keeps its lines, so no content is lost from
     the corpus.  Blank lines stay, null texts stay null, and a document all of
     whose lines go keeps an empty text.
     """
     lines = staged(template_table(docs), "templates")
     place = F.struct("row_id", "row_hash")
+    # families are never more than fingerprints, so only these templates need them
+    common = (
+        lines.groupBy("template", "bits").agg(F.min(place).alias("first"))
+        .groupBy("template").agg(F.count("*").alias("prints"), F.min("first").alias("first"))
+        .where(F.col("prints") >= fewest_families)
+    )
+    shared = staged(lines.join(common.drop("prints"), "template"), "common-templates")
+    families = connected_components(links(lines.select("bits").distinct()))
     recurring = (
-        lines.groupBy("template", "family").agg(F.min(place).alias("first"))
-        .groupBy("template").agg(F.count("*").alias("families"), F.min("first").alias("first"))
-        .where(F.col("families") >= fewest_families)
+        shared.select("template", "bits").distinct()
+        .join(families.withColumnRenamed("node", "bits"), "bits", "left")
+        .select("template", F.coalesce("root", "bits").alias("family")).distinct()
+        .groupBy("template").count().where(F.col("count") >= fewest_families)
     )
     dropped = (
-        lines.join(recurring, "template").where(place != F.col("first"))
+        shared.join(recurring, "template").where(place != F.col("first"))
         .groupBy(F.col("row_id").alias("drop_id"), F.col("row_hash").alias("drop_hash"))
         .agg(F.collect_set("line").alias("drop_lines"))
     )

@@ -78,6 +78,16 @@ def test_recurring_lines_go_and_all_else_stays(spark):
     assert {r.doc_id: r.text for r in few.collect()} == dict(rows)
 
 
+def test_lines_shared_by_a_site_go_below_long_common_footers(spark):
+    head, footers = "Accept all cookies to read on", [prose(7000, 40), prose(7001, 38)]
+    bodies = ["\n".join(prose(10 * i + n, 9) for n in range(6)) for i in range(1000)]
+    rows = [(i, "\n".join([head, body, *footers])) for i, body in enumerate(bodies)]
+    copies = [(2000 + i, prose(9000, 30) + "\n" + prose(9001, 25)) for i in range(20)]
+    docs = spark.createDataFrame(rows + copies, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in templates.drop_recurring_lines(docs).collect()}
+    assert got == {**dict(enumerate(bodies)), 0: rows[0][1], **dict(copies)}
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([b" ".join(words)] if words else [])

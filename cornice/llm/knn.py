@@ -92,13 +92,13 @@ def query_groups(cells: pd.DataFrame, most: int = GROUP_QUERIES) -> pd.DataFrame
     return cells.assign(first=first, parts=parts)
 
 
-def needed_rings(pivots: np.ndarray, rings: pd.DataFrame, cells: pd.DataFrame, k: int) -> pd.DataFrame:
+def needed_rings(pivots: np.ndarray, rings: pd.DataFrame, cells: pd.DataFrame, enough: int) -> pd.DataFrame:
     """``group, cell, ring, n``: the vectors that each query group may need, from summaries alone.
 
     With q = p + f and x = c + e around their pivots, q.x differs from p.c by
-    at most |p||e| + |c||f| + |f||e|.  The lower ends, best first until k + 1
-    vectors are counted, bound the k-th score of all queries of a cell (the one
-    more is the query itself); rings whose upper end is below can't contribute.
+    at most |p||e| + |c||f| + |f||e|.  The lower ends, best first until
+    ``enough`` vectors are counted, bound the last wanted score of all queries of
+    a cell; rings whose upper end is below can't contribute.
     """
     centres = pivots.astype(np.float64)
     norms, products_ = np.sqrt((centres**2).sum(axis=1)), centres @ centres.T
@@ -108,22 +108,24 @@ def needed_rings(pivots: np.ndarray, rings: pd.DataFrame, cells: pd.DataFrame, k
         middle = products_[own, cell]
         slack = (norms[own] * radius + norms[cell] * reach + radius * reach) * (1 + 1e-9) + 1e-3
         best = np.argsort(slack - middle, kind="stable")
-        enough = np.searchsorted(np.cumsum(rings["n"].to_numpy()[best]), k + 1)
-        bound = (middle - slack)[best[enough]] if enough < len(best) else -np.inf
+        last = np.searchsorted(np.cumsum(rings["n"].to_numpy()[best]), enough)
+        bound = (middle - slack)[best[last]] if last < len(best) else -np.inf
         need = rings.loc[middle + slack >= bound, ["cell", "ring", "n"]]
         found += [need.assign(group=first + part) for part in range(parts)]
     return pd.concat(found).drop_duplicates(["group", "cell", "ring"])[["group", "cell", "ring", "n"]]
 
 
 def best_of_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The k best vectors of one block for each query, without the query itself."""
+    """The k best ids of one block for each query, without the query's own id."""
     ids = vectors.column("vec_id").to_numpy()
     order = np.argsort(ids, kind="stable")
     ids, rows = ids[order], matrix(vectors.column("packed").to_pylist())[order]
+    ids, first = np.unique(ids, return_index=True)
     names, wanted = queries.column("query_id").to_numpy(), matrix(queries.column("query").to_pylist())
     found = []
     for start in range(0, len(names) if len(ids) else 0, 256):
-        for name, scores in zip(names[start : start + 256], products(wanted[start : start + 256], rows)):
+        by_id = np.maximum.reduceat(products(wanted[start : start + 256], rows), first, axis=1)
+        for name, scores in zip(names[start : start + 256], by_id):
             others = np.flatnonzero(ids != name)
             if len(others) > k:
                 limit = np.partition(scores[others], -k)[-k]
@@ -134,18 +136,21 @@ def best_of_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64, pivots: int = PIVOTS) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the k best inner products of each query with all other rows.
+    """``query_id, rank, vec_id, score``: the k best inner products of each query with all other ids.
 
     ``is_query`` is a condition on vec_id that states the query set.  Ties go to
-    the smaller vec_id; with fewer than k other rows, all are returned.  Vectors
-    of different lengths compare as if padded with zeros.
+    the smaller vec_id; with fewer than k other ids, all are returned.  Vectors
+    of different lengths compare as if padded with zeros.  Rows that repeat an
+    id and its vector count once; an id with different vectors is one query and
+    one neighbour, scored by its best pair.
 
     Queries and vectors are grouped by their nearest pivot.  A summary of at
     most pivots * rings rows tells which rings of which cells each query group
     needs; only those are copied to it, dealt into blocks that are solved where
     they lie.  A crowded cell is many blocks and, if need be, several groups.
     """
-    spark, packed = vectors.sparkSession, staged(scaled_vectors(vectors, scale), "vectors")
+    spark, packed = vectors.sparkSession, staged(scaled_vectors(vectors, scale).distinct(), "vectors")
+    per_id = packed.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 1
     chosen = matrix([r["packed"] for r in packed.orderBy(F.xxhash64("vec_id"), "packed").limit(pivots).collect()])
     chosen = np.unique(chosen, axis=0) if len(chosen) else np.zeros((1, 1), dtype=np.int64)
     spread = np.sqrt((chosen.astype(np.float64) ** 2).sum(axis=1).mean())
@@ -153,7 +158,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64, pivot
     queries = placed.where(is_query)
     sizes = [F.max("distance").alias("radius"), F.count("*").alias("n")]
     cells = query_groups(queries.groupBy("cell").agg(*sizes).orderBy("cell").toPandas())
-    need = needed_rings(chosen, placed.groupBy("cell", "ring").agg(*sizes).toPandas(), cells, k)
+    need = needed_rings(chosen, placed.groupBy("cell", "ring").agg(*sizes).toPandas(), cells, (k + 1) * per_id)  # one id more: the query's own
     blocks = (need.groupby("group")["n"].sum() // BLOCK_VECTORS + 1).rename("blocks").reset_index()
     need = spark.createDataFrame(need.merge(blocks, on="group"), "group long, cell int, ring int, n long, blocks long")
     homes = spark.createDataFrame(cells[["cell", "first", "parts"]], "cell int, first long, parts long")
@@ -175,6 +180,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64, pivot
         .cogroup(sent.groupBy("group", "block"))
         .applyInArrow(lambda q, v: best_of_block(q, v, k), SCORED)
     )
+    if per_id > 1:
+        scored = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

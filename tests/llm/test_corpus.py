@@ -103,6 +103,23 @@ def test_top_k_matches_all_scores(spark, monkeypatch):
     assert knn.query_groups(pd.DataFrame({"n": [3, 9, 2]}), most=4)["first"].tolist() == [0, 1, 4]
 
 
+def test_repeated_rows_take_no_ranks(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.integers(-9, 9, 4).astype(float).tolist()) for i in range(80)]
+    repeated = [*rows, rows[0], rows[0], rows[5], (7, [9.0, -9.0, 9.0, -9.0]), (10, [-9.0, 9.0, 0.0, 1.0])]
+    scores: dict[tuple[int, int], int] = {}
+    for i, q in repeated:
+        for j, x in repeated:
+            if i % 10 == 0 and i != j:
+                scores[i, j] = max(scores.get((i, j), -(10**9)), int(np.dot(q, x)))
+    want = []
+    for i in range(0, 80, 10):
+        best = sorted((-score, j) for (q, j), score in scores.items() if q == i)[:20]
+        want += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
+    table = spark.createDataFrame(repeated, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, knn.top_k(table, "vec_id % 10 = 0", scale=1).collect())) == sorted(want)
+
+
 def test_toxicity_on_held_out_documents(spark):
     # insults made up for the test; only some of their forms occur in the training rows
     insults = [stem + tail for stem in ("grobnik", "vlastur") for tail in ("", "en", "ish", "ful", "dom", "ward")]

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from functools import lru_cache
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -12,66 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornice.llm.common import read_table, row_key, staged
-from cornice.llm.rolling import BASE, RangeHashes, mixed
-from cornice.llm.words import plain_words, word_ranges
+from cornice.llm.rolling import RangeHashes
+from cornice.llm.words import plain_words
 
 MOST_EDITS = 0.15
-RECALL = 0.99
-WALKS = 8
-SAMPLED_PLACES = 6
-AGREEMENT = 0.45  # mean share of equal places after walks over texts that differ in a tenth
-SEED_BYTES = 13
+SHORT_BYTES = 13  # items below this are searched as they are
+WIDEST_PIECE = 5
+SCAN_BYTES = 1 << 15
 ITEMS_PER_SCAN = 10_000
 
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
-def seed_hashes(plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of the shortest run of ``SEED_BYTES`` or more from each word on."""
-    starts, ends = word_ranges(plain)
-    last = np.searchsorted(ends, starts + SEED_BYTES)
-    whole = last < len(ends)
-    return RangeHashes(plain).of(starts[whole], ends[last[whole]]), starts[whole]
 
-
-@lru_cache(maxsize=4)
-def walk_coins(places: int) -> np.ndarray:
-    """Whether a walk moves on, by place, walk and current byte; the same for every text."""
-    value = np.arange(places * WALKS * 256, dtype=np.uint64) + np.uint64(1)
-    return (mixed(value * np.uint64(BASE)) >> np.uint64(63)).astype(np.uint8).reshape(places, WALKS, 256)
-
-
-def random_walks(windows: list[bytes], length: int) -> np.ndarray:
-    """The CGK embedding of each window, ``WALKS`` times: symbols at 3 * length places.
-
-    A walk copies the current byte, then moves on by a coin that depends on
-    the place and the byte.  Texts some edits apart fall into step again after
-    each, so edit distance becomes Hamming distance.
-    """
-    text = np.zeros((len(windows), length + 1), dtype=np.uint8)
-    for row, window in zip(text, windows):
-        row[: min(len(window), length)] = np.frombuffer(window[:length], np.uint8)
-    coins = walk_coins(1 << (3 * length).bit_length())[: 3 * length]
-    rows, walks = np.arange(len(windows))[:, None], np.arange(WALKS)
-    at, out = np.zeros((len(windows), WALKS), dtype=np.int64), []
-    for coin in coins:
-        symbols = text[rows, at]
-        out.append(symbols)
-        at = np.minimum(at + coin[walks, symbols], length)
-    return np.stack(out, axis=2)
-
-
-def signatures(windows: list[bytes], sizes: np.ndarray) -> np.ndarray:
-    """Bit-sampling signatures of item-sized windows: enough samples of few places each for the target recall."""
-    repeats = ceil(log(1 - RECALL) / log(1 - AGREEMENT**SAMPLED_PLACES))
-    rng = np.random.default_rng(11)
-    walk, share = rng.integers(0, WALKS, repeats), rng.random((SAMPLED_PLACES, repeats))
-    found = np.zeros((len(windows), repeats), dtype=np.int64)
-    order = np.argsort(sizes, kind="stable")
-    for rows in np.split(order, range(1024, len(order), 1024)) if len(order) else []:
-        embedded = random_walks([windows[i] for i in rows], int(sizes[rows].max()))
-        for i, part in enumerate(share):
-            places = (part * 2 * sizes[rows, None]).astype(np.int64)  # a walk leaves the text after about 2 / 3
-            found[rows] |= embedded[np.arange(len(rows))[:, None], walk, places].astype(np.int64) << (8 * i)
-    return found
+def word_edge(plain: bytes, at: int) -> bool:
+    """Whether a word may start or end here: at a space, or beside a character of a script without spaces."""
+    sides = plain[max(0, at - 4) : at].decode(errors="ignore")[-1:], plain[at : at + 4].decode(errors="ignore")[:1]
+    return any(side in ("", " ") or UNSPACED.match(side) for side in sides)
 
 
 def fewest_edits(item: bytes, region: bytes) -> int:
@@ -96,53 +51,105 @@ def fewest_edits(item: bytes, region: bytes) -> int:
     return best
 
 
-class ItemIndex:
-    """Benchmark items by the word runs that place them and by their signatures."""
+def piece_width(size: int) -> int:
+    """Bytes of the longest pieces of which edits within the limit leave one whole at least."""
+    return next(width for width in range(WIDEST_PIECE, 0, -1) if size // width > int(size * MOST_EDITS))
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
-        plain = [(item_id, plain_words(text)) for item_id, text in items]
-        self.items = [(item_id, text) for item_id, text in plain if text.count(b" ") >= 2]
-        seeds = [seed_hashes(np.frombuffer(text, np.uint8)) for _, text in self.items]
-        hashes = np.concatenate([np.empty(0, np.uint64), *(h for h, _ in seeds)])
+
+class PieceTable:
+    """Places of equally long byte strings, by their hash."""
+
+    def __init__(self, width: int, pieces: list[tuple[int, int, bytes]]) -> None:
+        self.width = width
+        hashes = np.array([RangeHashes(np.frombuffer(p, np.uint8)).windows(width)[0] for _, _, p in pieces], np.uint64)
         order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(seeds)), [len(h) for h, _ in seeds])[order]
-        self.offset = np.concatenate([np.empty(0, np.int64), *(s for _, s in seeds)])[order]
+        self.item, self.offset = (np.array([p[side] for p in pieces], dtype=np.int64)[order] for side in (0, 1))
+        self.hashes, self.first, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
+
+    def hits(self, text: RangeHashes) -> tuple[np.ndarray, np.ndarray]:
+        """Item, and where it would start, for every place of the text that equals a piece."""
+        hashes = text.windows(self.width) if len(text.sums) > self.width else np.empty(0, np.uint64)
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        found = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        same = self.hashes[found] == hashes[at]
+        at, found = at[same], found[same]
+        count = self.count[found]
+        rows = np.arange(count.sum()) + np.repeat(self.first[found] - np.cumsum(count) + count, count)
+        return self.item[rows], np.repeat(at, count) - self.offset[rows]
+
+
+class ItemIndex:
+    """Benchmark items cut into pieces, of which any copy within the edit limit keeps some.
+
+    An edit spoils one piece at most, and shifts what follows by one byte at
+    most.  So a copy holds all pieces but as many as there are edits, and the
+    starts of the item that they point to lie within as many bytes.  Counting
+    them misses no copy; the edit distance then decides.
+    """
+
+    def __init__(self, items: list[tuple[int, str]]) -> None:
+        plain = [(item_id, plain_words(text)) for item_id, text in items]
+        self.items = [(item_id, text) for item_id, text in plain if text]
         self.sizes = np.array([len(text) for _, text in self.items], dtype=np.int64)
-        self.signatures = signatures([text for _, text in self.items], self.sizes)
-
-    def windows(self, plain: bytes) -> set[tuple[int, int]]:
-        """(item, start) of the item-sized windows that share a word run with an item at its place."""
-        hashes, starts = seed_hashes(np.frombuffer(plain, np.uint8))
-        likely = self.maybe[hashes >> np.uint64(44)]
-        hashes, starts = hashes[likely], starts[likely]
-        low, high = (np.searchsorted(self.hashes, hashes, side=side) for side in ("left", "right"))
-        found = set()
-        for start, a, b in zip(starts[high > low].tolist(), low[high > low], high[high > low]):
-            found.update(zip(self.item[a:b].tolist(), (start - self.offset[a:b]).tolist()))
-        return found
+        self.edits = (self.sizes * MOST_EDITS).astype(np.int64)
+        self.fewest = np.ones(len(self.items), dtype=np.int64)
+        pieces: dict[int, list[tuple[int, int, bytes]]] = {}
+        for i, (_, text) in enumerate(self.items):
+            width = len(text) if len(text) < SHORT_BYTES else piece_width(len(text))
+            starts = range(0, len(text) - width + 1, width)
+            key = -width if len(text) < SHORT_BYTES else width
+            pieces.setdefault(key, []).extend((i, at, text[at : at + width]) for at in starts)
+            self.fewest[i] = max(1, len(starts) - self.edits[i])
+        self.short = [PieceTable(-key, found) for key, found in pieces.items() if key < 0]
+        self.long = [PieceTable(key, found) for key, found in pieces.items() if key > 0]
+        self.small = [[(at, text[at : at + 4]) for at in range(0, len(text) - 3, 4)] for _, text in self.items]
+        self.overlap = int((self.sizes + 2 * self.edits).max(initial=0))
+
+    def places(self, text: RangeHashes) -> Iterator[tuple[int, int, int]]:
+        """Item, first and last start that enough of its pieces point to."""
+        size, step = len(text.sums) - 1, self.edits + 1  # two steps in a row hold all starts of a copy
+        cells = np.r_[0, np.cumsum((size + self.sizes) // step + 2)]
+        for table in self.long:
+            item, start = table.hits(text)
+            counts = np.bincount(cells[item] + (start + self.sizes[item]) // step[item], minlength=cells[-1] + 1)
+            near = counts[:-1] + counts[1:]
+            some = np.flatnonzero(near >= self.fewest.min())
+            owner = np.searchsorted(cells, some, side="right") - 1
+            enough = near[some] >= self.fewest[owner]
+            for i, cell in zip(owner[enough].tolist(), some[enough].tolist()):
+                low = (cell - int(cells[i])) * int(step[i]) - int(self.sizes[i])
+                yield i, low, low + 2 * int(step[i])
+
+    def keeps_enough(self, item: int, plain: bytes, low: int, high: int) -> bool:
+        """Whether enough pieces of four bytes lie where the item may start from ``low`` to ``high``: a closer look."""
+        spare = int(self.edits[item])
+        for at, piece in self.small[item]:
+            if plain.find(piece, max(0, low + at), max(0, high + at + 4)) < 0:
+                spare -= 1
+                if spare < 0:
+                    return False
+        return True
 
     def matches(self, texts: list[str | None]) -> list[tuple[int, int, int]]:
         """(text, item, edits) of every item found in the texts, at its best place."""
-        places, regions, windows = [], [], []
-        for n, text in enumerate(texts):
-            plain = plain_words(text)
-            for item, start in self.windows(plain):
-                size, slack = int(self.sizes[item]), int(self.sizes[item] * MOST_EDITS)
-                places.append((n, item))
-                windows.append(plain[max(0, start) : max(0, start) + size])
-                regions.append(plain[max(0, start - slack) : start + size + slack])
-        items = np.array([item for _, item in places], dtype=np.int64)
-        likely = (signatures(windows, self.sizes[items]) == self.signatures[items]).any(axis=1)
         best: dict[tuple[int, int], int] = {}
-        for place, region in ((places[i], regions[i]) for i in np.flatnonzero(likely)):
-            if best.get(place, 1):
-                text = self.items[place[1]][1]
-                edits = fewest_edits(text, region)
-                if edits <= len(text) * MOST_EDITS:
-                    best[place] = min(edits, best.get(place, edits))
+        for n, text in enumerate(texts):
+            whole = plain_words(text)
+            for begin in range(0, len(whole), SCAN_BYTES):
+                plain = whole[begin : begin + SCAN_BYTES + self.overlap]
+                hashes = RangeHashes(np.frombuffer(plain, np.uint8))
+                for item, start in (hit for table in self.short for hit in zip(*map(np.ndarray.tolist, table.hits(hashes)))):
+                    ends = begin + start, begin + start + len(self.items[item][1])
+                    if (n, item) not in best and all(word_edge(whole, end) for end in ends):
+                        best[n, item] = 0
+                for item, low, high in self.places(hashes):
+                    if best.get((n, item), 1) and self.keeps_enough(item, plain, low, high):
+                        text, most = self.items[item][1], int(self.edits[item])
+                        edits = fewest_edits(text, plain[max(0, low - most) : high + len(text) + most])
+                        if edits <= most:
+                            best[n, item] = min(edits, best.get((n, item), edits))
         return [(n, item, edits) for (n, item), edits in best.items()]
 
 
@@ -150,9 +157,10 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``row_id, row_hash, doc_id, item_id, edits, similarity``: benchmark items found in documents.
 
     An item counts as found where some part of the text is at most 15 % of its
-    length away in edits; case and punctuation don't matter.  Items of fewer
-    than three words, or of very few letters, name no text and are never found.  Items are taken in
-    blocks of bounded size, each compared with all documents.
+    length away in edits; case and punctuation don't matter.  Items under 13 bytes
+    are found only unedited and as whole words.  Items without any letter or
+    digit name no text.  Items are taken in blocks of bounded size, each compared
+    with all documents.
     """
     schema = "row_id long, row_hash long, doc_id long, item_id long, edits int, similarity double"
     keyed = docs.select(*row_key(), F.col("doc_id").cast("long"), F.col("text").cast("string"))

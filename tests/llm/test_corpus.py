@@ -148,6 +148,35 @@ def test_benchmark_items_are_found_with_edits(docs, spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_every_copy_within_the_edit_limit_is_found():
+    rng = random.Random(6)
+    items = [(i, prose(i, 6 + i % 40)) for i in range(150)]
+    texts = []
+    for i, item in items:
+        # copies corrupted on purpose: a letter in every second word, or edits at random places up to the limit
+        words = [w[:2] + "q" + w[3:] if n % 2 else w for n, w in enumerate(item.split())]
+        letters = list(item)
+        for _ in range(int(0.15 * len(item))):
+            at = rng.randrange(len(letters))
+            letters[at : at + 1] = rng.choice(["", "q", letters[at] + "q"])
+        texts += [f"{prose(900 + i, 30)} {copy} {prose(800 + i, 30)}" for copy in (" ".join(words), "".join(letters))]
+    index = decontamination.ItemIndex(items)
+    found = {(n, item): edits for n, item, edits in index.matches(texts)}
+    for n, text in enumerate(texts):
+        item = items[n // 2][1]
+        edits = decontamination.fewest_edits(item.encode(), decontamination.plain_words(text))
+        assert found.get((n, n // 2)) == (edits if edits <= 0.15 * len(item) else None)
+    assert len({n for n, _ in found}) > 250
+
+
+def test_items_without_spaces_and_short_items(monkeypatch):
+    monkeypatch.setattr(decontamination, "SCAN_BYTES", 50)
+    chinese = "积雪深度在北坡达到两米并且雪层之间有一层坚硬的冰壳"
+    index = decontamination.ItemIndex([(1, chinese), (2, "ice"), (3, "雪崩"), (4, "hoar"), (5, "..."), (6, "rime ice")])
+    texts = [f"昨天的报告说{chinese}所以我们没有上山" * 2, "Slice the price", "On ice, hoarse", "今天有雪崩危险", "x " * 60 + "Rime-ice!", None]
+    assert sorted(index.matches(texts)) == [(0, 0, 0), (2, 1, 0), (3, 2, 0), (4, 1, 0), (4, 4, 0)]
+
+
 def test_edit_distance_to_any_part():
     rng = random.Random(1)
     for _ in range(300):

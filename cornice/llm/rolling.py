@@ -10,7 +10,7 @@ BYTE_VALUES = np.random.default_rng(20201101).integers(1, 1 << 63, 256, dtype=np
 _powers = {BASE: np.ones(1, dtype=np.uint64), pow(BASE, -1, 1 << 64): np.ones(1, dtype=np.uint64)}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     """The first ``size`` powers of ``base`` or more, kept between calls."""
     if len(_powers[base]) < size:
         steps = np.full(max(size, 1 << 17), base, dtype=np.uint64)
@@ -31,8 +31,8 @@ class RangeHashes:
 
     def __init__(self, data: np.ndarray) -> None:
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[data] * _power_table(BASE, len(data) + 1)[: len(data)], out=self.sums[1:])
-        self.shift = _power_table(pow(BASE, -1, 1 << 64), len(data) + 1)
+        np.cumsum(BYTE_VALUES[data] * power_table(BASE, len(data) + 1)[: len(data)], out=self.sums[1:])
+        self.shift = power_table(pow(BASE, -1, 1 << 64), len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.shift[starts])

@@ -94,24 +94,40 @@ def band_hashes(rows: np.ndarray) -> np.ndarray:
     return mixed(sums ^ _BAND_NAMES)
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, registers, shingles`` of every document; the last three are null for an empty set."""
+def sketches(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, digest, registers`` of every document; the last two are null for an empty set."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                found = shingles(text.as_py())
+                full = (xxh3_128_digest(found.tobytes()), registers(found).tobytes()) if len(found) else (None, None)
+                rows.append((len(found), *full))
+            sizes, digests, sketched = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketched, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "registers"])
+
+    return documents(docs).mapInArrow(scan, "doc_id long, n_shingles long, digest binary, registers binary")
+
+
+def documents(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, shingles``: the whole sets of at least the documents in ``wanted``, made anew from their texts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                sets = [shingles(text.as_py()) for text in part.column("text")]
-                full = [s if len(s) else None for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([s if s is None else xxh3_128_digest(s.tobytes()) for s in full], pa.binary()),
-                    pa.array([s if s is None else registers(s).tobytes() for s in full], pa.binary()),
-                    pa.array(full, pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "digest", "registers", "shingles"])
+                sets = pa.array([shingles(text.as_py()) for text in part.column("text")], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["node", "shingles"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, n_shingles long, digest binary, registers binary, shingles array<long>")
+    few = sifted(documents(docs), "doc_id", sieve(wanted, "doc_id"))
+    return few.mapInArrow(scan, "node long, shingles array<long>")
 
 
 def buckets(sets: DataFrame) -> DataFrame:
@@ -149,14 +165,16 @@ def split_buckets(rows: DataFrame, sets: DataFrame, level: int) -> DataFrame:
     return joined.mapInArrow(scan, "node long, root long, band int, bucket long")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough: first by the estimate, then on the whole sets."""
+def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with the columns that ``table`` has for each of the two nodes."""
+    for side in ("a", "b"):
+        named = [F.col(name).alias(f"{name}_{side}") for name in table.columns if name != "node"]
+        pairs = pairs.join(table.select(F.col("node").alias(side), *named), side)
+    return pairs
+
 
-    def both(rows: DataFrame, columns: list[str]) -> DataFrame:
-        for side in ("a", "b"):
-            named = [F.col(name).alias(f"{name}_{side}") for name in columns]
-            rows = rows.join(sets.select(F.col("node").alias(side), *named), side)
-        return rows
+def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose documents are similar enough: first by the estimate, then on their whole sets."""
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,14 +185,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 yield batch.select(["a", "b"]).filter(pa.array(near))
 
     small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    sized = both(pairs, ["n_shingles", "registers"]).where(100 * small >= LEAST_PERCENT * large)
-    left = staged(sized.select("a", "b", "n_shingles_a", "n_shingles_b", "registers_a", "registers_b").mapInArrow(
-        likely, "a long, b long"), "likely-pairs")
-    marks = sieve(left.select(F.col("a").alias("node")).union(left.select("b")), "node")
-    sets = sifted(sets.select("node", "n_shingles", "shingles"), "node", marks)
+    sized = with_both(pairs, sets).where(100 * small >= LEAST_PERCENT * large).select(
+        "a", "b", "n_shingles_a", "n_shingles_b", "registers_a", "registers_b")
+    left = staged(sized.mapInArrow(likely, "a long, b long"), "likely-pairs")
+    wanted = left.select(F.col("a").alias("doc_id")).union(left.select("b"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    whole = both(left, ["n_shingles", "shingles"])
-    return whole.where(100 * common >= LEAST_PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - common)).select("a", "b")
+    total = F.size("shingles_a") + F.size("shingles_b") - common
+    return with_both(left, shingle_sets(docs, wanted)).where(100 * common >= LEAST_PERCENT * total).select("a", "b")
 
 
 def pairs_with_centres(shared: DataFrame) -> DataFrame:
@@ -225,19 +242,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that repeat a doc_id are linked by their own texts and belong together.
     Rows without doc_id are kept, with a null component_id.
     """
-    marked = staged(shingle_sets(docs), "shingle-sets")
+    marked = staged(sketches(docs), "sketches")
     named = marked.where("digest is not null and doc_id is not null")
     first = staged(named.groupBy("digest").agg(F.min("doc_id").alias("node")), "distinct-sets")
     sets = staged(named.join(first, "digest").where("doc_id = node").dropDuplicates(["digest"]).select(
-        "node", "n_shingles", "registers", "shingles"), "sets")
+        "node", "n_shingles", "registers"), "sets")
     rows = staged(buckets(sets), "buckets")
     crowds = staged(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
     shared = staged(rows.join(crowds, "bucket"), "shared-buckets")
     stars = staged(pairs_with_centres(shared), "centre-pairs")
-    links = staged(confirmed(stars, sets), "centre-links")
+    links = staged(confirmed(stars, sets, docs), "centre-links")
     left = pairs_between_groups(shared, connected_components(links), sets).join(stars, ["a", "b"], "left_anti")
-    repeated = named.join(first, "digest").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    links = links.union(confirmed(left, sets)).union(repeated.where("a < b").select("a", "b"))
+    repeated = named.select("doc_id", "digest").join(first, "digest").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+    links = links.union(confirmed(left, sets, docs)).union(repeated.where("a < b").select("a", "b"))
     roots = connected_components(links)
     groups = staged(first.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root")), "groups")
     return marked.join(groups, "digest", "left").select(

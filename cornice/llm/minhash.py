@@ -30,8 +30,6 @@ BANDS, WIDTH = 40, 6
 REGISTERS = BANDS * WIDTH
 SCALE = 1.001  # step between two register values
 LOWEST_ESTIMATE = 0.71  # six standard errors below the similarity asked for
-CROWD = 64  # buckets with more members are split by further bands before their pairs are taken
-SPLITS, LEVELS = 6, 4  # bands that split a crowded bucket, and how often that is repeated
 
 _rng = np.random.default_rng(20210101)
 _FLIPS = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -131,38 +129,16 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """``node, band, bucket``: one row for each set and band of registers."""
+    """``node, bucket``: one row for each set and band of registers."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 hashes = band_hashes(register_rows(batch.column("registers")))
                 nodes = np.repeat(batch.column("node").to_numpy(), BANDS)
-                bands = np.tile(np.arange(BANDS, dtype=np.int32), len(hashes))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes), pa.array(bands), pa.array(hashes.ravel().view(np.int64))], ["node", "band", "bucket"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(hashes.ravel().view(np.int64))], ["node", "bucket"])
 
-    return sets.select("node", "registers").mapInArrow(scan, "node long, band int, bucket long")
-
-
-def split_buckets(rows: DataFrame, sets: DataFrame, level: int) -> DataFrame:
-    """Deal the members of crowded buckets into smaller ones, each set to one for each of ``SPLITS`` further bands."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            hashes = band_hashes(register_rows(batch.column("registers")))
-            band, bucket = batch.column("band").to_numpy(), batch.column("bucket").to_numpy().view(np.uint64)
-            for i in range(SPLITS):
-                further = hashes[np.arange(len(band)), (band + 1 + level * SPLITS + i) % BANDS]
-                finer = mixed(bucket * _WEIGHTS[0] + further + np.uint64(i))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node"), batch.column("root"), batch.column("band"), pa.array(finer.view(np.int64))],
-                    ["node", "root", "band", "bucket"])
-
-    joined = rows.join(sets.select("node", "registers"), "node").select("node", "root", "band", "bucket", "registers")
-    return joined.mapInArrow(scan, "node long, root long, band int, bucket long")
+    return sets.select("node", "registers").mapInArrow(scan, "node long, bucket long")
 
 
 def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -207,26 +183,40 @@ def pairs_with_centres(shared: DataFrame) -> DataFrame:
         F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
-def pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of a bucket that lie in different groups so far; crowded buckets are split first."""
-    rows = shared.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "band", "bucket")
-    found = None
-    for level in range(LEVELS + 1):
-        rows = staged(rows, "bucket-rows")
-        open_buckets = staged(rows.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-        ).where("low < high").select("bucket", "n"), "open-buckets")
-        small = F.lit(True) if level == LEVELS else F.col("n") <= CROWD
-        members = rows.join(open_buckets.where(small), "bucket").select("bucket", "node", "root")
-        others = members.select("bucket", F.col("node").alias("b"), F.col("root").alias("other"))
-        pairs = staged(members.join(others, "bucket").where("node < b and root != other").select(
-            F.col("node").alias("a"), "b").distinct(), "pairs")
-        found = pairs if found is None else found.union(pairs)
-        crowded = open_buckets.where(~small)
-        if crowded.isEmpty():
-            break
-        rows = split_buckets(rows.join(crowded.select("bucket"), "bucket"), sets, level)
-    return found.distinct()
+def own_shingles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, own``: how many shingles each of the nodes shares with no other of them."""
+    sets = shingle_sets(docs, nodes.select(F.col("node").alias("doc_id")))
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("last"))
+    return holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+
+
+def pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of a bucket that lie in different groups so far and may be similar enough.
+
+    A partner lacks all shingles that a set has to itself, and those bound the
+    similarity of the two.  So a passage that many documents share, or a copy
+    with many changes of its own among thousands, rarely gives a pair.
+    """
+    rows = shared.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "bucket")
+    rows = staged(rows, "bucket-rows")
+    several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rows = staged(rows.join(several.select("bucket"), "bucket"), "open-buckets")
+    nodes = staged(rows.select("node").distinct(), "open-nodes")
+    counted = nodes.join(sets.select("node", F.col("n_shingles").alias("size")), "node").join(
+        own_shingles(docs, nodes), "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+    left = staged(rows.join(staged(counted, "own-shingles"), "node"), "open-rows")
+    smallest = left.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    other = F.greatest(F.col("smallest"), F.ceil(F.col("size") * LEAST_PERCENT / 100))
+    able = left.join(smallest, "bucket").where(
+        100 * (F.col("size") - F.col("own")) >= LEAST_PERCENT * (other + F.col("own"))).drop("smallest")
+    able = staged(able, "able-rows")
+    a, b = able.alias("a"), able.alias("b")
+    common = F.least(F.col("a.size") - F.col("a.own"), F.col("b.size") - F.col("b.own"))
+    either = F.greatest(F.col("a.size") + F.col("b.own"), F.col("b.size") + F.col("a.own"))
+    met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(b, met & (100 * common >= LEAST_PERCENT * either)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -252,7 +242,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = staged(rows.join(crowds, "bucket"), "shared-buckets")
     stars = staged(pairs_with_centres(shared), "centre-pairs")
     links = staged(confirmed(stars, sets, docs), "centre-links")
-    left = pairs_between_groups(shared, connected_components(links), sets).join(stars, ["a", "b"], "left_anti")
+    left = pairs_between_groups(shared, connected_components(links), sets, docs).join(stars, ["a", "b"], "left_anti")
     repeated = named.select("doc_id", "digest").join(first, "digest").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     links = links.union(confirmed(left, sets, docs)).union(repeated.where("a < b").select("a", "b"))
     roots = connected_components(links)

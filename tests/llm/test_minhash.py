@@ -50,8 +50,7 @@ def copies():
     return [(i * 3, " ".join(text)) for i, text in enumerate(made)]
 
 
-def test_equals_all_pairs(spark, copies, monkeypatch):
-    monkeypatch.setattr(minhash, "CROWD", 8)
+def test_equals_all_pairs(spark, copies):
     odd = [(5000, None), (5001, ""), (5002, " \n"), (5003, "one"), (5004, "ONE"), (5005, "two words"), (5006, "É a b"),
            (5007, "é a b"), (5008, "x y z " * 40_000), (5009, "y z x " * 40_000)]
     docs = copies + odd

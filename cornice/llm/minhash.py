@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -31,6 +31,9 @@ REGISTERS = BANDS * WIDTH
 SCALE = 1.001  # step between two register values
 LOWEST_ESTIMATE = 0.71  # six standard errors below the similarity asked for
 
+# Parity bits of a set, as 64-bit columns: two sets differ in at least as many shingles as in bits.
+PARITY = [f"parity_{i}" for i in range(8)]
+
 _rng = np.random.default_rng(20210101)
 _FLIPS = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
 _FACTORS = _rng.integers(0, 1 << 32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -59,6 +62,19 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(5000 - np.log(exponential) / np.log(SCALE)), 0, 65535).astype(np.uint16)
 
 
+def parity(hashes: np.ndarray) -> list[int]:
+    """For each of 512 places, whether an odd number of the set's hashes falls there."""
+    odd = np.bincount(hashes & (64 * len(PARITY) - 1), minlength=64 * len(PARITY)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_be_similar(a: str, b: str) -> Column:
+    """False only for pairs that surely differ in too many shingles; ``a`` and ``b`` are patterns of column names."""
+    differ = sum((F.bit_count(F.col(a.format(p)).bitwiseXOR(F.col(b.format(p)))) for p in PARITY), F.lit(0))
+    total = F.col(a.format("n_shingles")) + F.col(b.format("n_shingles"))
+    return (100 + LEAST_PERCENT) * differ <= (100 - LEAST_PERCENT) * total
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """The likeliest Jaccard similarity of each pair, given both rows of registers and both set sizes.
 
@@ -93,21 +109,23 @@ def band_hashes(rows: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, registers`` of every document; the last two are null for an empty set."""
+    """``doc_id, n_shingles, digest, registers`` and parity bits of every document; null for an empty set."""
+    names = ["n_shingles", "digest", "registers", *PARITY]
+    kinds = [pa.int64(), pa.binary(), pa.binary(), *[pa.int64()] * len(PARITY)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column("text"):
                 found = shingles(text.as_py())
-                full = (xxh3_128_digest(found.tobytes()), registers(found).tobytes()) if len(found) else (None, None)
-                rows.append((len(found), *full))
-            sizes, digests, sketched = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketched, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "registers"])
+                full = [xxh3_128_digest(found.tobytes()), registers(found).tobytes(), *parity(found)] if len(found) else []
+                rows.append([len(found), *(full or [None] * (len(names) - 1))])
+            columns = zip(*rows) if rows else [()] * len(names)
+            arrays = [pa.array(values, kind) for values, kind in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", *names])
 
-    return documents(docs).mapInArrow(scan, "doc_id long, n_shingles long, digest binary, registers binary")
+    numbers = ", ".join(f"{name} long" for name in PARITY)
+    return documents(docs).mapInArrow(scan, f"doc_id long, n_shingles long, digest binary, registers binary, {numbers}")
 
 
 def documents(docs: DataFrame) -> DataFrame:
@@ -160,8 +178,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 near = estimated_similarity(*found, *sizes) >= LOWEST_ESTIMATE
                 yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    sized = with_both(pairs, sets).where(100 * small >= LEAST_PERCENT * large).select(
+    sized = with_both(pairs, sets).where(may_be_similar("{}_a", "{}_b")).select(
         "a", "b", "n_shingles_a", "n_shingles_b", "registers_a", "registers_b")
     left = staged(sized.mapInArrow(likely, "a long, b long"), "likely-pairs")
     wanted = left.select(F.col("a").alias("doc_id")).union(left.select("b"))
@@ -203,20 +220,15 @@ def pairs_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame,
     several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rows = staged(rows.join(several.select("bucket"), "bucket"), "open-buckets")
     nodes = staged(rows.select("node").distinct(), "open-nodes")
-    counted = nodes.join(sets.select("node", F.col("n_shingles").alias("size")), "node").join(
-        own_shingles(docs, nodes), "node", "left").select("node", "size", F.coalesce("own", F.lit(0)).alias("own"))
+    counted = nodes.join(sets.drop("registers"), "node").join(own_shingles(docs, nodes), "node", "left").fillna(0, ["own"])
     left = staged(rows.join(staged(counted, "own-shingles"), "node"), "open-rows")
-    smallest = left.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    other = F.greatest(F.col("smallest"), F.ceil(F.col("size") * LEAST_PERCENT / 100))
-    able = left.join(smallest, "bucket").where(
-        100 * (F.col("size") - F.col("own")) >= LEAST_PERCENT * (other + F.col("own"))).drop("smallest")
-    able = staged(able, "able-rows")
+    size, own = F.col("n_shingles"), F.col("own")
+    smallest = left.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    other = F.greatest(F.col("smallest"), F.ceil(size * LEAST_PERCENT / 100))
+    able = staged(left.join(smallest, "bucket").where(100 * (size - own) >= LEAST_PERCENT * (other + own)), "able-rows")
     a, b = able.alias("a"), able.alias("b")
-    common = F.least(F.col("a.size") - F.col("a.own"), F.col("b.size") - F.col("b.own"))
-    either = F.greatest(F.col("a.size") + F.col("b.own"), F.col("b.size") + F.col("a.own"))
     met = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-    return a.join(b, met & (100 * common >= LEAST_PERCENT * either)).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    return a.join(b, met & may_be_similar("a.{}", "b.{}")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -236,7 +248,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = marked.where("digest is not null and doc_id is not null")
     first = staged(named.groupBy("digest").agg(F.min("doc_id").alias("node")), "distinct-sets")
     sets = staged(named.join(first, "digest").where("doc_id = node").dropDuplicates(["digest"]).select(
-        "node", "n_shingles", "registers"), "sets")
+        "node", "n_shingles", "registers", *PARITY), "sets")
     rows = staged(buckets(sets), "buckets")
     crowds = staged(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "crowds")
     shared = staged(rows.join(crowds, "bucket"), "shared-buckets")

@@ -33,6 +33,12 @@ def unquote(field) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
+def without_quotes(text) -> Column:
+    """Remove one pair of enclosing double quotes; quotes inside stay as they are."""
+    t = col_(text)
+    return F.when(t.startswith('"') & t.endswith('"') & (F.length(t) >= 2), F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
+
+
 def csv_fields(text) -> Column:
     """Split one CSV line into its fields (double quotes honoured and removed)."""
     t = col_(text)

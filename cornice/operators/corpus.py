@@ -9,13 +9,14 @@ line order is done with a blocked prefix scan (per file and block of
 
 from __future__ import annotations
 
+import copy
 import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_line, csv_fields, header_units, standardize, unquote
+from ..functions.text import clean_line, csv_fields, header_units, standardize, without_quotes
 from ..session import uncoalesced_shuffles
 from ..sources.tables import Tables
 from .sizing import broadcast_if_small
@@ -156,6 +157,12 @@ class Corpus:
         """A per-file table that several jobs join; a staged corpus writes it once."""
         return table
 
+    def only(self, files: DataFrame) -> "Corpus":
+        """The same corpus with the data lines of the given files alone; per-file tables are shared."""
+        part = copy.copy(self)
+        part.data_lines = self.data_lines.join(files.select("file_id"), "file_id", "left_semi")
+        return part
+
     # ----------------------------------------------------------------- files
     @cached_property
     def csv_files(self) -> DataFrame:
@@ -325,7 +332,7 @@ class Corpus:
         value = F.when(pos.isNotNull(), F.expr("substring(body, least(nullif(instr(body, ','), 0), nullif(instr(body, ':'), 0)) + 1)"))
         kv = logical.select("file_id", "line_no", standardize(key).alias("key"), value.alias("value"))
         kv = kv.filter(F.col("key") != "")
-        trimmed = unquote(F.trim("value"))
+        trimmed = without_quotes(F.trim("value"))
         kv = kv.withColumn("value", F.when(trimmed != "", trimmed))
         codes = broadcast_if_small(self.t.aliases.filter(F.col("scope") == "header").select(
             F.col("alias").alias("key"), "code"))
@@ -397,13 +404,18 @@ class StagedCorpus(Corpus):
         return self._read("header_wide")
 
 
-def stage_corpus(tables: Tables, stage_dir: str) -> StagedCorpus:
-    """Label the corpus and write its silver tables under ``stage_dir``."""
+def stage_corpus(tables: Tables, stage_dir: str, lines_dir: str | None = None) -> StagedCorpus:
+    """Label the corpus and write its silver tables under ``stage_dir``.
+
+    ``lines_dir`` names the folder of an earlier staging of the same lines,
+    whose cleaned lines are read instead of being made again.
+    """
     base = Corpus(tables)
     # Cleaned lines first, then the layout found in them: labelling joins the two as plain scans.
-    with uncoalesced_shuffles(base.spark):
-        base._lines.write.mode("overwrite").parquet(f"{stage_dir}/lines")
-    base._lines = base.spark.read.parquet(f"{stage_dir}/lines")
+    if lines_dir is None:
+        with uncoalesced_shuffles(base.spark):
+            base._lines.write.mode("overwrite").parquet(f"{stage_dir}/lines")
+    base._lines = base.spark.read.parquet(f"{lines_dir or stage_dir}/lines")
     base.layout.write.mode("overwrite").parquet(f"{stage_dir}/layout")
     base.layout = base.spark.read.parquet(f"{stage_dir}/layout")
     # The labelled lines feed the CPU-heavy cell parsing of every loader, so

@@ -98,6 +98,7 @@ class Points:
         kept = cols.filter(~F.col("ignore")).withColumn("key", key)
         first_pos = kept.groupBy("file_id", "key").agg(
             F.min("position").alias("pos"),
+            F.max(F.col("code").isNotNull()).alias("coded"),
             F.countDistinct(F.when(F.col("sample").isNull(), F.col("units"))).alias("n_units"),
         )
         measured = broadcast_if_small(
@@ -108,6 +109,7 @@ class Points:
         per_file = keyed.groupBy("file_id").agg(
             F.array_sort(F.collect_list(F.struct("pos", "key"))).alias("spec"),
             F.collect_set("key").alias("keys"),
+            F.collect_set(F.when(F.col("coded"), F.col("key"))).alias("coded_keys"),
             F.array_sort(F.collect_list(F.when(
                 F.col("default_units").isNotNull(),
                 F.struct(F.col("key").alias("type"), F.col("default_units").alias("units"))))).alias("measures"),
@@ -191,7 +193,7 @@ class Points:
         return rows.select(
             "file_id", "line_no", "path", "dataset", "values", "keys", "measures", "single_date",
             "latitude", "longitude", "easting", "northing", "utm_zone", "epsg", "source",
-            "datetime", "has_time",
+            "datetime", "has_time", "coded_keys",
             "o_instrument", "o_doi", "o_observer", "o_campaign", "h_campaign",
             "has_unknown", "has_unit_conflict", "unknown_names",
         )
@@ -224,12 +226,12 @@ class Points:
         r = self.rows.withColumn("measured_keys", F.transform("measures", lambda x: x["type"]))
         m = r.select("*", F.explode("measures").alias("m")).drop("measures")
         context = F.transform_values(
-            F.map_filter("values", lambda k, v: ~F.array_contains(F.col("measured_keys"), k)),
+            F.map_filter("values", lambda k, v: F.array_contains("coded_keys", k) & ~F.array_contains("measured_keys", k)),
             lambda k, v: missing_to_null(v),
         )
         m = m.withColumn("type", F.col("m.type")).withColumn("units", F.col("m.units"))
         m = m.withColumn("value", to_number(F.try_element_at("values", F.col("type"))))
-        m = m.withColumn("context", context).drop("m", "measured_keys")
+        m = m.withColumn("context", context).drop("m", "measured_keys", "coded_keys")
 
         def field(code, fallback):
             has = F.array_contains("keys", code)
@@ -243,7 +245,7 @@ class Points:
         is_freq = F.col("dataset") == FREQ_DATASET
         model = F.when(is_freq, F.format_string(FREQ_MODEL, freq)).otherwise(
             field("instrument_model", F.lit(None).cast("string")))
-        campaign = F.coalesce(field("campaign", F.col("o_campaign")), F.col("h_campaign"))
+        campaign = field("campaign", F.coalesce("o_campaign", "h_campaign"))
         name = F.coalesce(missing_to_null(get("values", "name")), missing_to_null(get("values", "pit_id")))
         m = (
             m.withColumn("frequency", freq)
@@ -325,6 +327,22 @@ def file_outcomes(rows: DataFrame) -> DataFrame:
     return per_file.select("file_id", "single_date", "first_ts", F.when(reason != "", reason).alias("reason"))
 
 
+def file_status(inputs: DataFrame, file_info: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``file_id, path, dataset, reason`` of every selected point file; reason is null where it loads.
+
+    A file without data rows loads nothing, and fails only for what its column line shows.
+    """
+    columns = file_info.select("file_id", "has_unknown", "has_unit_conflict", "unknown_names")
+    reason = (
+        F.when(F.col("has_unknown").isNull(), "no column line")
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("has_unknown"), F.concat(F.lit("unknown columns: "), F.col("unknown_names")))
+        .when(F.col("has_unit_conflict"), "a measurement has two units")
+    )
+    return inputs.join(columns, "file_id", "left").join(outcomes.select("file_id", "reason"), "file_id", "left").select(
+        "file_id", "path", "dataset", reason.alias("reason"))
+
+
 def finalize_points(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Facts of files that load, single-date files taking their first row's instant."""
     ok = outcomes.filter(F.col("reason").isNull()).select("file_id", "first_ts")

@@ -270,24 +270,19 @@ class Profiles:
 
     @cached_property
     def merge_site_details(self) -> DataFrame:
-        """One site per site name: the first file creates it, later header-only files fill in details."""
-        rec = self.site_records
-        fields = [c for c in SITE_COLUMNS + SITE_EXTRA_COLUMNS if c != "site_name"]
-        creator = F.min_by(F.struct(*fields), "order")
-        aggs = [creator.alias("first")]
-        for f in fields:
-            if f in SITE_FIXED_FIELDS:
-                continue
-            upd = F.when(F.col("header_only") & F.col(f).isNotNull(), F.col("order"))
-            aggs.append(F.max_by(F.col(f), upd).alias("u_" + f))
-        g = rec.groupBy("site_name").agg(*aggs)
-        out = [F.col("site_name")]
-        for f in fields:
-            if f in SITE_FIXED_FIELDS:
-                out.append(F.col("first." + f).alias(f))
-            else:
-                out.append(F.coalesce(F.col("u_" + f), F.col("first." + f)).alias(f))
-        return g.select(*out)
+        return merge_sites(self.site_records)
+
+
+def merge_sites(records: DataFrame) -> DataFrame:
+    """One site per site name: the first file creates it, later header-only files fill in details."""
+    fields = [c for c in SITE_COLUMNS + SITE_EXTRA_COLUMNS if c != "site_name"]
+    aggs = [F.min_by(F.struct(*fields), "order").alias("first")]
+    updated = [f for f in fields if f not in SITE_FIXED_FIELDS]
+    for f in updated:
+        given = F.when(F.col("header_only") & F.col(f).isNotNull(), F.col("order"))
+        aggs.append(F.max_by(F.col(f), given).alias("u_" + f))
+    latest = {f: F.coalesce("u_" + f, "first." + f) if f in updated else F.col("first." + f) for f in fields}
+    return records.groupBy("site_name").agg(*aggs).select("site_name", *[c.alias(f) for f, c in latest.items()])
 
 
 def link_site_observers(sites: DataFrame) -> DataFrame:

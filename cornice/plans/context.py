@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.corpus import StagedCorpus, stage_corpus
 from ..session import configure, new_output_dir
@@ -30,6 +30,12 @@ class Context:
         return self._jobs[name]
 
 
+    def with_vocabulary(self, rows: DataFrame) -> "Context":
+        """The same corpus read with a caller's vocabulary rows laid over the standard ones."""
+        tables = Tables(self.spark, self.tables.source_dir, vocabulary=rows)
+        return Context(stage_corpus(tables, new_output_dir(self.spark, "corpus"), self.corpus.stage_dir))
+
+
 def context(spark: SparkSession, source_dir: str) -> Context:
     """The staged corpus of ``source_dir``, labelling and writing it on first use."""
     configure(spark)

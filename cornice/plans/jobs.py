@@ -19,8 +19,10 @@ from ..operators.profiles import (
 )
 from ..operators.spatial import pairs_within, zone_of
 from . import comparisons
+from ..session import new_output_dir
 from .context import context
-from .warehouse import hashed_id, warehouse
+from .store import hashed_id
+from .warehouse import instruments_of, warehouse
 
 # Planar search radius of the site proximity jobs, in degrees.
 NEAR_DEGREES = 0.0005
@@ -221,10 +223,8 @@ def resolve_fact_keys(spark, source_dir):
 
 def upsert_dimension(spark, source_dir):
     """The instruments dimension: one row per (name, model) with a stable id and first file."""
-    f = warehouse(context(spark, source_dir)).load_points().filter(F.col("instrument").isNotNull())
-    g = f.groupBy(F.col("instrument").alias("name"), F.col("instrument_model").alias("model")).agg(
-        F.min("path").alias("first_file"))
-    return g.select("name", "model", hashed_id("name", "model").alias("id"), "first_file")
+    points = warehouse(context(spark, source_dir)).load_points()
+    return instruments_of(points).select("name", "model", hashed_id("name", "model").alias("id"), "first_file")
 
 
 # ---------------------------------------------------------------- profiles
@@ -611,12 +611,45 @@ def delete_where(spark, source_dir):
 
 def resume_load(spark, source_dir):
     """Resumable point and profile load: a second run skips every file that has a status."""
-    from . import maintenance
+    from . import loading
     from .warehouse import Warehouse
 
-    wh = Warehouse(context(spark, source_dir))
-    maintenance.resume_load(wh)
-    return maintenance.resume_load(wh)
+    ctx, root = context(spark, source_dir), new_output_dir(spark, "resumed")
+    loading.resume_load(Warehouse(ctx, root))
+    return loading.resume_load(Warehouse(ctx, root))
+
+
+# Vocabulary rows laid over the standard ones: radar velocities and water equivalents become measurements.
+VOCABULARY = [
+    ("point", "avgvelocity", "velocity", "m/ns", False),
+    ("point", "swe", "snow_water_equivalent", "mm", False),
+]
+
+
+def load_with_overrides(spark, source_dir, vocabulary=None):
+    """Measurement types of the point files as loaded with a caller's vocabulary rows: files and facts per type."""
+    from .warehouse import Warehouse
+
+    ctx = context(spark, source_dir)
+    rows = spark.createDataFrame(VOCABULARY if vocabulary is None else vocabulary, ctx.tables.raw("column_aliases").schema)
+    facts = Warehouse(ctx.with_vocabulary(rows)).load_points()
+    return facts.groupBy("type", "units").agg(F.countDistinct("file_id").alias("n_files"), F.count(F.lit(1)).alias("n_facts"))
+
+
+def load_by_delivery(spark, source_dir):
+    """Monthly deliveries loaded one after the other into one warehouse, and what each added."""
+    from . import loading
+    from .warehouse import Warehouse
+
+    return loading.load_by_delivery(Warehouse(context(spark, source_dir)))
+
+
+def strict_load(spark, source_dir):
+    """Every dataset loaded up to its first failing file, with that file and the reason."""
+    from . import loading
+    from .warehouse import Warehouse
+
+    return loading.strict_load(Warehouse(context(spark, source_dir)))
 
 
 def load_all_datasets(spark, source_dir):

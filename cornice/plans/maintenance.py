@@ -18,25 +18,15 @@ from ..functions.text import to_number
 from ..operators.corpus import BLOCK
 from ..operators.profiles import SMP_DATASET
 from ..operators.rasters import Radar, image_bands, image_observations, reproject_rasters, tile_grid
-from .warehouse import LAYER_FACT_COLUMNS, POINT_FACT_COLUMNS, Warehouse, hashed_id
+from .store import file_system, hashed_id, rewrite_partitions
+from .warehouse import Warehouse
 
 # Penetrometer decimation: one sample kept per block of this many rows.
 DECIMATE_EVERY = 100
 
 
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _child_names(spark, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
@@ -110,104 +100,15 @@ def delete_where(wh: Warehouse, dry_run: bool = False, **params) -> DataFrame:
         rows.append((name, int(counts["m"]), int(counts["r"])))
         if dry_run or counts["m"] == 0:
             continue
-        affected = flagged.filter("_match").select("dataset", "type").distinct()
-        affected_keys = [(r["dataset"], r["type"]) for r in affected.collect()]
-        kept = flagged.join(affected, ["dataset", "type"], "left_semi").filter(~F.col("_match")).drop("_match")
-        base = [c for c in wh.spark.read.parquet(wh.path(name)).columns]
-        stage = wh.path(f"_stage/delete-{name}-{uuid.uuid4().hex[:8]}")
-        kept = kept.select(*base)
-        kept.write.partitionBy("dataset", "type").parquet(stage)
-        staged = spark.read.schema(kept.schema).parquet(stage)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("dataset", "type").parquet(wh.path(name))
-        left = {(r["dataset"], r["type"]) for r in staged.select("dataset", "type").distinct().collect()}
-        for dataset, typ in affected_keys:
-            if (dataset, typ) not in left:
-                # The partition was written by this warehouse and now holds no fact.
-                fs, p = _fs(spark, wh.path(f"{name}/dataset={dataset}/type={typ}"))
-                fs.delete(p, True)
-        wh._loaded.pop(name, None)
-        wh._loaded[name] = spark.read.parquet(wh.path(name))
+        touched = wh.spark.createDataFrame(
+            flagged.filter("_match").select("dataset", "type").distinct().collect(), "dataset string, type string")
+        kept = flagged.join(F.broadcast(touched), ["dataset", "type"], "left_semi").filter(~F.col("_match"))
+        kept = kept.select(*wh._loaded[name].columns)
+        rewrite_partitions(kept, wh.path(name), ["dataset", "type"], touched, wh.path("_stage/deleted"))
+        wh._loaded[name] = spark.read.schema(kept.schema).parquet(wh.path(name))
     return spark.createDataFrame(rows, "table string, matched bigint, remaining bigint")
 
 
-# ------------------------------------------------------------------ resume
-def resume_load(wh: Warehouse) -> DataFrame:
-    """Load the point and profile files that have no status yet; replace facts of any file loaded again.
-
-    Facts are written before status, so a stop between the two leaves a file
-    without status: the next run loads it again and its old facts are
-    replaced, never duplicated.
-    """
-    spark = wh.spark
-    status_path = wh.path("resume/status")
-    done = spark.read.parquet(status_path).select("file_id") if _exists(spark, status_path) else None
-    for sink, inputs, loader in (
-        ("points", wh.points.load_inputs, _resume_points),
-        ("layers", wh.profiles.load_inputs, _resume_layers),
-    ):
-        todo = inputs if done is None else inputs.join(done, "file_id", "left_anti")
-        todo = wh._write(todo, f"_stage/resume-{sink}-{uuid.uuid4().hex[:8]}")
-        if todo.limit(1).count() == 0:
-            continue
-        status = loader(wh, todo)
-        status.write.mode("append").parquet(status_path)
-        done = spark.read.parquet(status_path).select("file_id")
-    return spark.read.parquet(status_path).select("file_id", "status", "n_facts")
-
-
-def _replace_facts(wh: Warehouse, name: str, new_facts: DataFrame, files: DataFrame) -> None:
-    """Write ``new_facts`` for ``files``, replacing whatever facts those files had in table ``name``."""
-    spark = wh.spark
-    path = wh.path(f"resume/{name}")
-    if _exists(spark, path):
-        old = spark.read.parquet(path)
-        # Partitions that lose old facts, and those that gain new ones, are written over whole.
-        touched = old.join(files.select("file_id"), "file_id", "left_semi").select("dataset", "type").union(
-            new_facts.select("dataset", "type")).distinct()
-        keep = old.join(touched, ["dataset", "type"], "left_semi").join(files.select("file_id"), "file_id",
-                                                                         "left_anti")
-        stage = wh.path(f"_stage/resume-{name}-{uuid.uuid4().hex[:8]}")
-        keep.unionByName(new_facts.select(*old.columns)).write.partitionBy("dataset", "type").parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("dataset", "type").parquet(path)
-    else:
-        new_facts.write.partitionBy("dataset", "type").parquet(path)
-
-
-def _resume_points(wh: Warehouse, files: DataFrame) -> DataFrame:
-    from ..operators.points import file_outcomes, finalize_points
-
-    rows = wh.points.point_rows.join(files.select("file_id"), "file_id", "left_semi")
-    staged = wh._write(rows, f"_stage/resume-rows-{uuid.uuid4().hex[:8]}")
-    outcomes = file_outcomes(staged)
-    facts = finalize_points(staged, outcomes).select(*POINT_FACT_COLUMNS, "dataset")
-    facts = wh._write(facts, f"_stage/resume-facts-{uuid.uuid4().hex[:8]}")
-    _replace_facts(wh, "points", facts, files)
-    counts = facts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    st = files.join(outcomes.select("file_id", "reason"), "file_id", "left").join(counts, "file_id", "left")
-    has_cols = wh.points.file_info.select("file_id", F.lit(True).alias("hc"))
-    st = st.join(has_cols, "file_id", "left")
-    failed = F.col("reason").isNotNull() | F.col("hc").isNull()
-    return st.select("file_id", F.when(failed, "failed").otherwise("loaded").alias("status"),
-                     F.when(failed, F.lit(0)).otherwise(F.coalesce("n", F.lit(0))).cast("long").alias("n_facts"))
-
-
-def _resume_layers(wh: Warehouse, files: DataFrame) -> DataFrame:
-    pr = wh.profiles
-    status = pr.load_status.join(files.select("file_id"), "file_id", "left_semi")
-    status = wh._write(status, f"_stage/resume-lstatus-{uuid.uuid4().hex[:8]}")
-    rows = pr.layer_rows.join(status.filter(F.col("status") == "loaded").select("file_id"), "file_id",
-                              "left_semi").select(*LAYER_FACT_COLUMNS, "dataset")
-    facts = wh._write(rows, f"_stage/resume-layers-{uuid.uuid4().hex[:8]}")
-    _replace_facts(wh, "layers", facts, files)
-    counts = facts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    st = status.join(counts, "file_id", "left")
-    return st.select("file_id", "status",
-                     F.when(F.col("status") == "failed", F.lit(0)).otherwise(F.coalesce("n", F.lit(0)))
-                     .cast("long").alias("n_facts"))
-
-
 # ------------------------------------------------------------ all datasets
 def load_radar_scenes(wh: Warehouse) -> DataFrame:
     """Warp radar bands to their scene's UTM zone and write them as tiles, each linked to its observation.
@@ -226,13 +127,9 @@ def load_radar_scenes(wh: Warehouse) -> DataFrame:
     observations = image_observations(bands)
     wh._write(observations.withColumn("id", hashed_id("name", "date", "instrument", "doi")), "observations/images")
     for table, column in (("campaigns", "campaign"), ("observers", "observer"), ("dois", "doi")):
-        names = bands.select(F.col(column).alias("name")).filter("name is not null").distinct()
-        wh._write(names.withColumn("id", hashed_id("name")), f"{table}/images")
-    types = bands.select(F.col("type").alias("name"), "units", F.lit(False).alias("derived")).distinct()
-    wh._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/images")
-    instruments = bands.select(F.col("instrument").alias("name"), F.lit(None).cast("string").alias("model")).filter(
-        "name is not null").distinct()
-    wh._write(instruments.withColumn("id", hashed_id("name", "model")), "instruments/images")
+        wh.upsert_names(table, bands, column)
+    no_model = F.lit(None).cast("string")
+    wh.upsert_types_and_instruments(bands.withColumns({"instrument_model": no_model, "path": no_model}))
     wh._loaded["images"] = tiles
     return tiles
 
@@ -337,10 +234,10 @@ def export_decimated_profiles(wh: Warehouse, out_dir: str) -> DataFrame:
     written = wh.path(f"_stage/export-{uuid.uuid4().hex[:8]}")
     meta.unionByName(head).unionByName(body).repartition("file_id").sortWithinPartitions(
         "file_id", "section", "number").select("file_id", "text").write.partitionBy("file_id").text(written)
-    fs, target = _fs(spark, out_dir)
+    fs, target = file_system(spark, out_dir)
     fs.mkdirs(target)
     for row in todo.toLocalIterator():
         folder = f"{written}/file_id={row.file_id}"
         part = next(n for n in _child_names(spark, folder) if n.startswith("part-"))
-        fs.rename(_fs(spark, f"{folder}/{part}")[1], _fs(spark, f"{out_dir}/{row.name}")[1])
+        fs.rename(file_system(spark, f"{folder}/{part}")[1], file_system(spark, f"{out_dir}/{row.name}")[1])
     return kept

@@ -24,25 +24,34 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.points import POINT_FACT_COLUMNS, Points, build_observations, file_outcomes, finalize_points
+from ..operators.points import (
+    POINT_FACT_COLUMNS, Points, build_observations, file_outcomes, file_status, finalize_points,
+)
 from ..operators.profiles import Profiles, link_site_observers
 from ..operators.stations import load_station_series
 from ..operators.summaries import Summaries
 from ..session import new_output_dir
 from .context import Context
+from .store import get_or_create, hashed_id
 
 STATION_DATASET = "station_series"
 LAYER_FACT_COLUMNS = ["file_id", "line_no", "type", "sample", "depth", "bottom_depth", "value", "value_num",
                       "units", "site_name", "comments"]
 
 
-def hashed_id(*cols) -> F.Column:
-    """64-bit id of a natural key; nulls are distinct from every text (keys hashed as JSON).
+def instruments_of(facts: DataFrame) -> DataFrame:
+    """Distinct instruments and models of facts, each with the first file (by path) that brings it."""
+    return facts.filter(F.col("instrument").isNotNull()).groupBy(
+        F.col("instrument").alias("name"), F.col("instrument_model").alias("model")).agg(F.min("path").alias("first_file"))
 
-    Parts are named by place, so that a fact's columns and a dimension's give the same id.
-    """
-    parts = [(F.col(c) if isinstance(c, str) else c).alias(f"part{i}") for i, c in enumerate(cols)]
-    return F.xxhash64(F.to_json(F.struct(*parts)))
+
+def with_counts(reasons: DataFrame, facts: DataFrame, sink: str) -> DataFrame:
+    """The status of each file: loaded or failed (with the reason), and the facts that it gave."""
+    counts = facts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_facts"))
+    return reasons.join(counts, "file_id", "left").select(
+        "file_id", "path", "dataset", F.lit(sink).alias("sink"),
+        F.when(F.col("reason").isNull(), "loaded").otherwise("failed").alias("status"),
+        "reason", F.coalesce("n_facts", F.lit(0)).cast("long").alias("n_facts"))
 
 
 class Warehouse:
@@ -69,83 +78,54 @@ class Warehouse:
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return self._write(df, f"_stage/{name}-{uuid.uuid4().hex[:8]}")
 
+    def upsert(self, dimension: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Add the keys that a dimension lacks; all loads share one table per dimension. Returns the rows added."""
+        return get_or_create(rows, self.path(dimension), key, self.path("_stage/dimensions"))
+
+    def upsert_types_and_instruments(self, facts: DataFrame, derived: bool = False) -> DataFrame:
+        """Look up or add the measurement types and instruments of new facts; returns the instruments added."""
+        types = facts.select(F.col("type").alias("name"), "units", F.lit(derived).alias("derived")).distinct()
+        self.upsert("measurement_types", types, ["name", "units", "derived"])
+        return self.upsert("instruments", instruments_of(facts), ["name", "model"])
+
+    def upsert_names(self, dimension: str, names: DataFrame, column: str) -> None:
+        """Look up or add the distinct values of a column in a dimension of names."""
+        self.upsert(dimension, names.select(F.col(column).alias("name")).filter("name is not null").distinct(), ["name"])
+
     # --------------------------------------------------------------- points
-    def load_points(self, only_files: DataFrame | None = None) -> DataFrame:
-        """Load point files: facts, observations, types, instruments, status and quarantine."""
-        if "points" in self._loaded and only_files is None:
+    def load_points(self) -> DataFrame:
+        """Load all point files: facts, observations, dimensions, status and quarantine."""
+        if "points" in self._loaded:
             return self._loaded["points"]
         p = self.points
-        rows = p.point_rows
-        inputs = p.load_inputs
-        if only_files is not None:
-            rows = rows.join(only_files.select("file_id"), "file_id", "left_semi")
-            inputs = inputs.join(only_files.select("file_id"), "file_id", "left_semi")
-        rows = rows.join(inputs.select("file_id"), "file_id", "left_semi")
-        staged = self._stage(rows, "point_rows")
+        staged = self._stage(p.point_rows.join(p.load_inputs.select("file_id"), "file_id", "left_semi"), "point_rows")
         outcomes = file_outcomes(staged)
-        # A file with a column line and no data rows loads nothing and fails nothing.
-        has_columns = p.file_info.select("file_id", F.lit(True).alias("has_columns"))
-        status = (
-            inputs.join(outcomes.select("file_id", "reason"), "file_id", "left")
-            .join(has_columns, "file_id", "left")
-            .select("file_id", "path", "dataset",
-                    F.when(F.col("has_columns").isNull(), F.lit("no column line"))
-                    .otherwise(F.col("reason")).alias("reason"))
-        )
-        facts = finalize_points(staged, outcomes)
-        facts = self._write(facts, "points", ["dataset", "type"])
-        counts = facts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_facts"))
-        status = status.join(counts, "file_id", "left").select(
-            "file_id", "path", "dataset", F.lit("points").alias("sink"),
-            F.when(F.col("reason").isNull(), "loaded").otherwise("failed").alias("status"),
-            "reason", F.coalesce("n_facts", F.lit(0)).cast("long").alias("n_facts"))
-        status = self._write(status, "status/points")
-        self._write(status.filter(F.col("status") == "failed"), "quarantine/points")
-        self._write_point_dimensions(facts)
+        facts = self._write(finalize_points(staged, outcomes), "points", ["dataset", "type"])
+        self._write_status(file_status(p.load_inputs, p.file_info, outcomes), facts, "points")
+        self._write(build_observations(facts).withColumn("id", hashed_id("name", "date", "doi")), "observations/points")
+        self.upsert_types_and_instruments(facts)
+        self.upsert_names("campaigns", facts, "campaign")
+        self.upsert_names("dois", facts, "doi")
         self._loaded["points"] = facts
         return facts
 
-    def _write_point_dimensions(self, facts: DataFrame) -> None:
-        obs = build_observations(facts)
-        self._write(obs.withColumn("id", hashed_id("name", "date", "doi")), "observations")
-        types = facts.select(F.col("type").alias("name"), "units", F.lit(False).alias("derived")).distinct()
-        self._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/points")
-        instruments = facts.filter(F.col("instrument").isNotNull()).groupBy(
-            F.col("instrument").alias("name"), F.col("instrument_model").alias("model")).agg(
-            F.min("path").alias("first_file"))
-        self._write(instruments.withColumn("id", hashed_id("name", "model")), "instruments/points")
-        self._write(facts.select(F.col("campaign").alias("name")).filter("name is not null").distinct()
-                    .withColumn("id", hashed_id("name")), "campaigns/points")
-        self._write(facts.select(F.col("doi")).filter("doi is not null").distinct()
-                    .withColumn("id", hashed_id("doi")), "dois/points")
+    def _write_status(self, reasons: DataFrame, facts: DataFrame, sink: str) -> None:
+        status = self._write(with_counts(reasons, facts, sink), f"status/{sink}")
+        self._write(status.filter(F.col("status") == "failed"), f"quarantine/{sink}")
 
     def point_facts(self) -> DataFrame:
         return self.load_points().select(*POINT_FACT_COLUMNS)
 
     # --------------------------------------------------------------- layers
-    def load_profiles(self, only_files: DataFrame | None = None) -> DataFrame:
-        """Load profile files: layers, status and quarantine (sites are loaded by :meth:`load_sites`)."""
-        if "layers" in self._loaded and only_files is None:
+    def load_profiles(self) -> DataFrame:
+        """Load all profile files: layers, dimensions, status and quarantine (sites by :meth:`load_sites`)."""
+        if "layers" in self._loaded:
             return self._loaded["layers"]
-        pr = self.profiles
-        status = pr.load_status
-        rows = pr.layer_rows
-        if only_files is not None:
-            status = status.join(only_files.select("file_id"), "file_id", "left_semi")
-        rows = rows.join(status.filter(F.col("status") == "loaded").select("file_id"), "file_id", "left_semi")
-        facts = self._write(rows, "layers", ["dataset", "type"])
-        counts = facts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_facts"))
-        status = status.join(counts, "file_id", "left").select(
-            "file_id", "path", "dataset", F.lit("layers").alias("sink"), "status", "reason",
-            F.coalesce("n_facts", F.lit(0)).cast("long").alias("n_facts"))
-        status = self._write(status, "status/layers")
-        self._write(status.filter(F.col("status") == "failed"), "quarantine/layers")
-        types = facts.select(F.col("type").alias("name"), "units", F.lit(False).alias("derived")).distinct()
-        self._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/layers")
-        instruments = facts.filter(F.col("instrument").isNotNull()).groupBy(
-            F.col("instrument").alias("name"), F.col("instrument_model").alias("model")).agg(
-            F.min("path").alias("first_file"))
-        self._write(instruments.withColumn("id", hashed_id("name", "model")), "instruments/layers")
+        status = self._stage(self.profiles.load_status, "profile_status")
+        loaded = status.filter("reason is null").select("file_id")
+        facts = self._write(self.profiles.layer_rows.join(loaded, "file_id", "left_semi"), "layers", ["dataset", "type"])
+        self._write_status(status, facts, "layers")
+        self.upsert_types_and_instruments(facts)
         self._loaded["layers"] = facts
         return facts
 
@@ -158,12 +138,9 @@ class Warehouse:
             return self._loaded["sites"]
         sites = self._write(self.profiles.merge_site_details, "sites")
         self._write(link_site_observers(sites), "site_observers")
-        self._write(sites.select(F.explode("observers").alias("name")).select(F.trim("name").alias("name"))
-                    .filter("name != ''").distinct().withColumn("id", hashed_id("name")), "observers")
-        self._write(sites.select(F.col("campaign").alias("name")).filter("name is not null").distinct()
-                    .withColumn("id", hashed_id("name")), "campaigns/sites")
-        self._write(sites.select("doi").filter("doi is not null").distinct()
-                    .withColumn("id", hashed_id("doi")), "dois/sites")
+        self.upsert_names("observers", link_site_observers(sites), "observer")
+        self.upsert_names("campaigns", sites, "campaign")
+        self.upsert_names("dois", sites, "doi")
         self._loaded["sites"] = sites
         return sites
 
@@ -185,8 +162,7 @@ class Warehouse:
         obs = facts.groupBy("pit_id", "instrument", F.to_date("datetime").alias("date")).agg(
             F.count(F.lit(1)).alias("n_points"), F.min("campaign").alias("campaign"))
         self._write(obs.withColumn("id", hashed_id("pit_id", "instrument", "date")), "observations/summaries")
-        types = facts.select(F.col("type").alias("name"), "units", F.lit(True).alias("derived")).distinct()
-        self._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/summaries")
+        self.upsert_types_and_instruments(facts.withColumn("instrument_model", F.lit(None).cast("string")), derived=True)
         self._loaded["summaries"] = facts
         return facts
 
@@ -197,10 +173,9 @@ class Warehouse:
         series = self._write(load_station_series(self.ctx.tables), "station_points", ["type"])
         self._write(series.select("station", "campaign").distinct()
                     .withColumn("id", hashed_id("station")), "observations/stations")
-        types = series.select(F.col("type").alias("name"), "units", F.lit(False).alias("derived")).distinct()
-        self._write(types.withColumn("id", hashed_id("name", "units", "derived")), "measurement_types/stations")
-        self._write(types.select(F.col("name").alias("name")).withColumn("model", F.lit(None).cast("string"))
-                    .withColumn("id", hashed_id("name", "model")), "instruments/stations")
+        measured = series.select("type", "units", F.col("type").alias("instrument"), F.lit(None).cast("string").alias(
+            "instrument_model"), F.lit(None).cast("string").alias("path"))
+        self.upsert_types_and_instruments(measured)
         self._loaded["stations"] = series
         return series
 

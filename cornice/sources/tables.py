@@ -49,13 +49,27 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df
 
 
+def layered_vocabulary(standard: DataFrame, caller: DataFrame) -> DataFrame:
+    """The vocabulary in which a caller's row replaces the standard one of the same scope and alias, or is added.
+
+    Should the caller give several rows for one alias, the first in order of
+    code, units and ignore counts, whatever order they come in.
+    """
+    columns = standard.columns
+    layers = caller.select(*columns, F.lit(0).alias("layer")).unionByName(standard.select(*columns, F.lit(1).alias("layer")))
+    chosen = F.min(F.struct("layer", "code", "units", "ignore")).alias("row")
+    return layers.groupBy("scope", "alias").agg(chosen).select("scope", "alias", "row.code", "row.units", "row.ignore")
+
+
 class Tables:
     """The raw tables of one corpus folder, each read once per plan."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, lines: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, lines: DataFrame | None = None,
+                 vocabulary: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self._lines = lines
+        self._vocabulary = vocabulary
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -72,7 +86,11 @@ class Tables:
 
     @cached_property
     def aliases(self) -> DataFrame:
-        return self.raw("column_aliases").dropDuplicates(["scope", "alias"])
+        """The standard vocabulary, or the caller's rows laid over it."""
+        standard = self.raw("column_aliases")
+        if self._vocabulary is None:
+            return standard.dropDuplicates(["scope", "alias"])
+        return layered_vocabulary(standard, self._vocabulary)
 
     @cached_property
     def options(self) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..operators.corpus import stage_corpus
 from ..operators.points import Points, file_outcomes, finalize_points
 from ..operators.stations import LOGGER_OFFSET, melt_station_rows, normalize_station_rows
+from ..plans.store import replace_by_file
 from ..session import configure, new_output_dir
 from ..sources.tables import SCHEMAS, Tables
 
@@ -101,21 +102,12 @@ def point_load_stream(spark: SparkSession, source_dir: str, root: str, source: D
         rows = points.point_rows.join(inputs.select("file_id"), "file_id", "left_semi")
         staged_path = f"{root}/stage/batch={batch_id}/rows"
         rows.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        staged = spark.read.schema(rows.schema).parquet(staged_path)
         facts = finalize_points(staged, file_outcomes(staged)).select(
             "file_id", "line_no", "type", "value", "units", "datetime", "latitude", "longitude", "elevation",
             "instrument", "instrument_model", "campaign", "doi", "observation",
             (F.col("file_id") % 1024).cast("int").alias("file_bucket"))
-        # Replace every fact of the touched files: rewrite their buckets from a staged copy.
-        buckets = touched.select((F.col("file_id") % 1024).cast("int").alias("file_bucket")).distinct()
-        merged = facts
-        if _exists(spark, facts_path):
-            old = spark.read.parquet(facts_path).join(buckets, "file_bucket", "left_semi") \
-                .join(touched, "file_id", "left_anti")
-            merged = old.unionByName(facts)
-        merge_path = f"{root}/stage/batch={batch_id}/merged"
-        merged.write.mode("overwrite").partitionBy("file_bucket").parquet(merge_path)
-        _overwrite_partitions(spark.read.parquet(merge_path), facts_path, ["file_bucket"])
+        replace_by_file(facts, facts_path, touched, ["file_bucket"], f"{root}/stage/replaced")
 
     query = (stream.writeStream.foreachBatch(upsert)
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -123,12 +115,6 @@ def point_load_stream(spark: SparkSession, source_dir: str, root: str, source: D
     return query, facts_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_point_load(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_output_dir(spark, "point-stream")
     query, facts = point_load_stream(spark, source_dir, root)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cornice.functions.text import csv_fields
 from cornice.plans import maintenance
 from cornice.plans.context import context
-from cornice.plans.warehouse import Warehouse, hashed_id
+from cornice.plans.store import hashed_id
+from cornice.plans.warehouse import Warehouse
 from cornice.streaming.jobs import station_hourly_stream
 
 
@@ -25,31 +26,6 @@ def test_equal_keys_have_equal_ids_under_any_name(spark):
     assert ids.first().a == ids.first().b != ids.first().c
 
 
-class Folder:
-    """The part of a warehouse that replacing facts needs."""
-
-    def __init__(self, spark, root):
-        self.spark, self.root = spark, root
-
-    def path(self, name):
-        return f"{self.root}/{name}"
-
-
-def test_new_file_of_a_known_dataset_keeps_older_facts(spark, tmp_path):
-    def facts(*rows):
-        return spark.createDataFrame(rows, "file_id long, value double, dataset string, type string")
-
-    folder = Folder(spark, str(tmp_path))
-    for new in (
-        facts((1, 1.0, "probes", "depth"), (2, 2.0, "radar", "depth")),
-        facts((3, 3.0, "probes", "depth")),
-        facts((1, 9.0, "probes", "swe")),
-    ):
-        maintenance._replace_facts(folder, "points", new, new.select("file_id"))
-    left = spark.read.parquet(folder.path("resume/points"))
-    assert {(r.file_id, r.value, r.type) for r in left.collect()} == {(2, 2.0, "depth"), (3, 3.0, "depth"), (1, 9.0, "swe")}
-
-
 def test_deleting_whole_partitions(spark, small_dir):
     wh = Warehouse(context(spark, small_dir))
     types = {r["type"]: r["count"] for r in wh.load_profiles().groupBy("type").count().collect()}

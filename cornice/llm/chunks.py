@@ -25,15 +25,22 @@ def cut_points(data: np.ndarray) -> np.ndarray:
 
     A gear hash of the last 32 bytes ends a chunk where its top bits are zero,
     so that chunks fall into step again soon after an insertion.  The hash of
-    every position comes from five doublings of the covered width.
+    every position comes from five doublings of the covered width.  Cuts never
+    split a character of UTF-8: they move to its first byte.
     """
     gear = GEAR[data]
     for width in (1, 2, 4, 8, 16):
         gear[width:] = gear[width:] + (gear[:-width] << np.uint32(width))
+    inside = np.append(data & 0xC0 == 0x80, False)
+
+    def border(at: int) -> int:
+        return next((at - back for back in range(4) if not inside[at - back]), at)
+
     ends, last = [], 0
     for end in [*(np.flatnonzero(gear >> np.uint32(32 - CUT_BITS) == 0) + 1).tolist(), len(data)]:
+        end = border(end)
         while end - last > LONGEST:
-            last += LONGEST
+            last = border(last + LONGEST)
             ends.append(last)
         if end - last >= SHORTEST or end == len(data) > last:
             ends.append(end)
@@ -96,8 +103,7 @@ def drop_passages(docs: DataFrame, passage_bytes: int = PASSAGE_BYTES) -> DataFr
                 long = ends - starts >= passage_bytes
                 starts, ends = starts[long].tolist(), ends[long].tolist()
                 kept = text and b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-                # a chunk may end inside a character; what is left of it goes
-                kept = None if kept is None else kept.decode(errors="ignore")
+                kept = None if kept is None else kept.decode(errors="replace")
                 rows.append((doc_id, kept, len(text or b""), sum(ends) - sum(starts), len(starts)))
             names = schema.replace(" long", "").replace(" string", "").split(", ")
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]

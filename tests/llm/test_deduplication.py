@@ -55,6 +55,33 @@ def test_passages_keep_one_occurrence(docs, texts):
     assert "".join(r.text or "" for r in rows).count(prose(1000, 60)) == 1
 
 
+def test_kept_and_removed_bytes_add_up_in_any_script(spark):
+    rng = np.random.default_rng(3)
+    signs = [chr(0x4E00 + int(c)) for c in rng.integers(0, 3000, 4000)]
+    shared = "".join(signs[:400])
+    rows = [(i, "".join(signs[400 + 90 * i : 490 + 90 * i]) + shared + "é🙂" * i) for i in range(20)]
+    got = chunks.drop_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [len(r.text.encode()) + r.n_removed for r in got] == [r.n_bytes for r in got]
+    assert all(r.n_removed > 800 for r in got[1:]) and got[0].text == rows[0][1]
+    assert all(r.text.startswith(text[:90]) for r, (_, text) in zip(got, rows))
+
+
+def test_passages_match_a_plain_pass_over_the_chunks(spark):
+    base = [prose(i, 90) for i in range(12)]
+    rows = [(i, base[i % 12] + " " + prose(100 + i, 30) + " " + base[(i * 5 + 1) % 12]) for i in range(30)]
+    seen, want = set(), []
+    for _, text in rows:
+        data, start, runs = text.encode(), 0, [[0, 0]]
+        for end in chunks.cut_points(np.frombuffer(data, np.uint8)).tolist():
+            if data[start:end] in seen:
+                runs = runs[:-1] + [[runs[-1][0], end]] if runs[-1][1] == start else [*runs, [start, end]]
+            seen.add(data[start:end])
+            start = end
+        want.append(sum(b - a for a, b in runs if b - a >= chunks.PASSAGE_BYTES))
+    got = chunks.drop_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_removed for r in got] == want and sum(want) > 5000
+
+
 def test_chunks_fall_into_step_after_an_insertion():
     text = prose(9, 400).encode()
     moved = b"inserted " + text
@@ -88,6 +115,34 @@ def test_lines_shared_by_a_site_go_below_long_common_footers(spark):
     assert got == {**dict(enumerate(bodies)), 0: rows[0][1], **dict(copies)}
 
 
+def test_lines_that_share_only_a_beginning_keep_their_endings(spark):
+    rows = [(i, f"{prose(i, 12)}\nThe capital of the country {prose(400 + i, 3)}") for i in range(20)]
+    rows += [(100 + i, f"{prose(50 + i, 12)}\n{i} {i * i} {i + 3} kg") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in templates.drop_recurring_lines(docs).collect()} == dict(rows)
+
+
+def test_recurring_lines_match_a_plain_count(spark):
+    rng = np.random.default_rng(8)
+    pool = [prose(500 + i, 4 + i) + (f" of %d" if i % 3 else "") for i in range(40)]
+    rows = []
+    for i in range(60):
+        shared = [pool[int(p)] for p in rng.choice(40, 3, replace=False)]
+        rows.append((i, "\n".join([prose(1000 + i, 40), *(s % i if "%d" in s else s for s in shared)])))
+    groups: dict[str, list[int]] = {}
+    form = {line: " ".join("<*>" if any(map(str.isdigit, w)) else w for w in line.split()) for _, t in rows for line in t.split("\n")}
+    for i, text in rows:
+        for line in set(text.split("\n")):
+            groups.setdefault(form[line], []).append(i)
+    recurs = {t for t, where in groups.items() if len(where) >= (2 if len(t.split()) >= 20 else 5)}
+    want = {
+        i: "\n".join(line for line in text.split("\n") if form[line] not in recurs or groups[form[line]][0] == i)
+        for i, text in rows
+    }
+    got = templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), fewest_families=5)
+    assert {r.doc_id: r.text for r in got.collect()} == want and want != dict(rows)
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([b" ".join(words)] if words else [])

@@ -20,6 +20,7 @@ from ..functions.text import clean_line, csv_fields, header_units, standardize,
 from ..session import uncoalesced_shuffles
 from ..sources.tables import Tables
 from .sizing import broadcast_if_small
+from .spatial import zone_cells
 
 # Lines per block of the prefix scan; bounds the rows one window task sorts.
 BLOCK = 4096
@@ -174,10 +175,20 @@ class Corpus:
             .select("file_id", "path", "name", "dataset", "sink")
         )
 
+    @cached_property
+    def zone_index(self) -> DataFrame:
+        """The time-zone polygons by grid cell."""
+        return self.per_file("zone_index", zone_cells(self.t.zones))
+
     @cached_property
     def inputs(self) -> DataFrame:
         return select_inputs(self.t)
 
+    @property
+    def cleaned_lines(self) -> DataFrame:
+        """Distinct lines of listed CSV files without byte-order marks and carriage returns."""
+        return self._lines.select("file_id", "line_no", "text")
+
     # ---------------------------------------------------------------- layout
     @cached_property
     def _lines(self) -> DataFrame:
@@ -371,9 +382,10 @@ class StagedCorpus(Corpus):
     job start from column-pruned Parquet scans.
     """
 
-    def __init__(self, tables: Tables, stage_dir: str):
+    def __init__(self, tables: Tables, stage_dir: str, lines_dir: str | None = None):
         super().__init__(tables)
         self.stage_dir = stage_dir
+        self.lines_dir = lines_dir or stage_dir
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.stage_dir}/{name}")
@@ -383,6 +395,10 @@ class StagedCorpus(Corpus):
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.lines_dir}/lines")
+
     @cached_property
     def layout(self) -> DataFrame:
         return self._read("layout")
@@ -428,4 +444,4 @@ def stage_corpus(tables: Tables, stage_dir: str, lines_dir: str | None = None) -
     Corpus.header_metadata.func(staged).write.mode("overwrite").parquet(f"{stage_dir}/header_metadata")
     hw = StagedCorpus(tables, stage_dir)
     Corpus.header_wide.func(hw).write.mode("overwrite").parquet(f"{stage_dir}/header_wide")
-    return StagedCorpus(tables, stage_dir)
+    return StagedCorpus(tables, stage_dir, lines_dir)

@@ -21,7 +21,7 @@ from ..functions.times import (
     add_clock_micros, add_day_of_year_instant, at_time, parse_date, parse_datetime,
 )
 from .corpus import Corpus
-from .spatial import zone_column, zone_cells
+from .spatial import zone_column
 from .sizing import broadcast_if_small
 
 # Datasets of one-row-per-pit summaries: bulk files have their own reader.
@@ -166,7 +166,7 @@ class Points:
         summary = F.col("dataset") == SUMMARY_DATASET
         rows = rows.withColumn("_zlat", F.when(summary, F.col("latitude"))) \
             .withColumn("_zlon", F.when(summary, F.col("longitude")))
-        rows = zone_column(rows, "_zlat", "_zlon", zone_cells(self.t.zones), "row_zone").drop("_zlat", "_zlon")
+        rows = zone_column(rows, "_zlat", "_zlon", self.c.zone_index, "row_zone").drop("_zlat", "_zlon")
         zone = F.when(F.col("dataset") == SUMMARY_DATASET, F.col("row_zone")).otherwise(F.col("input_zone"))
 
         for k in ("datetime", "date", "time", "utcyear", "utcdoy", "utctod"):

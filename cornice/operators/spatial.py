@@ -1,8 +1,8 @@
 """Spatial joins without cartesian products: grid-cell equi-joins, then exact tests.
 
-* Point in polygon: polygons are cut into the 1-degree cells their bounding
-  box covers; a point joins only the polygons of its own cell, then a ray
-  casting test over the ring decides.
+* Point in polygon: every polygon is cut into grid cells.  A cell holds the
+  border edges that cross it and whether its corner lies inside, so a point
+  meets only the few edges of its own cell, however long the polygon's ring.
 * Within distance: points are binned into square cells of side ``d``; each
   point joins the points of its own and the 8 neighbouring cells, so every
   pair within ``d`` is found exactly once with an equi-join.
@@ -10,58 +10,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from .sizing import broadcast_if_small
 
-POLYGON_CELL_DEG = 1.0
+ZONE_CELL_DEG = 0.25
+# Grid lines lie off the round degrees that borders and their corners like to follow.
+GRID_SHIFT_DEG = 0.0314159265
+# Edges also count for cells that they miss by less than this, so that rounding loses none.
+EDGE_MARGIN_DEG = 1e-9
 
 
-def _inside_ring(x: Column, y: Column, ring_x: Column, ring_y: Column) -> Column:
-    """Even-odd ray casting of (x, y) against a closed ring given as two arrays."""
-    n = F.size(ring_x)
+def _cell(degrees: Column) -> Column:
+    return F.floor((degrees - GRID_SHIFT_DEG) / ZONE_CELL_DEG).cast("int")
 
-    def edge(acc, i):
-        xi = F.element_at(ring_x, i + 1)
-        yi = F.element_at(ring_y, i + 1)
-        xj = F.element_at(ring_x, i + 2)
-        yj = F.element_at(ring_y, i + 2)
-        crosses = ((yi > y) != (yj > y)) & (x < (xj - xi) * (y - yi) / (yj - yi) + xi)
-        return acc + F.when(crosses, 1).otherwise(0)
 
-    hits = F.aggregate(F.sequence(F.lit(0), n - 2), F.lit(0), edge)
-    return (hits % 2) == 1
+def _grid_line(cell: Column) -> Column:
+    return cell * ZONE_CELL_DEG + GRID_SHIFT_DEG
 
 
-def polygon_cells(zones: DataFrame) -> DataFrame:
-    """Zone polygons exploded to the grid cells of their bounding boxes."""
-    bb = zones.select(
-        "zone_name", "ring_lon", "ring_lat",
-        F.floor(F.array_min("ring_lon") / POLYGON_CELL_DEG).cast("int").alias("x0"),
-        F.floor(F.array_max("ring_lon") / POLYGON_CELL_DEG).cast("int").alias("x1"),
-        F.floor(F.array_min("ring_lat") / POLYGON_CELL_DEG).cast("int").alias("y0"),
-        F.floor(F.array_max("ring_lat") / POLYGON_CELL_DEG).cast("int").alias("y1"),
+def _height_at(edge, x: Column) -> Column:
+    """Where the line through an edge meets the vertical at ``x``."""
+    return edge["y1"] + (edge["y2"] - edge["y1"]) * (x - edge["x1"]) / (edge["x2"] - edge["x1"])
+
+
+def _place_at(edge, y: Column) -> Column:
+    """Where the line through an edge meets the horizontal at ``y``."""
+    return edge["x1"] + (edge["x2"] - edge["x1"]) * (y - edge["y1"]) / (edge["y2"] - edge["y1"])
+
+
+def ring_edges(zones: DataFrame) -> DataFrame:
+    """``ring, zone_name, edge``: one row per border edge; rings are told apart by a hash of their vertices."""
+    edges = F.transform(
+        F.sequence(F.lit(1), F.size("ring_lon") - 1),
+        lambda i: F.struct(
+            F.element_at("ring_lon", i).alias("x1"), F.element_at("ring_lat", i).alias("y1"),
+            F.element_at("ring_lon", i + 1).alias("x2"), F.element_at("ring_lat", i + 1).alias("y2"),
+        ),
     )
-    return bb.select(
-        "zone_name", "ring_lon", "ring_lat",
-        F.explode(F.sequence("x0", "x1")).alias("cx"), "y0", "y1",
-    ).select("zone_name", "ring_lon", "ring_lat", "cx", F.explode(F.sequence("y0", "y1")).alias("cy"))
+    return zones.where(F.size("ring_lon") > 3).select(
+        F.xxhash64("zone_name", "ring_lon", "ring_lat").alias("ring"), "zone_name", F.explode(edges).alias("edge"))
+
+
+def _edges_by_cell(edges: DataFrame) -> DataFrame:
+    """Edges with every cell they cross: column by column, the rows between their heights at its two sides."""
+    e = F.col("edge")
+    west, east = F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"])
+    columns = F.sequence(_cell(west - EDGE_MARGIN_DEG), _cell(east + EDGE_MARGIN_DEG))
+    spread = edges.withColumn("cx", F.explode(columns))
+    sides = [F.least(F.greatest(_grid_line(F.col("cx") + i), west), east) for i in (0, 1)]
+    steep = e["x1"] == e["x2"]
+    heights = [F.when(steep, y).otherwise(_height_at(e, x)) for y, x in zip((e["y1"], e["y2"]), sides)]
+    rows = F.sequence(_cell(F.least(*heights) - EDGE_MARGIN_DEG), _cell(F.greatest(*heights) + EDGE_MARGIN_DEG))
+    return spread.select("ring", "zone_name", "cx", F.explode(rows).alias("cy"), "edge")
+
+
+def _corners_inside(edges: DataFrame) -> DataFrame:
+    """Cells whose south-west corner lies in the ring: along each grid line, those between an odd crossing and the next."""
+    e = F.col("edge")
+    lines = F.sequence(_cell(F.least(e["y1"], e["y2"])), _cell(F.greatest(e["y1"], e["y2"])))
+    crossed = edges.withColumn("cy", F.explode(lines)).withColumn("y", _grid_line(F.col("cy")))
+    crossed = crossed.where((e["y1"] > F.col("y")) != (e["y2"] > F.col("y"))).withColumn("x", _place_at(e, F.col("y")))
+    along = Window.partitionBy("ring", "cy").orderBy("x")
+    spans = crossed.select(
+        "ring", "zone_name", "cy", (_cell(F.col("x")) + 1).alias("first"), _cell(F.lead("x").over(along)).alias("last"),
+        F.row_number().over(along).alias("n"),
+    ).where("n % 2 = 1 and first <= last")
+    return spans.select("ring", "zone_name", F.explode(F.sequence("first", "last")).alias("cx"), "cy")
 
 
-def zone_of(points: DataFrame, keys: list[str], lat: str, lon: str, zones: DataFrame) -> DataFrame:
-    """(keys..., zone) for each point inside a zone polygon; points in none are absent.
+def zone_cells(zones: DataFrame) -> DataFrame:
+    """The polygon index: per grid cell the zones that reach into it, with their edges there.
 
-    The zone table is a lookup of a few polygons, so its cells are broadcast
-    (after a size check) and the points side is not shuffled.
+    Takes ``zone_name, ring_lon, ring_lat`` (closed rings; several may share a name).
     """
-    pts = points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
-        *keys, F.col(lat).alias("_y"), F.col(lon).alias("_x"),
-        F.floor(F.col(lon) / POLYGON_CELL_DEG).cast("int").alias("cx"),
-        F.floor(F.col(lat) / POLYGON_CELL_DEG).cast("int").alias("cy"),
-    )
-    joined = pts.join(broadcast_if_small(polygon_cells(zones)), ["cx", "cy"])
-    inside = joined.filter(_inside_ring(F.col("_x"), F.col("_y"), F.col("ring_lon"), F.col("ring_lat")))
-    return inside.groupBy(*keys).agg(F.min("zone_name").alias("zone"))
+    edges = ring_edges(zones)
+    parts = _edges_by_cell(edges).withColumn("corner", F.lit(False)).unionByName(
+        _corners_inside(edges).select("*", F.lit(None).cast("struct<x1:double,y1:double,x2:double,y2:double>").alias("edge"),
+                                      F.lit(True).alias("corner")))
+    per_ring = parts.groupBy("cx", "cy", "ring", "zone_name").agg(
+        F.max("corner").alias("corner"), F.collect_list("edge").alias("edges"))
+    return per_ring.groupBy("cx", "cy").agg(
+        F.array_sort(F.collect_list(F.struct("zone_name", "corner", "edges"))).alias("_zones"))
+
+
+def _inside(zone, x: Column, y: Column, cx: Column, cy: Column) -> Column:
+    """Whether a zone holds a point of the cell: walk from its corner north, then east, and count the edges met."""
+    x0, y0 = _grid_line(cx), _grid_line(cy)
+
+    def met(edge) -> Column:
+        north = ((edge["x1"] > x0) != (edge["x2"] > x0)) & _height_at(edge, x0).between(y0, y)
+        east = ((edge["y1"] > y) != (edge["y2"] > y)) & _place_at(edge, y).between(x0, x)
+        return north.cast("int") + east.cast("int")
+
+    crossings = F.aggregate(zone["edges"], F.lit(0), lambda n, edge: n + met(edge))
+    return (crossings + zone["corner"].cast("int")) % 2 == 1
+
+
+def zone_column(df: DataFrame, lat: str, lon: str, cells: DataFrame, out: str) -> DataFrame:
+    """Add the name of the zone containing (lat, lon) as column ``out`` (null when none; the first name if several).
+
+    Each row meets at most one cell row, so no row is duplicated or dropped,
+    and the cell table is broadcast after a size check, so the rows are not shuffled.
+    """
+    placed = df.withColumn("_zcx", _cell(F.col(lon))).withColumn("_zcy", _cell(F.col(lat)))
+    index = cells.withColumnRenamed("cx", "_zcx").withColumnRenamed("cy", "_zcy")
+    joined = placed.join(broadcast_if_small(index), ["_zcx", "_zcy"], "left")
+    holds = F.filter("_zones", lambda z: _inside(z, F.col(lon), F.col(lat), F.col("_zcx"), F.col("_zcy")))
+    return joined.withColumn(out, F.try_element_at(holds, F.lit(1))["zone_name"]).drop("_zcx", "_zcy", "_zones")
 
 
 def pairs_within(left: DataFrame, right: DataFrame, d: float, left_key: str, right_key: str,
@@ -92,22 +148,3 @@ def pairs_within(left: DataFrame, right: DataFrame, d: float, left_key: str, rig
         dist.alias("distance"),
     ).filter(F.col("distance") <= d)
 
-
-def zone_cells(zones: DataFrame) -> DataFrame:
-    """One row per grid cell with the polygons whose bounding box covers it (a fixed, small table)."""
-    return polygon_cells(zones).groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("zone_name", "ring_lon", "ring_lat")).alias("_polys"))
-
-
-def zone_column(df: DataFrame, lat: str, lon: str, cells: DataFrame, out: str) -> DataFrame:
-    """Add the name of the zone polygon containing (lat, lon) as column ``out`` (null when none).
-
-    Each row meets at most one cell row, so no row is duplicated or dropped,
-    and the cell table is broadcast after a size check, so the rows are not shuffled.
-    """
-    with_cell = df.withColumn("_zcx", F.floor(F.col(lon) / POLYGON_CELL_DEG).cast("int")) \
-        .withColumn("_zcy", F.floor(F.col(lat) / POLYGON_CELL_DEG).cast("int"))
-    c = cells.withColumnRenamed("cx", "_zcx").withColumnRenamed("cy", "_zcy")
-    joined = with_cell.join(broadcast_if_small(c), ["_zcx", "_zcy"], "left")
-    hit = F.filter("_polys", lambda p: _inside_ring(F.col(lon), F.col(lat), p["ring_lon"], p["ring_lat"]))
-    return joined.withColumn(out, F.try_element_at(hit, F.lit(1))["zone_name"]).drop("_zcx", "_zcy", "_polys")

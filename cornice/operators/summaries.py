@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import missing_to_null, to_number
 from ..functions.times import parse_datetime
 from .points import BULK_DATASET, SUMMARY_DATASET, SUMMARY_TYPE_INSTRUMENT, Points, get, lit_map
-from .spatial import zone_cells, zone_column
+from .spatial import zone_column
 from .sizing import broadcast_if_small
 
 # Columns kept from bulk pit property files, matched by their exact raw names.
@@ -72,7 +72,7 @@ class Summaries:
         r = bulk.unionByName(summ)
         r = r.withColumn("latitude", to_number(get("values", "latitude"))) \
              .withColumn("longitude", to_number(get("values", "longitude")))
-        r = zone_column(r, "latitude", "longitude", zone_cells(self.t.zones), "zone")
+        r = zone_column(r, "latitude", "longitude", self.c.zone_index, "zone")
         r = r.withColumn("_dts", missing_to_null(get("values", "datetime")))
         ts = F.to_utc_timestamp(parse_datetime(F.col("_dts")), F.col("zone"))
         r = r.join(self.t.options.select("dataset", "doi", "observer"), "dataset", "left")

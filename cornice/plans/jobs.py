@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from ..functions.text import leading_int, missing_to_null
 from ..functions import geo
 from ..operators import corpus as corpus_ops
+from ..operators.field_days import field_day_log as days_in_the_field
+from ..operators.layouts import detect_header_lines as detected_headers
 from ..operators.points import Points, build_observations
 from ..operators.profiles import (
     SMP_DATASET, Profiles, link_site_observers, header_angles, pit_bulk_properties as bulk_props, reproject_points as header_positions,
     site_visit_series as visits, timezone_by_site as site_zones,
 )
-from ..operators.spatial import pairs_within, zone_of
+from ..operators.spatial import pairs_within, zone_cells, zone_column
 from . import comparisons
 from ..session import new_output_dir
 from .context import context
@@ -65,6 +67,12 @@ def split_header_body(spark: SparkSession, source_dir: str) -> DataFrame:
     return context(spark, source_dir).corpus.split_header_body
 
 
+def detect_header_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the table of each CSV file begins and its columns, judged by the text alone."""
+    c = context(spark, source_dir).corpus
+    return detected_headers(c.csv_files, c.cleaned_lines, c.t.aliases)
+
+
 def harmonize_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     cols = context(spark, source_dir).corpus.columns.filter(F.col("scope").isNotNull())
     return cols.select("file_id", "position", "raw", "name", "code", "units", "sample", "ignore")
@@ -157,6 +165,13 @@ def daily_depth_by_instrument(spark: SparkSession, source_dir: str) -> DataFrame
         F.count("value").alias("n"), F.avg("value").alias("mean_depth"))
 
 
+def field_day_log(spark, source_dir):
+    """Points measured per time zone, local date and instrument, with the first and last local time."""
+    ctx = context(spark, source_dir)
+    cells = ctx.job("boundary_cells", lambda c: c.corpus.per_file("boundary_cells", zone_cells(c.tables.boundaries)))
+    return days_in_the_field(warehouse(ctx).load_points(), cells)
+
+
 def approx_depth_quantiles(spark, source_dir):
     """Approximate median and 90th percentile of depth per instrument and UTC day."""
     f = warehouse(context(spark, source_dir)).load_points().filter(
@@ -281,8 +296,7 @@ def timezone_by_site(spark, source_dir):
 def timezone_by_location(spark, source_dir):
     ctx = context(spark, source_dir)
     sites = warehouse(ctx).load_sites().filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    zones = zone_of(sites, ["site_name"], "latitude", "longitude", ctx.tables.zones)
-    return sites.select("site_name").join(zones, "site_name", "left")
+    return zone_column(sites, "latitude", "longitude", ctx.corpus.zone_index, "zone").select("site_name", "zone")
 
 
 def site_visit_series(spark, source_dir):

@@ -27,6 +27,7 @@ SCHEMAS = {
         "utm_zone string, campaign string"
     ),
     "zone_polygons": "zone_name string, ring_lon array<double>, ring_lat array<double>",
+    "zone_boundaries": "area_id bigint, zone_name string, ring_lon array<double>, ring_lat array<double>",
     "column_aliases": "scope string, alias string, code string, units string, ignore boolean",
     "dataset_options": (
         "dataset string, sink string, input_zone string, campaign string, instrument string, "
@@ -40,6 +41,7 @@ IDENTITY = {
     "file_lines": ["file_id", "line_no"],
     "grid_strips": ["file_id", "row_no"],
     "column_aliases": ["scope", "alias"],
+    "zone_boundaries": ["area_id"],
 }
 
 
@@ -100,6 +102,11 @@ class Tables:
     def zones(self) -> DataFrame:
         return self.raw("zone_polygons")
 
+    @cached_property
+    def boundaries(self) -> DataFrame:
+        """Detailed time-zone areas with long borders, each area once."""
+        return self.raw("zone_boundaries").dropDuplicates(["area_id"])
+
     @cached_property
     def stations(self) -> DataFrame:
         return self.raw("met_stations")

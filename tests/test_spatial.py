@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from cornice.operators.spatial import pairs_within, zone_cells, zone_column, zone_of
+from cornice.operators.sizing import broadcast_if_small
+from cornice.operators.spatial import pairs_within, zone_cells, zone_column
 
 
 def brute_pairs(left, right, d):
@@ -76,5 +77,31 @@ def test_zone_lookups_match_brute_force(spark):
     got_col = {r.k: r.zone for r in zone_column(df, "lat", "lon", zone_cells(zones), "zone").collect()}
     assert got_col == want
 
-    got_join = {r.k: r.zone for r in zone_of(df, ["k"], "lat", "lon", zones).collect()}
-    assert got_join == {k: z for k, z in want.items() if z is not None}
+
+def winding_ring(rng, lon, lat, size, vertices):
+    """A closed ring around a centre whose distance from it varies from vertex to vertex."""
+    turns = sorted(rng.uniform(0, 2 * math.pi) for _ in range(vertices))
+    far = [size * rng.uniform(0.6, 1.0) for _ in turns]
+    xs, ys = [lon + r * math.cos(t) for r, t in zip(far, turns)], [lat + r * math.sin(t) for r, t in zip(far, turns)]
+    return [*xs, xs[0]], [*ys, ys[0]]
+
+
+def test_long_winding_borders_match_ray_casting_over_whole_rings(spark):
+    rng = random.Random(5)
+    rings = [(f"z{i % 4}", *winding_ring(rng, -110 + 4.2 * i, 39 + i % 2, 2.0, 1500)) for i in range(6)]
+    rings += [("tiny", *winding_ring(rng, -120.3, 39.1, 0.02, 12)), ("round", [-130.0, -125.0, -125.0, -130.0, -130.0], [35.0, 35.0, 40.0, 40.0, 35.0])]
+    points = [(i, rng.uniform(34, 42), rng.uniform(-131, -85)) for i in range(6000)]
+    points += [(6000 + i, 39.1 + rng.uniform(-0.03, 0.03), -120.3 + rng.uniform(-0.03, 0.03)) for i in range(300)]
+    want = {k: next((name for name, xs, ys in rings if ray_inside(x, y, xs, ys)), None) for k, y, x in points}
+    index = zone_cells(spark.createDataFrame(rings, "zone_name string, ring_lon array<double>, ring_lat array<double>"))
+    df = spark.createDataFrame(points, "k int, lat double, lon double")
+    assert {r.k: r.zone for r in zone_column(df, "lat", "lon", index, "zone").collect()} == want
+    most = index.select(F.max(F.aggregate("_zones", F.lit(0), lambda n, z: n + F.size(z["edges"])))).first()[0]
+    assert most < 500, "no cell holds a whole long ring"
+
+
+def test_lookups_are_broadcast_by_bytes_as_well_as_rows(spark):
+    wide = spark.range(20).selectExpr("id", "array(repeat('x', 1000), null) as a", "map('k', id) as m")
+    for size, hinted in ((10_000, False), (100_000, True)):
+        plan = broadcast_if_small(wide, 100, size)._jdf.queryExecution().analyzed().toString()
+        assert ("strategy=broadcast" in plan) == hinted

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ A_AXIS = 6378137.0
 FLATTENING = 1 / 298.257222101
 K0 = 0.9996
 FALSE_EASTING = 500000.0
+UTM_NORTH_EPSG = 26900  # NAD83 / UTM codes are this plus the zone
 
 _N = FLATTENING / (2 - FLATTENING)
 _A = A_AXIS / (1 + _N) * (1 + _N ** 2 / 4 + _N ** 4 / 64)
@@ -96,16 +98,16 @@ def py_to_utm(lat: float, lon: float, zone: int) -> tuple[float, float]:
     return FALSE_EASTING + K0 * _A * eta, K0 * _A * xi
 
 
-def py_from_utm(easting: float, northing: float, zone: int) -> tuple[float, float]:
-    """Plain-Python twin of :func:`from_utm`."""
+def py_from_utm(easting, northing, zone: int):
+    """Twin of :func:`from_utm` for numbers or NumPy arrays."""
     xi = northing / (K0 * _A)
     eta = (easting - FALSE_EASTING) / (K0 * _A)
-    xi_p = xi - sum(b * math.sin(2 * j * xi) * math.cosh(2 * j * eta) for j, b in enumerate(_BETA, 1))
-    eta_p = eta - sum(b * math.cos(2 * j * xi) * math.sinh(2 * j * eta) for j, b in enumerate(_BETA, 1))
-    chi = math.asin(math.sin(xi_p) / math.cosh(eta_p))
-    phi = chi + sum(d * math.sin(2 * j * chi) for j, d in enumerate(_DELTA, 1))
-    lam = math.atan2(math.sinh(eta_p), math.cos(xi_p))
-    return math.degrees(phi), math.degrees(lam) + zone * 6 - 183
+    xi_p = xi - sum(b * np.sin(2 * j * xi) * np.cosh(2 * j * eta) for j, b in enumerate(_BETA, 1))
+    eta_p = eta - sum(b * np.cos(2 * j * xi) * np.sinh(2 * j * eta) for j, b in enumerate(_BETA, 1))
+    chi = np.arcsin(np.sin(xi_p) / np.cosh(eta_p))
+    phi = chi + sum(d * np.sin(2 * j * chi) for j, d in enumerate(_DELTA, 1))
+    lam = np.arctan2(np.sinh(eta_p), np.cos(xi_p))
+    return np.degrees(phi), np.degrees(lam) + zone * 6 - 183
 
 
 _SEQ = [0]

@@ -727,6 +727,20 @@ def load_radar_scenes(spark, source_dir):
     return maintenance.load_radar_scenes(warehouse(context(spark, source_dir)))
 
 
+def campaign_mosaic(spark, source_dir):
+    """All radar scenes of each campaign merged into one map per measurement type, written as tiles."""
+    from ..operators.radar_maps import campaign_mosaic as merged_scenes
+
+    ctx = context(spark, source_dir)
+    radar = _radar(spark, source_dir)
+    places = corpus_ops.filename_attributes(ctx.tables).where("epsg is not null").select(
+        "file_id", F.col("radar_campaign").alias("campaign"), F.col("epsg").alias("srid"))
+    bands = radar.radar_catalog().select("file_id", "band", "type").join(places, "file_id").join(
+        ctx.tables.files.select("file_id", "path"), "file_id")
+    tiles = merged_scenes(radar.band_strips, bands)
+    return warehouse(ctx)._write(tiles, "campaign_maps", ["campaign", "type"]).select(tiles.columns)
+
+
 def image_observations(spark, source_dir):
     """Observations of the loaded radar images, as written with their tiles."""
     from . import maintenance

@@ -18,6 +18,9 @@ STEM_BYTES = (4, 5, 6)
 MOST_TERMS = 4096
 LEAST_CHI_SQUARE = 16.0
 FEWEST_DOCUMENTS = 3
+PAIRED_TERMS = 2048  # the most frequent terms, whose pairs are looked at too
+PAIR_CHI_SQUARE = 50.0  # for two million pairs; chance alone gives one in a thousand samples
+FEWEST_PAIRS = 20
 FACTORS = 8
 SAMPLE_PER_LABEL = 6000
 EPOCHS = 30
@@ -53,8 +56,41 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
+def telling_pairs(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Terms that say something about the label together with another one, the strongest pairs first.
+
+    A pair counts by how far the labels of the texts with both terms are from
+    what either term alone lets expect; so a telling term doesn't bring along
+    every common one.  Only terms that some texts lack can tell anything, and
+    copies of a text count once.
+    """
+    first = sorted({found.tobytes(): i for i, found in enumerate(terms)}.values())
+    terms, labels = [terms[i] for i in first], labels[first]
+    seen = np.bincount(np.concatenate(terms), minlength=1 << TERM_BITS)
+    usual = np.argsort(-np.where(seen < 0.9 * len(labels), seen, 0), kind="stable")[:PAIRED_TERMS]
+    usual = usual[seen[usual] >= FEWEST_PAIRS]
+    places = np.full(1 << TERM_BITS, -1, dtype=np.int16)
+    places[usual] = np.arange(len(usual))
+    both = np.zeros((2, len(usual), len(usual)), dtype=np.float32)
+    for label in (0, 1):
+        rows = [places[t][places[t] >= 0] for t, own in zip(terms, labels) if own == label]
+        for start in range(0, len(rows), 1024):
+            x = np.zeros((len(rows[start : start + 1024]), len(usual)), dtype=np.float32)
+            for line, row in zip(x, rows[start : start + 1024]):
+                line[row] = 1
+            both[label] += x.T @ x
+    n, toxic = both.sum(axis=0), both[1]
+    rate = (np.diag(toxic) + labels.mean()) / (np.diag(n) + 1)
+    surprise = (toxic - n * rate) ** 2 / np.maximum(n * rate * (1 - rate), 1)
+    surprise = np.triu(np.where(n >= FEWEST_PAIRS, np.minimum(surprise, surprise.T), 0), 1)
+    first, second = np.nonzero(surprise >= PAIR_CHI_SQUARE)
+    order = np.argsort(-surprise[first, second], kind="stable")
+    found = usual[np.stack([first[order], second[order]], axis=1).ravel()]
+    return found[np.sort(np.unique(found, return_index=True)[1])]
+
+
 def choose_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The hashed terms whose presence says most about the label, by chi-square."""
+    """The hashed terms that say most about the label by chi-square, alone or in pairs; pairs take a quarter at most."""
     with_label = np.zeros((2, 1 << TERM_BITS))
     for found, label in zip(terms, labels):
         with_label[label, found] += 1
@@ -64,7 +100,9 @@ def choose_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     spread = expected * (1 - seen / n) * total[0] / n
     chi_square = np.divide((toxic - expected) ** 2, spread, out=np.zeros_like(spread), where=spread > 0)
     best = np.argsort(-chi_square, kind="stable")[:MOST_TERMS]
-    return best[(chi_square[best] >= LEAST_CHI_SQUARE) & (seen[best] >= FEWEST_DOCUMENTS)]
+    alone = best[(chi_square[best] >= LEAST_CHI_SQUARE) & (seen[best] >= FEWEST_DOCUMENTS)]
+    paired = np.setdiff1d(telling_pairs(terms, labels)[: MOST_TERMS // 4], alone)
+    return np.concatenate([alone[: MOST_TERMS - len(paired)], paired])
 
 
 def fit_machine(terms: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> FactorizationMachine:

@@ -135,6 +135,26 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.keep_clean(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_toxicity_that_only_pairs_of_words_tell():
+    # words made up for the test: each occurs as often in toxic texts as in others, only who is called what matters
+    rng = random.Random(8)
+    rows = []
+    for i in range(2400):
+        one, two = rng.choice(["drem", "folk"]), rng.choice(["zorb", "quil"])
+        words = [*prose(i, 25).split(), one, two]
+        rng.shuffle(words)
+        rows.append((" ".join(words), int((one == "drem") == (two == "zorb"))))
+    terms, labels = [toxicity.text_terms(text) for text, _ in rows], np.array([label for _, label in rows])
+    machine = toxicity.fit_machine(terms[:2000], labels[:2000])
+
+    def accuracy():
+        return np.mean([(machine.score(text) >= 0.5) == label for text, label in rows[2000:]])
+
+    assert accuracy() > 0.95
+    machine.factors = np.zeros_like(machine.factors)
+    assert accuracy() < 0.65
+
+
 def test_benchmark_items_are_found_with_edits(docs, spark):
     item = "The probe reached nine layers; below them, a crust of melted grains carried the whole slab."
     edited = item.upper().replace("NINE", "TEN").replace(";", " -")

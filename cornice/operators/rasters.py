@@ -128,13 +128,18 @@ class Radar:
                         reason.alias("invalid_reason"))
 
     @cached_property
-    def band_strips(self) -> DataFrame:
-        """Decoded strips of valid grids: one row per file, band and grid line with its float array."""
+    def decoded_strips(self) -> DataFrame:
+        """Grid lines of valid grids as float arrays; complex pixels take two values each."""
         valid = self.grids.filter(F.col("invalid_reason").isNull())
         strips = self.t.strips().groupBy("file_id", "row_no").agg(F.first("data").alias("data"))
         s = strips.join(valid.select("file_id", "component", "lines", "samples", "lat0", "lon0", "dlat", "dlon"),
                         "file_id").filter((F.col("row_no") >= 0) & (F.col("row_no") < F.col("lines")))
-        s = s.withColumn("vals", decode_float32("data")).drop("data")
+        return s.withColumn("vals", decode_float32("data")).drop("data")
+
+    @cached_property
+    def band_strips(self) -> DataFrame:
+        """Decoded strips of valid grids: one row per file, band and grid line with its float array."""
+        s = self.decoded_strips
         n = F.size("vals")
         real = F.filter("vals", lambda x, i: i % 2 == 0)
         imag = F.filter("vals", lambda x, i: i % 2 == 1)

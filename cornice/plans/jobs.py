@@ -721,6 +721,20 @@ def stream_point_load(spark, source_dir):
     return run(spark, source_dir)
 
 
+def stream_site_updates(spark, source_dir):
+    """The sites table, kept current by a stream while pit files arrive."""
+    from ..streaming.jobs import stream_site_updates as run
+
+    return run(spark, source_dir)
+
+
+def interferogram_phase(spark, source_dir):
+    """Phase change and correlation of every radar scene per block of 8 x 8 pixels."""
+    from ..operators.interferograms import interferogram_phase as phase
+
+    return phase(_radar(spark, source_dir))
+
+
 def load_radar_scenes(spark, source_dir):
     from . import maintenance
 

@@ -67,19 +67,21 @@ class Tables:
     """The raw tables of one corpus folder, each read once per plan."""
 
     def __init__(self, spark: SparkSession, source_dir: str, lines: DataFrame | None = None,
-                 vocabulary: DataFrame | None = None):
+                 vocabulary: DataFrame | None = None, listing: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self._lines = lines
         self._vocabulary = vocabulary
+        self._listing = listing
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
     @cached_property
     def files(self) -> DataFrame:
-        """Distinct listed files with their name and extension."""
-        df = self.raw("survey_files").dropDuplicates(["file_id"])
+        """Distinct listed files (or those given at construction) with their name and extension."""
+        listing = self._listing if self._listing is not None else self.raw("survey_files")
+        df = listing.dropDuplicates(["file_id"])
         name = F.substring_index("path", "/", -1)
         return df.withColumn("name", name).withColumn(
             "extension",

@@ -54,6 +54,19 @@ def reached_tiles(low: Column, high: Column) -> Column:
     return F.explode(F.sequence(F.floor((low - BEND_M) / TILE_M), F.floor((high + BEND_M) / TILE_M)))
 
 
+def neighbours(block: dict, values: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which positions lie between four pixels of a block, those pixels' values, and their bilinear shares."""
+    values = values.reshape(block["height"], block["width"]).astype(np.float64)
+    row = (lat - block["lat0"]) / block["dlat"] - block["row0"]
+    col = (lon - block["lon0"]) / block["dlon"] - block["col0"]
+    inside = (row >= 0) & (row < block["height"] - 1) & (col >= 0) & (col < block["width"] - 1)
+    row, col = row[inside], col[inside]
+    r, c = row.astype(np.int64), col.astype(np.int64)
+    corners = np.array([values[r, c], values[r, c + 1], values[r + 1, c], values[r + 1, c + 1]])
+    down, right = row - r, col - c
+    return inside, corners, np.array([(1 - down) * (1 - right), (1 - down) * right, down * (1 - right), down * right])
+
+
 class MapTile:
     """One tile being painted: where its pixel centres lie, and their values so far."""
 
@@ -65,15 +78,7 @@ class MapTile:
 
     def paint(self, block: dict, values: np.ndarray) -> None:
         """Set the pixels whose four neighbours in the block all have a value; NaN and 0 are none."""
-        values = values.reshape(block["height"], block["width"]).astype(np.float64)
-        row = (self.lat - block["lat0"]) / block["dlat"] - block["row0"]
-        col = (self.lon - block["lon0"]) / block["dlon"] - block["col0"]
-        inside = (row >= 0) & (row < block["height"] - 1) & (col >= 0) & (col < block["width"] - 1)
-        row, col = row[inside], col[inside]
-        r, c = row.astype(np.int64), col.astype(np.int64)
-        corners = np.array([values[r, c], values[r, c + 1], values[r + 1, c], values[r + 1, c + 1]])
-        down, right = row - r, col - c
-        shares = np.array([(1 - down) * (1 - right), (1 - down) * right, down * (1 - right), down * right])
+        inside, corners, shares = neighbours(block, values, self.lat, self.lon)
         usable = ~(np.isnan(corners) | (corners == 0)).any(axis=0)
         painted = self.pixels[inside]
         painted[usable] = (corners * shares).sum(axis=0)[usable]

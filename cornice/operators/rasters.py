@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, FloatType
 
-from ..functions import geo
 from ..sources.tables import Tables
 from .corpus import RADAR_PREFIXES, filename_attributes, pair_rasters
 
@@ -76,6 +75,11 @@ def read_annotations(t: Tables) -> DataFrame:
                        vtime.alias("value_time"))
 
 
+def grid_bands(component: Column) -> Column:
+    """The bands of a grid: real and imaginary part of a complex one, else one."""
+    return F.when(component == COMPLEX_PRODUCT, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+
+
 class Radar:
     """Radar-scene jobs over one corpus."""
 
@@ -200,8 +204,7 @@ class Radar:
     def radar_catalog(self) -> DataFrame:
         """Measurement type, acquisition date, units and flight description of each valid band."""
         v = self.grids.filter(F.col("invalid_reason").isNull())
-        bands = F.when(F.col("component") == COMPLEX_PRODUCT, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
-        b = v.select("*", F.explode(bands).alias("band"))
+        b = v.select("*", F.explode(grid_bands(F.col("component"))).alias("band"))
         comp = F.col("component")
         typ = (F.when(comp.isin("amp1", "amp2"), "insar amplitude").when(comp == "cor", "insar correlation")
                .when(comp == COMPLEX_PRODUCT, F.when(F.col("band") == 1, "insar interferogram real")
@@ -299,62 +302,6 @@ def target_epsg(name: Column) -> Column:
     return epsg
 
 
-def reproject_rasters(radar: Radar, files: DataFrame) -> DataFrame:
-    """Warp every valid band to its campaign's UTM zone on a derived grid, bilinear.
-
-    The target grid spans the UTM image of the source corners at a square
-    pixel size equal to the source's ground spacing.  Each target pixel is
-    inverse-projected to a fractional source line and column; its value is
-    the bilinear mix of the four neighbours, read from the two source lines
-    by equi-joins on (file, band, line).  Pixels outside the source are NaN.
-    """
-    g = radar.grids.filter(F.col("invalid_reason").isNull()).join(
-        files.select("file_id", target_epsg(F.col("name")).alias("epsg")), "file_id").filter(
-        F.col("epsg").isNotNull())
-    g = g.withColumn("zone", (F.col("epsg") - 26900).cast("int"))
-    # Corner positions in UTM give the target extent.
-    for i, (r, c) in enumerate(((0, 0), (0, 1), (1, 0), (1, 1))):
-        g = g.withColumn(f"_clat{i}", F.col("lat0") + r * F.col("lines") * F.col("dlat")) \
-             .withColumn(f"_clon{i}", F.col("lon0") + c * F.col("samples") * F.col("dlon"))
-        g = geo.add_utm(g, f"_clat{i}", f"_clon{i}", "zone", f"_ce{i}", f"_cn{i}")
-    res = F.abs(F.col("dlat")) * F.lit(111320.0)
-    g = g.select(
-        "file_id", "epsg", "zone", "lines", "samples", "lat0", "lon0", "dlat", "dlon", res.alias("res"),
-        F.least(*[F.col(f"_ce{i}") for i in range(4)]).alias("xmin"),
-        F.greatest(*[F.col(f"_ce{i}") for i in range(4)]).alias("xmax"),
-        F.least(*[F.col(f"_cn{i}") for i in range(4)]).alias("ymin"),
-        F.greatest(*[F.col(f"_cn{i}") for i in range(4)]).alias("ymax"))
-    g = g.withColumn("t_cols", F.ceil((F.col("xmax") - F.col("xmin")) / F.col("res")).cast("int")) \
-         .withColumn("t_rows", F.ceil((F.col("ymax") - F.col("ymin")) / F.col("res")).cast("int"))
-    bands = radar.band_strips.select("file_id", "band").distinct()
-    tgt = g.join(bands, "file_id").select("*", F.explode(F.sequence(F.lit(0), F.col("t_rows") - 1)).alias("t_row"))
-    tgt = tgt.select("*", F.explode(F.sequence(F.lit(0), F.col("t_cols") - 1)).alias("t_col"))
-    tgt = tgt.withColumn("x", F.col("xmin") + (F.col("t_col") + 0.5) * F.col("res")) \
-        .withColumn("y", F.col("ymax") - (F.col("t_row") + 0.5) * F.col("res"))
-    tgt = geo.add_latlon(tgt, "x", "y", "zone", "_lat", "_lon")
-    fr = (F.col("_lat") - F.col("lat0")) / F.col("dlat")
-    fc = (F.col("_lon") - F.col("lon0")) / F.col("dlon")
-    tgt = tgt.select("file_id", "band", "epsg", "t_row", "t_col", "x", "y", "lines", "samples",
-                     fr.alias("fr"), fc.alias("fc"))
-    tgt = tgt.withColumn("r0", F.floor("fr").cast("int")).withColumn("c0", F.floor("fc").cast("int"))
-    inside = (F.col("r0") >= 0) & (F.col("r0") < F.col("lines") - 1) & (F.col("c0") >= 0) & (
-        F.col("c0") < F.col("samples") - 1)
-    strips = radar.band_strips.select("file_id", "band", "row_no", "pixels")
-    up = strips.select("file_id", "band", F.col("row_no").alias("r0"), F.col("pixels").alias("p0"))
-    dn = strips.select("file_id", "band", (F.col("row_no") - 1).alias("r0"), F.col("pixels").alias("p1"))
-    j = tgt.join(up, ["file_id", "band", "r0"], "left").join(dn, ["file_id", "band", "r0"], "left")
-    wr = F.col("fr") - F.col("r0")
-    wc = F.col("fc") - F.col("c0")
-
-    def at(arr, off):
-        return F.try_element_at(arr, F.col("c0") + 1 + off).cast("double")
-
-    val = ((1 - wr) * ((1 - wc) * at("p0", 0) + wc * at("p0", 1))
-           + wr * ((1 - wc) * at("p1", 0) + wc * at("p1", 1)))
-    return j.select("file_id", "band", "epsg", F.col("t_row").alias("row_no"), F.col("t_col").alias("col_no"),
-                    "x", "y", F.when(inside, val).otherwise(F.lit(float("nan"))).cast("float").alias("value"))
-
-
 def values_at_sites(radar: Radar, sites: DataFrame) -> DataFrame:
     """Each band's value at the pixel nearest each site (sites outside a grid give no row).
 
@@ -401,17 +348,3 @@ def image_observations(bands: DataFrame) -> DataFrame:
     return bands.groupBy("name", "date", "instrument", "doi").agg(
         first.alias("first"), F.count(F.lit(1)).alias("n_bands")).select(
         "name", "date", "instrument", "doi", "first.*", "n_bands")
-
-
-def tile_grid(pixels: DataFrame, srid_col: str = "epsg") -> DataFrame:
-    """Cut warped pixels (file, band, row_no, col_no, x, y, value) into 256 x 256 tiles, row-major."""
-    p = pixels.withColumn("tile_row", (F.col("row_no") / TILE).cast("int")) \
-        .withColumn("tile_col", (F.col("col_no") / TILE).cast("int"))
-    g = p.groupBy("file_id", "band", "tile_row", "tile_col").agg(
-        F.array_sort(F.collect_list(F.struct("row_no", "col_no", "value"))).alias("cells"),
-        F.min("x").alias("x0"), F.max("y").alias("y0"), F.first(srid_col).alias("srid"),
-        F.countDistinct("col_no").alias("width"), F.countDistinct("row_no").alias("height"))
-    return g.select("file_id", "band", "tile_row", "tile_col", F.col("width").cast("int").alias("width"),
-                    F.col("height").cast("int").alias("height"), "x0", "y0", F.col("srid").cast("int").alias("srid"),
-                    F.lit(float("nan")).cast("float").alias("nodata"),
-                    F.transform("cells", lambda c: c["value"]).alias("pixels"))

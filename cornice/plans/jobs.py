@@ -502,7 +502,7 @@ def mosaic_tiles(spark, source_dir):
 
 
 def reproject_rasters(spark, source_dir):
-    from ..operators.rasters import reproject_rasters as warp
+    from ..operators.warping import reproject_rasters as warp
 
     return warp(_radar(spark, source_dir), context(spark, source_dir).tables.files)
 

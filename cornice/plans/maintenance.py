@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.text import to_number
 from ..operators.corpus import BLOCK
 from ..operators.profiles import SMP_DATASET
-from ..operators.rasters import Radar, image_bands, image_observations, reproject_rasters, tile_grid
+from ..operators.rasters import Radar, image_bands, image_observations
+from ..operators.warping import reproject_rasters
 from .store import file_system, hashed_id, rewrite_partitions
 from .warehouse import Warehouse
 
@@ -122,8 +123,8 @@ def load_radar_scenes(wh: Warehouse) -> DataFrame:
     bands = wh._write(image_bands(radar, wh.ctx.tables), "image_bands")
     ids = bands.select("file_id", "band", hashed_id("name", "date", "instrument", "doi").alias("observation_id"),
                        hashed_id("type", "units", F.lit(False)).alias("measurement_type_id"))
-    warped = wh._write(reproject_rasters(radar, wh.ctx.tables.files), "_stage/warped")
-    tiles = wh._write(tile_grid(warped).join(ids, ["file_id", "band"], "left"), "images", ["file_id"])
+    warped = reproject_rasters(radar, wh.ctx.tables.files)
+    tiles = wh._write(warped.join(ids, ["file_id", "band"], "left"), "images", ["file_id"])
     observations = image_observations(bands)
     wh._write(observations.withColumn("id", hashed_id("name", "date", "instrument", "doi")), "observations/images")
     for table, column in (("campaigns", "campaign"), ("observers", "observer"), ("dois", "doi")):

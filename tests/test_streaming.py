@@ -1,4 +1,4 @@
-"""Streams of a made-up survey whose rows arrive in several orders, stopped and started again between deliveries."""
+"""Streams of a made-up survey whose rows arrive out of order and partly twice, stopped and started again between deliveries."""
 
 from __future__ import annotations
 
@@ -18,10 +18,9 @@ LATE = {
     "pits/FS_PITS_COSPN1_20210111_siteDetails_v03.csv": ("iop_pits", 8, [
         "# PitID,COSPN1_20210111", "# Slope (deg),40", "# Top (cm),Bottom (cm),Density A (kg/m3)", "30,20,150"]),
 }
-ORDERS = {
-    "details first": [("lines", "file_id >= 2 and line_no < 4"), ("listing", "true"), ("lines", "not (file_id >= 2 and line_no < 4)")],
-    "data last, some rows twice": [("listing", "file_id % 2 = 0"), ("lines", "line_no <> 4"), ("listing", "true"), ("lines", "line_no >= 3")],
-}
+# What has arrived of the listing and of the lines before each run of a stream. Files 1 to 5 are the pit files in path
+# order: the first one, which creates a site, comes after the details, and so do the data of the fourth.
+DELIVERIES = [("file_id % 2 = 0", "file_id <> 1 and line_no <> 4"), ("true", "file_id = 1 or line_no >= 3")]
 
 
 @pytest.fixture(scope="module")
@@ -30,16 +29,15 @@ def survey(spark, data_root, tmp_path_factory):
     return write_survey(spark, folder, f"{data_root}/sf0.001", FILES | LATE)
 
 
-def deliver(spark, survey, start, arrived, deliveries):
+def deliver(spark, survey, start, arrived):
     """Run the stream once after each delivery; returns its result after the last."""
     tables = {"listing": "survey_files", "lines": "file_lines"}
-    for kind in tables:
-        (arrived / kind).mkdir(parents=True)
-    for number, (kind, condition) in enumerate(deliveries):
-        rows = spark.read.parquet(f"{survey}/{tables[kind]}.parquet").filter(condition)
-        rows.coalesce(1).write.parquet(str(arrived / kind / str(number)))
-        streams = {name: spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(str(arrived / name))
-                   for name, table in tables.items()}
+    for number, conditions in enumerate(DELIVERIES):
+        streams = {}
+        for (kind, table), condition in zip(tables.items(), conditions):
+            rows = spark.read.parquet(f"{survey}/{table}.parquet").filter(condition)
+            rows.coalesce(1).write.parquet(str(arrived / kind / str(number)))
+            streams[kind] = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(str(arrived / kind))
         query, result = start(spark, survey, str(arrived / "stream"), **streams)
         query.awaitTermination()
     return spark.read.parquet(result)
@@ -49,10 +47,9 @@ def contents(table, columns):
     return sorted(map(repr, table.select(*columns).collect()))
 
 
-@pytest.mark.parametrize("order", ORDERS)
-def test_sites_do_not_depend_on_the_order_of_arrival(spark, survey, tmp_path, order):
+def test_sites_do_not_depend_on_the_order_of_arrival(spark, survey, tmp_path):
     whole = jobs.merge_site_details(spark, survey)
-    sites = deliver(spark, survey, site_updates_stream, tmp_path, ORDERS[order])
+    sites = deliver(spark, survey, site_updates_stream, tmp_path)
     assert contents(sites, whole.columns) == contents(whole, whole.columns)
     site = sites.filter(F.col("site_name") == "COSPN1_20210111").first()
     assert (site.slope_angle, site.sky_cover, site.observers) == (15.0, "Clear", ["B. Flint"])
@@ -60,6 +57,6 @@ def test_sites_do_not_depend_on_the_order_of_arrival(spark, survey, tmp_path, or
 
 def test_points_do_not_depend_on_the_order_of_arrival(spark, survey, tmp_path):
     whole = jobs.load_point_files(spark, survey)
-    points = deliver(spark, survey, point_load_stream, tmp_path, ORDERS["data last, some rows twice"])
+    points = deliver(spark, survey, point_load_stream, tmp_path)
     assert contents(points, whole.columns) == contents(whole, whole.columns)
     assert points.count() == 3

@@ -105,3 +105,18 @@ def test_lookups_are_broadcast_by_bytes_as_well_as_rows(spark):
     for size, hinted in ((10_000, False), (100_000, True)):
         plan = broadcast_if_small(wide, 100, size)._jdf.queryExecution().analyzed().toString()
         assert ("strategy=broadcast" in plan) == hinted
+
+
+def test_a_point_meets_few_edges_of_a_crowded_cell(spark):
+    ring = [(-108 + 0.1 * math.cos(2 * math.pi * i / 4000), 39.1 + 0.08 * math.sin(2 * math.pi * i / 4000)) for i in range(4000)]
+    ring.append(ring[0])
+    zones = spark.createDataFrame([("Round", *map(list, zip(*ring)))], "zone_name string, ring_lon array<double>, ring_lat array<double>")
+    index = zone_cells(zones)
+    most = index.select(F.max(F.aggregate("_zones", F.lit(0), lambda n, z: F.greatest(
+        n, F.array_max(F.transform(z["slabs"], lambda s: F.size(s["edges"]))))))).first()[0]
+    assert most < 500
+    rng = random.Random(7)
+    points = [(i, 39.1 + rng.uniform(-0.1, 0.1), -108 + rng.uniform(-0.12, 0.12)) for i in range(2000)]
+    got = zone_column(spark.createDataFrame(points, "k int, lat double, lon double"), "lat", "lon", index, "zone")
+    far = {k: math.hypot((lon + 108) / 0.1, (lat - 39.1) / 0.08) for k, lat, lon in points}
+    assert all((r.zone == "Round") == (far[r.k] < 1) for r in got.collect() if abs(far[r.k] - 1) > 1e-5)

@@ -20,12 +20,14 @@ STORED = ("file_id bigint, line_no int, text string, path string, modified_at ti
           "n_bytes bigint, listed boolean, batch bigint, file_bucket int")
 
 
-def table_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """One raw table as a stream of the Parquet files that hold it."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+def table_stream(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One raw table as a stream of the Parquet files that hold it, be it a single file or a folder of them.
+
+    All files that wait are one batch: a batch reads the touched files' earlier rows again, so cutting a
+    backlog into many batches would read and write the same rows many times.
+    """
+    # A pattern, as a stream takes a plain path for a folder.
+    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def file_arrivals(spark: SparkSession, source_dir: str, listing: DataFrame | None = None,

@@ -60,3 +60,13 @@ def test_points_do_not_depend_on_the_order_of_arrival(spark, survey, tmp_path):
     points = deliver(spark, survey, point_load_stream, tmp_path)
     assert contents(points, whole.columns) == contents(whole, whole.columns)
     assert points.count() == 3
+
+
+def test_tables_cut_into_many_files_arrive_whole(spark, survey, small_dir, tmp_path):
+    points, sites = jobs.load_point_files(spark, survey), jobs.merge_site_details(spark, survey)
+    assert contents(jobs.stream_point_load(spark, survey), points.columns) == contents(points, points.columns)
+    assert contents(jobs.stream_site_updates(spark, survey), sites.columns) == contents(sites, sites.columns)
+    for table in ("station_log", "met_stations", "column_aliases"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    hours = jobs.stream_station_hourly(spark, str(tmp_path))
+    assert hours.count() == jobs.stream_station_hourly(spark, small_dir).count() > 0

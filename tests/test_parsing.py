@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cornice.functions.text import csv_fields, missing_to_null, to_number
 from cornice.operators.corpus import Corpus
+from cornice.operators.points import finalize_points
 from cornice.sources.tables import Tables
 
 from .survey import write_survey
@@ -31,3 +32,11 @@ def test_lines_are_dealt_to_tasks_once(spark, data_root, tmp_path):
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1
     assert lines.filter(F.col("open_quote")).count() == 0
+
+
+def test_rows_of_a_long_file_stay_where_they_are(spark):
+    rows = spark.range(10).selectExpr("1L AS file_id", "id AS line_no", "false AS single_date", "current_timestamp() AS datetime")
+    outcomes = spark.range(300_000).selectExpr("id AS file_id", "current_timestamp() AS first_ts", "CAST(NULL AS string) AS reason")
+    facts = finalize_points(rows, outcomes)
+    assert "strategy=broadcast" in facts._jdf.queryExecution().optimizedPlan().toString()
+    assert facts.count() == 10

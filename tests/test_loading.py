@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from cornice.operators.points import Points
 from cornice.plans import jobs, loading, maintenance
 from cornice.plans.context import context
 from cornice.plans.store import get_or_create, replace_by_file
@@ -115,6 +117,13 @@ def test_replacing_leaves_no_old_fact(spark, tmp_path):
         assert rows(table, "file_id", "value", "type") == left
 
 
+def test_wide_file_facts_join_finished_rows(spark, survey):
+    plan = str(context(spark, survey).job("points", lambda c: Points(c.corpus)).rows._jdf.queryExecution().optimizedPlan().toJSON())
+    steps = [node for node in json.loads(plan) if node["class"].endswith(".Project")]
+    wide = [node for node in steps if "unknown_names" in json.dumps(node["projectList"])]
+    assert len(wide) < len(steps) / 2
+
+
 def test_known_dimension_rows_keep_their_columns(spark, tmp_path):
     path, stage = str(tmp_path / "instruments"), str(tmp_path / "stage")
 

@@ -117,6 +117,20 @@ def test_replacing_leaves_no_old_fact(spark, tmp_path):
         assert rows(table, "file_id", "value", "type") == left
 
 
+def test_replacing_adds_to_partitions_that_lose_nothing(spark, tmp_path):
+    def facts(*values):
+        return spark.createDataFrame(values, "file_id long, value double, dataset string, type string")
+
+    path, stage, keys = str(tmp_path / "points"), str(tmp_path / "stage"), ["dataset", "type"]
+    replace_by_file(facts((1, 1.0, "probes", "depth")), path, facts((1, 0.0, "", "")), keys, stage)
+    first = set((tmp_path / "points").rglob("part-*"))
+    table = replace_by_file(facts((2, 2.0, "probes", "depth"), (2, 3.0, None, "depth")), path, facts((2, 0.0, "", "")), keys, stage)
+    assert first <= set((tmp_path / "points").rglob("part-*"))
+    assert table.count() == 3
+    table = replace_by_file(facts((2, 4.0, None, "depth")), path, facts((2, 0.0, "", "")), keys, stage)
+    assert rows(table, "file_id", "value") == [(1, 1.0), (2, 4.0)]
+
+
 def test_wide_file_facts_join_finished_rows(spark, survey):
     plan = str(context(spark, survey).job("points", lambda c: Points(c.corpus)).rows._jdf.queryExecution().optimizedPlan().toJSON())
     steps = [node for node in json.loads(plan) if node["class"].endswith(".Project")]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import to_number
@@ -36,7 +36,7 @@ def _child_names(spark, path: str) -> list[str]:
 # ------------------------------------------------------ selections, deletes
 def fact_filter(types=None, observer=None, date=None, doi=None, utm_zone=None,
                      instrument=..., observer_col="observer", zone_col="utm_zone"):
-    """Conjunction of the given filters; a null field never matches a non-null parameter.
+    """Conjunction of the given filters; for a null field it is null or false, so such a fact is never selected.
 
     ``instrument`` is one name or a list of them.  ``None`` given explicitly matches facts
     without an instrument; leaving it out applies no instrument filter.  A layer matches
@@ -60,19 +60,25 @@ def fact_filter(types=None, observer=None, date=None, doi=None, utm_zone=None,
     pred = F.lit(True)
     for c in conds:
         pred = pred & c
-    return F.coalesce(pred, F.lit(False))
+    return pred
 
 
-def flagged_facts(wh: Warehouse, **filters) -> dict[str, DataFrame]:
-    """Points and layers with a column ``_match``: whether all given filters accept the fact."""
+def filtered_facts(wh: Warehouse, **filters) -> dict[str, tuple[DataFrame, Column]]:
+    """Points and layers (with what filters need of their site), each with the condition of all given filters."""
     sites = wh.load_sites().select("site_name", F.col("utm_zone").alias("site_zone"), "doi", "observers", "datetime")
     return {
-        "points": wh.load_points().withColumn("_match", fact_filter(observer_col="observer", **filters)),
-        "layers": wh.load_profiles().join(sites, "site_name", "left").withColumn(
-            "_match", fact_filter(observer_col="observers", zone_col="site_zone", **filters)),
+        "points": (wh.load_points(), fact_filter(observer_col="observer", **filters)),
+        "layers": (wh.load_profiles().join(sites, "site_name", "left"),
+                   fact_filter(observer_col="observers", zone_col="site_zone", **filters)),
     }
 
 
+def flagged_facts(wh: Warehouse, **filters) -> dict[str, DataFrame]:
+    """Points and layers with a column ``_match``: whether all given filters accept the fact."""
+    return {table: facts.withColumn("_match", F.coalesce(accepted, F.lit(False)))
+            for table, (facts, accepted) in filtered_facts(wh, **filters).items()}
+
+
 def answer_requests(wh: Warehouse, requests: dict[str, dict]) -> DataFrame:
     """Write the points and layers that each named set of filters selects, and count them by type.
 
@@ -80,8 +86,9 @@ def answer_requests(wh: Warehouse, requests: dict[str, dict]) -> DataFrame:
     """
     answers = []
     for request, filters in requests.items():
-        for table, flagged in flagged_facts(wh, **filters).items():
-            found = wh._write(flagged.filter("_match").drop("_match"), f"requests/{request}/{table}")
+        for table, (facts, accepted) in filtered_facts(wh, **filters).items():
+            # The plain condition lets Spark read only the folders of the types asked for.
+            found = wh._write(facts.filter(accepted), f"requests/{request}/{table}")
             answers.append(found.groupBy("type").agg(F.count(F.lit(1)).alias("n_facts")).select(
                 F.lit(request).alias("request"), F.lit(table).alias("table"), "type", "n_facts"))
     return reduce(DataFrame.unionByName, answers)

@@ -138,6 +138,12 @@ def test_wide_file_facts_join_finished_rows(spark, survey):
     assert len(wide) < len(steps) / 2
 
 
+def test_requests_read_only_the_types_asked_for(spark, survey):
+    facts, accepted = maintenance.filtered_facts(Warehouse(context(spark, survey)), types=["depth"])["points"]
+    plan = facts.filter(accepted)._jdf.queryExecution().executedPlan().toString()
+    assert "depth" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_known_dimension_rows_keep_their_columns(spark, tmp_path):
     path, stage = str(tmp_path / "instruments"), str(tmp_path / "stage")
 

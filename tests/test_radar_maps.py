@@ -7,6 +7,7 @@ import numpy as np
 from cornice.functions import geo
 from cornice.operators.radar_maps import PIXEL_M, TILE_M, TILE_PIXELS, campaign_mosaic
 from cornice.plans import jobs
+from cornice.plans.context import context
 
 STEP = 0.00006
 
@@ -25,6 +26,13 @@ def made_up_scene(file_id, lat0, lon0, lines, samples, height):
     return rows, (values, lat0, lon0, height)
 
 
+def test_grids_are_read_without_labelling_text_lines(spark, tmp_path, small_dir):
+    folder = tmp_path / "tables"
+    folder.symlink_to(small_dir)
+    assert jobs.raster_stats(spark, str(folder)).count() > 0
+    assert context(spark, str(folder))._corpus is None
+
+
 def expected(lat, lon, scenes):
     out = np.full(lat.shape, np.nan)
     for values, lat0, lon0, height in scenes:

@@ -6,6 +6,7 @@ import numpy as np
 
 from cornice.functions import geo
 from cornice.operators.radar_maps import PIXEL_M, TILE_M, TILE_PIXELS, campaign_mosaic
+from cornice.operators.rasters import decode_float32
 from cornice.plans import jobs
 from cornice.plans.context import context
 
@@ -26,6 +27,14 @@ def made_up_scene(file_id, lat0, lon0, lines, samples, height):
     return rows, (values, lat0, lon0, height)
 
 
+def test_floats_of_grid_lines(spark):
+    values = np.array([1.5, -2.25, 0.0], "<f4").tobytes()
+    for given in ([values, values[:8]], [values + b"xy", b"", values[:3]]):
+        table = spark.createDataFrame([(i, bytearray(data)) for i, data in enumerate(given)], "i int, data binary").coalesce(1)
+        found = [row.v for row in table.select("i", decode_float32("data").alias("v")).orderBy("i").collect()]
+        assert found == [np.frombuffer(data[:len(data) // 4 * 4], "<f4").tolist() for data in given]
+
+
 def test_grids_are_read_without_labelling_text_lines(spark, tmp_path, small_dir):
     folder = tmp_path / "tables"
     folder.symlink_to(small_dir)

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cornice.operators.points import Points
+from cornice.operators.points import FILE_CHECKS, Points
 from cornice.plans import jobs, loading, maintenance
 from cornice.plans.context import context
 from cornice.plans.store import get_or_create, replace_by_file
@@ -138,6 +138,19 @@ def test_wide_file_facts_join_finished_rows(spark, survey):
     assert len(wide) < len(steps) / 2
 
 
+def test_loading_does_not_rebuild_rows_under_their_column_names(spark, survey):
+    points = context(spark, survey).job("points", lambda c: Points(c.corpus))
+    assert "map_from_entries" not in points.point_rows._jdf.queryExecution().optimizedPlan().toString()
+    probes = rows(points.point_rows.filter("type = 'depth'"), "path", "line_no", "instrument", "longitude", "value")
+    named = rows(points.melt_points.filter("type = 'depth'"), "line_no", "value")
+    assert sorted(map(repr, named)) == sorted(repr((line, value)) for _, line, _, _, value in probes)
+    assert ("points/probes_c.csv", 2, "mesa", -106.5, 70.0) in probes
+
+
+def test_facts_leave_out_what_only_the_checks_need(spark, survey):
+    assert not set(FILE_CHECKS) & set(Warehouse(context(spark, survey)).load_points().columns)
+
+
 def test_requests_read_only_the_types_asked_for(spark, survey):
     facts, accepted = maintenance.filtered_facts(Warehouse(context(spark, survey)), types=["depth"])["points"]
     plan = facts.filter(accepted)._jdf.queryExecution().executedPlan().toString()

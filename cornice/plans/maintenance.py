@@ -73,10 +73,12 @@ def filtered_facts(wh: Warehouse, **filters) -> dict[str, tuple[DataFrame, Colum
     }
 
 
-def flagged_facts(wh: Warehouse, **filters) -> dict[str, DataFrame]:
-    """Points and layers with a column ``_match``: whether all given filters accept the fact."""
-    return {table: facts.withColumn("_match", F.coalesce(accepted, F.lit(False)))
-            for table, (facts, accepted) in filtered_facts(wh, **filters).items()}
+def matches_by_partition(facts: DataFrame, accepted: Column) -> DataFrame:
+    """How many facts each (dataset, type) partition holds that the condition accepts; partitions without any are left out.
+
+    The plain condition lets Spark read only the folders of the types asked for.
+    """
+    return facts.filter(accepted).groupBy("dataset", "type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def answer_requests(wh: Warehouse, requests: dict[str, dict]) -> DataFrame:
@@ -103,14 +105,14 @@ def delete_where(wh: Warehouse, dry_run: bool = False, **params) -> DataFrame:
     """
     spark = wh.spark
     rows = []
-    for name, flagged in flagged_facts(wh, **params).items():
-        counts = flagged.agg(F.count_if("_match").alias("m"), F.count_if(~F.col("_match")).alias("r")).first()
-        rows.append((name, int(counts["m"]), int(counts["r"])))
-        if dry_run or counts["m"] == 0:
+    for name, (facts, accepted) in filtered_facts(wh, **params).items():
+        found = matches_by_partition(facts, accepted).collect()
+        matched = sum(part.n for part in found)
+        rows.append((name, matched, wh._loaded[name].count() - matched))
+        if dry_run or matched == 0:
             continue
-        touched = wh.spark.createDataFrame(
-            flagged.filter("_match").select("dataset", "type").distinct().collect(), "dataset string, type string")
-        kept = flagged.join(F.broadcast(touched), ["dataset", "type"], "left_semi").filter(~F.col("_match"))
+        touched = spark.createDataFrame([(part.dataset, part.type) for part in found], "dataset string, type string")
+        kept = facts.join(F.broadcast(touched), ["dataset", "type"], "left_semi").filter(~F.coalesce(accepted, F.lit(False)))
         kept = kept.select(*wh._loaded[name].columns)
         rewrite_partitions(kept, wh.path(name), ["dataset", "type"], touched, wh.path("_stage/deleted"))
         wh._loaded[name] = spark.read.schema(kept.schema).parquet(wh.path(name))

@@ -151,6 +151,12 @@ def test_facts_leave_out_what_only_the_checks_need(spark, survey):
     assert not set(FILE_CHECKS) & set(Warehouse(context(spark, survey)).load_points().columns)
 
 
+def test_deletes_count_matches_in_the_folders_of_their_types(spark, survey):
+    facts, accepted = maintenance.filtered_facts(Warehouse(context(spark, survey)), types=["depth"])["points"]
+    plan = maintenance.matches_by_partition(facts, accepted)._jdf.queryExecution().executedPlan().toString()
+    assert "depth" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_requests_read_only_the_types_asked_for(spark, survey):
     facts, accepted = maintenance.filtered_facts(Warehouse(context(spark, survey)), types=["depth"])["points"]
     plan = facts.filter(accepted)._jdf.queryExecution().executedPlan().toString()

@@ -157,6 +157,11 @@ def test_deletes_count_matches_in_the_folders_of_their_types(spark, survey):
     assert "depth" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_measurement_types_come_from_one_reading_of_the_facts(spark, small_dir):
+    types = jobs.build_measurement_types(spark, small_dir)
+    assert types.inputFiles() and all("types-by-source" in path for path in types.inputFiles())
+
+
 def test_requests_read_only_the_types_asked_for(spark, survey):
     facts, accepted = maintenance.filtered_facts(Warehouse(context(spark, survey)), types=["depth"])["points"]
     plan = facts.filter(accepted)._jdf.queryExecution().executedPlan().toString()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cornice.operators.points import FILE_CHECKS, Points
+from cornice.operators.profiles import Profiles
 from cornice.plans import jobs, loading, maintenance
 from cornice.plans.context import context
 from cornice.plans.store import get_or_create, replace_by_file
@@ -147,6 +148,19 @@ def test_loading_does_not_rebuild_rows_under_their_column_names(spark, survey):
     assert ("points/probes_c.csv", 2, "mesa", -106.5, 70.0) in probes
 
 
+def test_loading_layers_reads_cells_where_the_header_places_them(spark, survey):
+    profiles = context(spark, survey).job("profiles", lambda c: Profiles(c.corpus))
+    for step in (profiles.layer_rows, profiles.load_status):
+        assert "map_from_entries" not in step._jdf.queryExecution().optimizedPlan().toString()
+    named = {(r.file_id, r.line_no): r["values"] for r in profiles.read_profiles.filter("line_no is not null").collect()}
+    layers = profiles.melt_layers.collect()
+    assert len(layers) == 4
+    for r in layers:
+        cells = named[r.file_id, r.line_no]
+        assert (r.depth, r.bottom_depth, r.value) == (
+            float(cells["depth"]), float(cells["bottom_depth"]), cells[f"{r.type}_{r.sample}"])
+
+
 def test_facts_leave_out_what_only_the_checks_need(spark, survey):
     assert not set(FILE_CHECKS) & set(Warehouse(context(spark, survey)).load_points().columns)
 
